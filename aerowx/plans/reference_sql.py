@@ -22,7 +22,8 @@ def reference_sql(name: str) -> str:
     if first.startswith("-- include:"):
         parts = [p.strip() for p in first.split(":", 1)[1].split(",")]
         prelude = ",\n".join(_text(p).strip() for p in parts)
-        return f"WITH {prelude}\n{rest}"
+        joiner = "\n" if rest.lstrip().upper().startswith("SELECT") else ",\n"
+        return f"WITH {prelude}{joiner}{rest}"
     return body
 
 

@@ -9,10 +9,11 @@ from aerowx.sources.tables import schema_of
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header line, fields quoted where they hold a comma or quote, dates ``yyyy-MM-dd``,
-    NULL as an empty field and an empty text as ``""``."""
+    NULL as an empty field and an empty text as ``""``; blanks around text are kept."""
     (df.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -26,5 +27,6 @@ def load_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return (spark.read.schema(schema_of(ddl))
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").option("multiLine", False)
             .csv(path))

@@ -48,10 +48,15 @@ def dim_time(gold: DataFrame) -> DataFrame:
 
 
 def dim_airline(gold: DataFrame) -> DataFrame:
-    """One row per carrier code: smallest name seen with it, its codes, key by code order."""
+    """One row per carrier code: smallest name seen with it, its codes, key by code order.
+
+    The smallest name is taken over non-null names (a NULL name is used only
+    when the code never carries a name), as SQL ``MIN`` would.
+    """
     per_code = (gold.where(F.col("airline_code").isNotNull())
                 .groupBy("airline_code")
-                .agg(F.min(F.struct("airline", "airlines_encode", "airline_code_encode")).alias("m"))
+                .agg(F.min(F.struct(F.col("airline").isNull().alias("missing"), "airline",
+                                    "airlines_encode", "airline_code_encode")).alias("m"))
                 .select("airline_code", "m.airline", "m.airlines_encode", "m.airline_code_encode"))
     keyed = consecutive_key(per_code, "airline_key", order=["airline_code"])
     return keyed.select("airline_key", "airline_code", "airline", "airlines_encode",
@@ -74,7 +79,8 @@ def dim_airport(gold: DataFrame) -> DataFrame:
                                 F.col("dest_cities_encode").alias("city_location_id")))
              .where(F.col("airport_code").isNotNull()).distinct())
     per_code = (roles.groupBy("airport_code")
-                .agg(F.min(F.struct("city_name", "city_location_id")).alias("m"))
+                .agg(F.min(F.struct(F.col("city_name").isNull().alias("missing"), "city_name",
+                                    "city_location_id")).alias("m"))
                 .select("airport_code", "m.city_name", "m.city_location_id"))
     keyed = consecutive_key(per_code, "airport_key", order=["airport_code"])
     return keyed.select("airport_key", "airport_code", "city_name", "city_location_id")

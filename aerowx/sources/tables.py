@@ -44,6 +44,11 @@ def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def column_names(ddl: str) -> list[str]:
+    """Column names of a flat ``name type, ...`` declaration, without a session."""
+    return [part.strip().split()[0] for part in ddl.split(",")]
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

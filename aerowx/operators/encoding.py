@@ -16,28 +16,39 @@ from pyspark.sql import functions as F
 from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def label_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, label, code)`` for every distinct non-null value of ``cols``.
+def label_dictionary(df: DataFrame, cols: Sequence[str], include_null: bool = False) -> DataFrame:
+    """``(column_name, label, code)`` for every distinct value of ``cols``.
 
     All columns are unpivoted into one stream and de-duplicated in one
     shuffle with map-side combining; a label repeated in a third of the rows
-    collapses before the shuffle.  Codes are dense and 0-based per column.
+    collapses before the shuffle.  Codes are dense and 0-based per column
+    over the non-null labels.  With ``include_null`` a column that holds
+    NULL also gets a row with a NULL label and a NULL code, so one small
+    table answers both "what codes" and "which values occur".
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label"))
         for c in cols])).alias("s")).select("s.*")
-    distinct = stacked.where(F.col("label").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("label")
-    return distinct.withColumn("code", (F.dense_rank().over(w) - 1).cast("long"))
+    if not include_null:
+        stacked = stacked.where(F.col("label").isNotNull())
+    distinct = stacked.distinct()
+    w = Window.partitionBy("column_name", F.col("label").isNull()).orderBy("label")
+    return distinct.withColumn(
+        "code", F.when(F.col("label").isNotNull(), F.dense_rank().over(w) - 1).cast("long"))
 
 
-def label_encode(df: DataFrame, cols: Mapping[str, str],
+def label_encode(df: DataFrame, cols: Mapping[str, str], dictionary: DataFrame | None = None,
                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Appends one code column per ``{source: output}``; NULL labels get NULL codes."""
-    dictionary = broadcast_if_small(label_dictionary(df, list(cols)), max_rows)
+    """Appends one code column per ``{source: output}``; NULL labels get NULL codes.
+
+    ``dictionary`` may be given when it was already built (and size-checked)
+    for more columns; otherwise it is fitted on ``df``.
+    """
+    if dictionary is None:
+        dictionary = broadcast_if_small(label_dictionary(df, list(cols)), max_rows)
     out = df
     for src, dst in cols.items():
-        d = dictionary.where(F.col("column_name") == src).select(
+        d = dictionary.where((F.col("column_name") == src) & F.col("label").isNotNull()).select(
             F.col("label").alias(f"__lbl_{dst}"), F.col("code").alias(dst))
         out = out.join(d, on=F.col(src) == F.col(f"__lbl_{dst}"), how="left").drop(f"__lbl_{dst}")
     return out
@@ -73,3 +84,14 @@ def require_categories(df: DataFrame, cols: Sequence[str], categories: Sequence[
     if found:
         raise UnknownCategoryError(
             f"values outside the category list in {list(cols)}: {[tuple(r) for r in found]}")
+
+
+def require_listed(dictionary: DataFrame, cols: Sequence[str], categories: Sequence[str],
+                   examples: int = 5) -> None:
+    """As :func:`require_categories`, checked on a value dictionary built with NULLs included."""
+    allowed = F.array(*[F.lit(x) for x in categories])
+    bad = (dictionary.where(F.col("column_name").isin(list(cols))
+                            & F.coalesce(~F.array_contains(allowed, F.col("label")), F.lit(True)))
+           .select("column_name", "label").limit(examples).collect())
+    if bad:
+        raise UnknownCategoryError(f"values outside the category list: {[tuple(r) for r in bad]}")

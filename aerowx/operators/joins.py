@@ -46,18 +46,20 @@ def prefixed(df: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
 def time_bucket_join(flights: DataFrame, weather: DataFrame,
                      flight_keys: Sequence[str], weather_keys: Sequence[str],
                      prefix: str, drop_keys: bool = True,
-                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left join of flights to observations on (date, site, hour bucket).
 
     A flight with no matching observation gets NULLs; a key present k times
     on the weather side gives k rows (that is what the row-conservation check
     reports).  Weather columns other than the keys get ``prefix``.  A NULL
-    flight key never matches.
+    flight key never matches.  ``max_rows=None`` leaves the broadcast decision
+    as already made on ``weather`` (see :func:`broadcast_if_small`).
     """
     renamed = {w: f"__{prefix}k{i}" for i, w in enumerate(weather_keys)}
     w = weather.select(*[F.col(c).alias(renamed[c]) if c in renamed else F.col(c).alias(prefix + c)
                          for c in weather.columns])
-    w = broadcast_if_small(w, max_rows)
+    if max_rows is not None:
+        w = broadcast_if_small(w, max_rows)
     cond = [F.col(f) == F.col(renamed[k]) for f, k in zip(flight_keys, weather_keys)]
     out = flights.join(w, on=cond, how="left")
     if drop_keys:

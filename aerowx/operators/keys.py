@@ -1,4 +1,4 @@
-"""Consecutive surrogate keys and one-row-per-key selection."""
+"""Consecutive surrogate keys."""
 
 from __future__ import annotations
 
@@ -43,10 +43,3 @@ def consecutive_key(df: DataFrame, name: str, order: Sequence[str | Column] | No
     return keyed.select(
         (F.col("__off") + (F.col("__mid") - F.col("__base")) + 1).cast("long").alias(name),
         *[F.col(c) for c in df.columns])
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (give a total order for a fixed result)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1).drop("__rn"))

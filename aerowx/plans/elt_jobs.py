@@ -63,3 +63,8 @@ def airport_fact_flight(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     return star_constraints(airport_star_tables(spark, folder))
+
+
+def airline_code_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier codes seen with more than one airline name in the gold table."""
+    return star.airline_codes_with_several_names(gold_table(spark, folder))

@@ -23,8 +23,8 @@ from aerowx.operators.cleaning import (
     fill_nulls_where,
     top_k_filter,
 )
-from aerowx.operators.encoding import label_encode, ordinal_code, require_categories
-from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, time_bucket_join
+from aerowx.operators.encoding import label_dictionary, label_encode, ordinal_code, require_listed
+from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, time_bucket_join
 from aerowx.plans.schema import (
     ACTUALS,
     CITY_LIST,
@@ -64,12 +64,15 @@ def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST) -> DataFr
     A city outside ``cities`` raises :class:`UnknownCategoryError` here,
     before any result can be written.
     """
-    require_categories(cleaned, ["origin_city", "dest_city"], cities)
+    # One small dictionary of distinct values serves the label codes and the city check.
+    dictionary = broadcast_if_small(label_dictionary(
+        cleaned, [*ETL_LABEL_CODES, "origin_city", "dest_city"], include_null=True))
+    require_listed(dictionary, ["origin_city", "dest_city"], cities)
     out = cleaned.withColumn("fl_date", date_key("fl_date"))
     out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
     doubles = [f.name for f in out.schema.fields if f.dataType.simpleString() == "double"]
     out = cast_to_long(out, doubles, rounding="truncate")
-    out = label_encode(out, ETL_LABEL_CODES)
+    out = label_encode(out, ETL_LABEL_CODES, dictionary=dictionary)
     return out.withColumns({
         "origin_cities_encode": ordinal_code("origin_city", cities),
         "dest_cities_encode": ordinal_code("dest_city", cities),
@@ -91,9 +94,20 @@ def add_differences(df: DataFrame, differences) -> DataFrame:
     return df.withColumns({name: F.col(a) - F.col(b) for name, a, b in differences})
 
 
+def checked_weather(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The weather columns the joins use, marked for broadcast when small enough.
+
+    Done once per load, so both weather joins share one size check.
+    """
+    return broadcast_if_small(weather.select(*WEATHER_KEYS, "time", *FEED_MEASURES), max_broadcast_rows)
+
+
 def join_origin_weather(standardized: DataFrame, weather: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hour buckets, then origin weather by (fl_date, origin city code, departure hour)."""
+                        max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hour buckets, then origin weather by (fl_date, origin city code, departure hour).
+
+    ``max_broadcast_rows=None`` means ``weather`` was already checked.
+    """
     w = weather.select(*WEATHER_KEYS, "time", *FEED_MEASURES)
     return time_bucket_join(with_hour_buckets(standardized), w,
                             ["fl_date", "origin_cities_encode", "crs_dep_time_rounded"],
@@ -101,7 +115,7 @@ def join_origin_weather(standardized: DataFrame, weather: DataFrame,
 
 
 def join_dest_weather(flights: DataFrame, weather: DataFrame, overnight_arrival: bool = False,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Destination weather by (date, destination city code, arrival hour).
 
     The date is the departure date (``fl_date``) unless ``overnight_arrival``
@@ -127,6 +141,7 @@ def enrich(standardized: DataFrame, weather: DataFrame, overnight_arrival: bool
 
     A weather key present k times gives k rows; no match gives NULLs.
     """
-    out = join_origin_weather(standardized, weather, max_broadcast_rows)
-    out = join_dest_weather(out, weather, overnight_arrival, max_broadcast_rows)
+    w = checked_weather(weather, max_broadcast_rows)
+    out = join_origin_weather(standardized, w, None)
+    out = join_dest_weather(out, w, overnight_arrival, None)
     return add_differences(out, ETL_DIFFERENCES)

@@ -7,6 +7,7 @@ the whole source tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.plans import city_star as cs
 from aerowx.plans import etl, reports
@@ -56,19 +57,19 @@ def city_star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def city_dim_airline(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.dim_airline(enriched_flights(spark, folder))
+    return cs.dim_airline(standardized_flights_etl(spark, folder))
 
 
 def city_dim_origin_city(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.dim_origin_city(enriched_flights(spark, folder))
+    return cs.dim_origin_city(standardized_flights_etl(spark, folder))
 
 
 def city_dim_dest_city(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.dim_dest_city(enriched_flights(spark, folder))
+    return cs.dim_dest_city(standardized_flights_etl(spark, folder))
 
 
 def city_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return cs.dim_date(enriched_flights(spark, folder))
+    return cs.dim_date(standardized_flights_etl(spark, folder))
 
 
 def city_fact_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,33 +78,41 @@ def city_fact_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fact_and_dims(spark: SparkSession, folder: str):
-    wide = enriched_flights(spark, folder)
-    return cs.fact_flights(wide), wide
+    """The city fact and the frame its dimensions are built from.
+
+    Dimension rows depend only on label columns of the standardized flights;
+    the weather joins are left joins that can repeat a row but never add or
+    remove a label, so the dimensions are taken from the standardized flights
+    and their plan skips the weather joins.
+    """
+    std = standardized_flights_etl(spark, folder)
+    weather = weather_feed(spark, folder)
+    return cs.fact_flights(etl.enrich(std, weather)), std
 
 
 def storm_survival_rate(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.storm_survival_rate(fact, cs.dim_airline(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.storm_survival_rate(fact, cs.dim_airline(std))
 
 
 def storm_survival_rate_flown(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.storm_survival_rate(fact, cs.dim_airline(wide), flown_only=True)
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.storm_survival_rate(fact, cs.dim_airline(std), flown_only=True)
 
 
 def hub_resilience(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.hub_resilience(fact, cs.dim_origin_city(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.hub_resilience(fact, cs.dim_origin_city(std))
 
 
 def hub_city_classification(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.hub_city_classification(fact, cs.dim_origin_city(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.hub_city_classification(fact, cs.dim_origin_city(std))
 
 
 def clear_sky_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.clear_sky_baseline(fact, cs.dim_airline(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.clear_sky_baseline(fact, cs.dim_airline(std))
 
 
 def delay_by_weather_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +131,8 @@ def delay_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snow_impact_by_airline(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.snow_impact_by_airline(fact, cs.dim_airline(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.snow_impact_by_airline(fact, cs.dim_airline(std))
 
 
 def delay_by_rain(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,18 +141,18 @@ def delay_by_rain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_storm_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.route_storm_delay_summary(fact, cs.dim_origin_city(wide), cs.dim_dest_city(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.route_storm_delay_summary(fact, cs.dim_origin_city(std), cs.dim_dest_city(std))
 
 
 def airline_monthly_punctuality(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.airline_monthly_punctuality(fact, cs.dim_airline(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.airline_monthly_punctuality(fact, cs.dim_airline(std))
 
 
 def daily_city_disruption(spark: SparkSession, folder: str) -> DataFrame:
-    fact, wide = _fact_and_dims(spark, folder)
-    return reports.daily_city_disruption(fact, cs.dim_origin_city(wide))
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.daily_city_disruption(fact, cs.dim_origin_city(std))
 
 
 def weather_delta_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +161,6 @@ def weather_delta_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_delayed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Top-city flights with a weather-caused delay, in a 21-column view."""
-    from pyspark.sql import functions as F
     cols = ["fl_date", "airline", "origin_city", "dest_city", "crs_dep_time", "dep_time",
             "dep_delay", "taxi_out", "wheels_off", "wheels_on", "taxi_in", "crs_arr_time",
             "arr_time", "arr_delay", "air_time", "cancelled", "delay_due_carrier",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import round_ratio
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.operators.quality import null_counts
 from aerowx.plans import airport_star, city_star, elt, etl, loads
 from aerowx.plans.etl_jobs import enriched_flights
@@ -67,9 +68,9 @@ def land_weather_hourly(weather: DataFrame, sites: DataFrame) -> tuple[DataFrame
     aggregation joined back on the key.
     """
     counts = weather.groupBy("location_id", "time").agg(F.count(F.lit(1)).alias("__copies"))
-    known = sites.select(F.col("location_id").alias("__site")).distinct()
+    known = broadcast_if_small(sites.select(F.col("location_id").alias("__site")).distinct())
     tagged = (weather.join(counts, ["location_id", "time"], "left")
-              .join(F.broadcast(known), F.col("location_id") == F.col("__site"), "left"))
+              .join(known, F.col("location_id") == F.col("__site"), "left"))
     reason = (F.when(F.col("__copies") > 1, F.lit("repeated_key"))
               .when(F.col("__site").isNull(), F.lit("unknown_site")))
     tagged = tagged.withColumn("reason", reason)
@@ -158,3 +159,9 @@ def warehouse_export(spark: SparkSession, folder: str, output: str | None = None
         elt.standardize_weather(tables.weather_hourly(spark, folder))), "_work", "gold")
     airport = airport_star.airport_star(gold, elt.standardize_weather(tables.weather_hourly(spark, folder)))
     return export_tables(spark, {"city": city, "airport": airport}, out, fmt)
+
+
+def weather_hourly_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather rows set aside at landing, with the reason for each."""
+    _, quarantine = land_weather_hourly(tables.weather_hourly(spark, folder), tables.weather_sites(spark, folder))
+    return quarantine

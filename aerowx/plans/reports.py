@@ -38,10 +38,12 @@ def _mean(sum_col: str, cnt_col: str) -> Column:
 def _names(agg: DataFrame, dim: DataFrame, key: str, name_cols: list[str]) -> DataFrame:
     """Joins an aggregated result (one row per key) to its dimension's label columns.
 
-    The aggregated side is at most one row per dimension key, so the
-    dimension is broadcast from a bound the fact itself proves.
+    Both sides hold at most one row per dimension key and both come out of
+    a shuffle, so adaptive execution sees their exact sizes at run time and
+    broadcasts the smaller one when it is under the broadcast threshold; no
+    hint is needed and none is given.
     """
-    return agg.join(F.broadcast(dim.select(key, *name_cols)), on=key, how="inner")
+    return agg.join(dim.select(key, *name_cols), on=key, how="inner")
 
 
 def storm_survival_rate(fact: DataFrame, dim_airline: DataFrame, flown_only: bool = False,

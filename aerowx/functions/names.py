@@ -42,3 +42,15 @@ def normalize_columns(df: DataFrame) -> DataFrame:
             raise ValueError(f"columns {seen[n]!r} and {old!r} both normalise to {n!r}")
         seen[n] = old
     return df.toDF(*new)
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-cases every column name."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def place_after(df: DataFrame, col: str, anchor: str) -> DataFrame:
+    """Moves ``col`` to just after ``anchor``; other columns keep their order."""
+    rest = [c for c in df.columns if c != col]
+    i = rest.index(anchor) + 1
+    return df.select(*rest[:i], col, *rest[i:])

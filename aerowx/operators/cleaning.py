@@ -33,6 +33,18 @@ def top_k_filter(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
     return out
 
 
+def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Rows per value of ``col``; NULL is left out unless ``dropna`` is False."""
+    src = df.where(F.col(col).isNotNull()) if dropna else df
+    return src.groupBy(col).count()
+
+
+def sort_limit(df: DataFrame, order: Sequence[Column], n: int | None = None) -> DataFrame:
+    """Multi-key sort with an optional first ``n`` rows (a distributed top-n when ``n`` is set)."""
+    out = df.orderBy(*order)
+    return out.limit(n) if n is not None else out
+
+
 def any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 

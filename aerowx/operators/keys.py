@@ -1,4 +1,4 @@
-"""Consecutive surrogate keys."""
+"""Consecutive surrogate keys and one row per key."""
 
 from __future__ import annotations
 
@@ -43,3 +43,16 @@ def consecutive_key(df: DataFrame, name: str, order: Sequence[str | Column] | No
     return keyed.select(
         (F.col("__off") + (F.col("__mid") - F.col("__base")) + 1).cast("long").alias(name),
         *[F.col(c) for c in df.columns])
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row that comes first in ascending ``order`` (then by the other columns).
+
+    Uses a mergeable ``min`` over a struct led by the order columns instead of
+    a window partitioned by the key, so a key holding a third of all rows is
+    reduced map-side rather than sorted in one task.  NULL order values sort
+    first, as in an ascending sort.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("__first"))
+    return picked.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in order + rest]).select(*df.columns)

@@ -11,7 +11,9 @@ the driver, to map positions to names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.names import normalize_name
@@ -56,20 +58,49 @@ def _typed(text, dtype: str):
     return number
 
 
+def _check_header(names: list[str]) -> None:
+    expected = [n for n, _ in FEED_FIELDS]
+    if names != expected:
+        raise ValueError(f"unexpected weather export header: {names}")
+
+
 def parse_weather_feed(lines: DataFrame, separator: str = ";") -> DataFrame:
     """Typed hourly rows with warehouse names, plus ``date`` and ``time_hour_minute``.
 
     The header must name the fields of :data:`FEED_FIELDS` in that order once
     normalised; anything else fails the parse before any row is read.
     """
-    names = header_names(lines, separator)
-    expected = [n for n, _ in FEED_FIELDS]
-    if names != expected:
-        raise ValueError(f"unexpected weather export header: {names}")
-    width = len(expected)
-    fields = F.split(F.col("line"), F.lit(separator), -1)
-    parts = (lines.where(F.col("line_no") > 1)
-             .select(fields.alias("f"))
+    _check_header(header_names(lines, separator))
+    return parse_feed_rows(lines.where(F.col("line_no") > 1), separator)
+
+
+def read_weather_export(spark: SparkSession, path: str, separators=(";", ",")) -> DataFrame:
+    """Reads weather export text files directly, tolerating bad lines.
+
+    The separator is the first of ``separators`` that splits the header into
+    the expected names (the export is semicolon-separated; a comma file is
+    accepted too).  The header is recognised by its first field, so it is
+    dropped from every file of a multi-file export, and data lines are
+    parsed exactly as :func:`parse_weather_feed` parses them.
+    """
+    text = spark.read.text(path)
+    first_field = F.lower(F.trim(F.split(F.col("value"), "[;,]", 2).getItem(0)))
+    header = text.where(first_field == "location_id").select("value").first()
+    if header is None:
+        raise ValueError(f"no weather export header found under {path}")
+    for sep in separators:
+        names = [normalize_name(h) for h in header["value"].split(sep)]
+        if names == [n for n, _ in FEED_FIELDS]:
+            data = text.where(F.col("value") != header["value"]).select(F.col("value").alias("line"))
+            return parse_feed_rows(data, sep)
+    raise ValueError(f"unexpected weather export header: {header['value']!r}")
+
+
+def parse_feed_rows(data_lines: DataFrame, separator: str = ";") -> DataFrame:
+    """Parses data lines (column ``line``): split without quoting, skip long, pad short."""
+    width = len(FEED_FIELDS)
+    fields = F.split(F.col("line"), F.lit(re.escape(separator)), -1)
+    parts = (data_lines.select(fields.alias("f"))
              .where(F.size("f") <= width))
     cols = []
     for i, (name, dtype) in enumerate(FEED_FIELDS):

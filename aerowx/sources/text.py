@@ -30,3 +30,13 @@ def load_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").option("multiLine", False)
             .csv(path))
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Header line, quoted fields, column types inferred from the data.
+
+    Inference reads the files once more before the load; when the types are
+    known, :func:`load_typed_csv` avoids that pass and fails on bad values.
+    """
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("quote", '"').option("escape", '"').option("sep", sep).csv(path))

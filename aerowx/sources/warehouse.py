@@ -38,6 +38,48 @@ class Warehouse:
         df.write.mode("overwrite").format(self.fmt).save(self.path(layer, table))
         return self.read(layer, table)
 
+    def load_table(self, df: DataFrame, layer: str, table: str, mode: str = "replace",
+                   primary_key: str | None = None,
+                   foreign_keys: dict[str, tuple[DataFrame, str]] | None = None) -> DataFrame:
+        """Writes a table after normalising its column names and checking its keys.
+
+        ``mode='replace'`` overwrites; ``'fail'`` refuses to touch an existing
+        table.  A primary key must be non-null and unique; each foreign key
+        ``{column: (parent, parent_column)}`` must find its non-null values in
+        the parent.  Any violation raises before anything is written.
+        """
+        from aerowx.functions.names import normalize_columns
+        from aerowx.operators.quality import foreign_key_violations, primary_key_violations
+
+        if mode not in ("replace", "fail"):
+            raise ValueError(f"unknown mode {mode!r}")
+        if mode == "fail" and self.exists(layer, table):
+            raise FileExistsError(f"{layer}.{table} already exists")
+        df = normalize_columns(df)
+        problems = []
+        if primary_key:
+            n = primary_key_violations(df, primary_key).first()["violations"]
+            if n:
+                problems.append(f"primary key {primary_key}: {n} rows")
+        for col, (parent, parent_col) in (foreign_keys or {}).items():
+            n = foreign_key_violations(df, col, parent, parent_col).first()["violations"]
+            if n:
+                problems.append(f"foreign key {col}: {n} rows")
+        if problems:
+            raise ValueError(f"{layer}.{table} not written: {'; '.join(problems)}")
+        return self.write(df, layer, table)
+
+    def reload(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replaces the rows of an existing table, keeping its stored column names and types."""
+        stored = self.read(layer, table).schema
+        missing = [f.name for f in stored.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"{layer}.{table}: new rows lack columns {missing}")
+        staged = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in stored.fields])
+        # Stage first: the table being replaced may be what ``df`` reads from.
+        tmp = self.write(staged, "_staging", f"{layer}__{table}")
+        return self.write(tmp, layer, table)
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
 

@@ -9,6 +9,7 @@ from aerowx.plans import elt
 from aerowx.plans.etl_jobs import clean_flights
 from aerowx.plans.quality import star_constraints
 from aerowx.plans.schema import GOLD_VIEW
+from aerowx.session import reliable_checkpoint
 from aerowx.sources import tables
 
 
@@ -54,7 +55,9 @@ def airport_dim_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return star.airport_star(gold_table(spark, folder), weather_standardize(spark, folder))
+    """The six airport-star tables; the gold table is materialised once and read by all of them."""
+    gold = reliable_checkpoint(gold_table(spark, folder))
+    return star.airport_star(gold, weather_standardize(spark, folder))
 
 
 def airport_fact_flight(spark: SparkSession, folder: str) -> DataFrame:

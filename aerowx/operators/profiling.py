@@ -115,11 +115,20 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], ps: Sequence[float],
 
 
 def approx_distinct(df: DataFrame, exprs: dict, rsd: float = 0.01) -> DataFrame:
-    """``column_name, estimate``: HyperLogLog++ distinct counts of non-null values."""
-    agg = df.agg(*[F.approx_count_distinct(e, rsd).alias(f"d{i}") for i, e in enumerate(exprs.values())])
-    rows = [F.struct(F.lit(name).alias("column_name"), F.col(f"d{i}").cast("long").alias("estimate"))
-            for i, name in enumerate(exprs)]
-    return agg.select(F.inline(F.array(*rows)))
+    """``column_name, estimate``: HyperLogLog++ distinct counts of non-null values.
+
+    Values are first de-duplicated per column in a map-side combining
+    shuffle, so the sketch sees each value about once instead of once per
+    row: a precise sketch (``rsd`` 0.01, a 5% error is five standard
+    deviations) would otherwise cost far more per row than the hash
+    aggregate in front of it.  A column without values gets 0.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), e.cast("string").alias("value"))
+                      for name, e in exprs.items()])
+    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    present = values.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
+    return present.unionByName(_absent_columns(df.sparkSession, list(exprs), present, "estimate bigint", (0,)))
 
 
 def quartile_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> dict[str, tuple]:

@@ -165,3 +165,34 @@ def weather_hourly_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly weather rows set aside at landing, with the reason for each."""
     _, quarantine = land_weather_hourly(tables.weather_hourly(spark, folder), tables.weather_sites(spark, folder))
     return quarantine
+
+
+def city_star_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The delay and cancellation reports over a city star already stored under ``root``.
+
+    This is how the reports run in production: the load writes the star
+    once, and every report reads only the fact columns it needs (and only
+    the date folders a filter selects) plus the small dimensions.
+    """
+    from aerowx.plans import reports
+
+    wh = Warehouse(spark, root)
+    fact = wh.read("city_star", "fact_flights")
+    airline = wh.read("city_star", "dim_airline")
+    origin = wh.read("city_star", "dim_origin_city")
+    dest = wh.read("city_star", "dim_dest_city")
+    return {
+        "storm_survival_rate": reports.storm_survival_rate(fact, airline),
+        "storm_survival_rate_flown": reports.storm_survival_rate(fact, airline, flown_only=True),
+        "hub_resilience": reports.hub_resilience(fact, origin),
+        "hub_city_classification": reports.hub_city_classification(fact, origin),
+        "clear_sky_baseline": reports.clear_sky_baseline(fact, airline),
+        "delay_by_weather_code": reports.delay_by_weather_code(fact),
+        "arrival_delay_by_cloud": reports.arrival_delay_by_cloud(fact),
+        "delay_by_temperature": reports.delay_by_temperature(fact),
+        "snow_impact_by_airline": reports.snow_impact_by_airline(fact, airline),
+        "delay_by_rain": reports.delay_by_rain(fact),
+        "route_storm_delay_summary": reports.route_storm_delay_summary(fact, origin, dest),
+        "airline_monthly_punctuality": reports.airline_monthly_punctuality(fact, airline),
+        "daily_city_disruption": reports.daily_city_disruption(fact, origin),
+    }

@@ -23,6 +23,10 @@ CITY_STAR_ORDER = ["dim_airline", "dim_origin_city", "dim_dest_city", "dim_date"
 AIRPORT_STAR_ORDER = ["dim_date", "dim_time", "dim_airline", "dim_airport", "dim_weather", "fact_flight"]
 ELT_LAYERS = ["raw", "stg", "gold", "gold_star"]
 
+# Fact tables are stored one folder per flight date, so date-bounded reports
+# read only their dates.
+FACT_PARTITIONS = {"fact_flights": ["date_key"], "fact_flight": ["date_key"]}
+
 
 class ConstraintViolation(RuntimeError):
     """A star failed a key constraint; nothing of it was published."""
@@ -56,7 +60,8 @@ def etl_city_star_load(spark: SparkSession, flights: DataFrame, feed_lines: Data
     checks = _city_key_checks(star).where(F.col("violations") > 0).collect()
     if checks:
         raise ConstraintViolation(f"city star key violations: {[tuple(r) for r in checks]}")
-    stored = {name: wh.write(star[name], "city_star", name) for name in CITY_STAR_ORDER}
+    stored = {name: wh.write(star[name], "city_star", name, FACT_PARTITIONS.get(name))
+              for name in CITY_STAR_ORDER}
     return summary(spark, stored)
 
 
@@ -89,7 +94,8 @@ def _gold_layer(spark: SparkSession, wh: Warehouse, stg: dict[str, DataFrame]) -
 def _publish_airport_star(spark: SparkSession, wh: Warehouse, gold: DataFrame,
                           weather_std: DataFrame) -> dict[str, DataFrame]:
     tables = airport_star.airport_star(gold, weather_std)
-    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER})
+    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER},
+                                    FACT_PARTITIONS)
     checks = qc.star_constraints(stored)
     blocking = (checks.where((F.col("status") == "FAIL") & (F.col("table_name") != "dim_weather"))
                 .collect())

@@ -33,9 +33,16 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replaces ``layer.table`` with ``df`` and returns the stored table."""
-        df.write.mode("overwrite").format(self.fmt).save(self.path(layer, table))
+    def write(self, df: DataFrame, layer: str, table: str,
+              partition_by: list[str] | None = None) -> DataFrame:
+        """Replaces ``layer.table`` with ``df`` and returns the stored table.
+
+        With ``partition_by`` the table is laid out in one folder per value
+        (readers filtering on it skip the other folders).  Rows are first
+        rebalanced on those columns: adaptive execution splits a value that
+        holds a large share of the rows over several tasks instead of one.
+        """
+        _writer(df, partition_by).mode("overwrite").format(self.fmt).save(self.path(layer, table))
         return self.read(layer, table)
 
     def load_table(self, df: DataFrame, layer: str, table: str, mode: str = "replace",
@@ -108,13 +115,14 @@ class Warehouse:
             return False
 
     # star publishing ----------------------------------------------------------
-    def stage_star(self, star: str, tables: dict[str, DataFrame]) -> tuple[str, dict[str, DataFrame]]:
+    def stage_star(self, star: str, tables: dict[str, DataFrame],
+                   partition_by: dict[str, list[str]] | None = None) -> tuple[str, dict[str, DataFrame]]:
         """Writes every table of a star under a new version; nothing is visible yet."""
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         stored = {}
         for name, df in tables.items():
             p = f"{self.root}/{star}/v={version}/{name}"
-            df.write.mode("overwrite").format(self.fmt).save(p)
+            _writer(df, (partition_by or {}).get(name)).mode("overwrite").format(self.fmt).save(p)
             stored[name] = self.spark.read.format(self.fmt).load(p)
         return version, stored
 
@@ -137,6 +145,12 @@ class Warehouse:
         return self.spark.read.format(self.fmt).load(f"{self.root}/{star}/v={version}/{table}")
 
 
+def _writer(df: DataFrame, partition_by: list[str] | None):
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, row_count, column_count`` of stored tables (counts read back)."""
     rows = [(name, df.count(), len(df.columns)) for name, df in tables.items()]

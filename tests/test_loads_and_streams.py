@@ -127,3 +127,14 @@ def test_daily_city_delays_update_past_days(spark, scratch):
     streams.run_daily_city_delays(streams.file_stream(spark, src, "flights_raw", FLIGHTS_DDL, 1), table, ck)
     got = {str(r["fl_date"]): tuple(r)[2:] for r in streams.read_daily_city_delays(spark, table).collect()}
     assert got == {"2021-01-01": (3, 0, pytest.approx(50 / 3)), "2021-01-02": (1, 1, None)}
+
+
+def test_reports_over_the_stored_star_match_the_raw_jobs(spark, scratch):
+    from aerowx.plans import etl_jobs
+    from aerowx.plans.load_jobs import city_star_reports, etl_city_star_load
+
+    folder = data_dir("odd")
+    etl_city_star_load(spark, folder, scratch)
+    stored = city_star_reports(spark, scratch)
+    for name in ("storm_survival_rate", "hub_resilience", "delay_by_rain", "airline_monthly_punctuality"):
+        assert rows_of(stored[name]) == rows_of(getattr(etl_jobs, name)(spark, folder)), name

@@ -37,7 +37,7 @@ REPORT_BOUNDS = {
 NULL_RATE_LIMIT_PCT = 5.0
 
 
-def enriched_contract() -> list[tuple[str, str]]:
+def enriched_schema() -> list[tuple[str, str]]:
     """Column names and Spark types of the 71-column enriched flight table."""
     text = {"airline", "airline_code", "origin", "origin_city", "dest", "dest_city"}
     flight_cols = ["fl_date", "airline", "airline_code", "dot_code", "fl_number", "origin",
@@ -95,7 +95,7 @@ def weather_range_check(wide: DataFrame, bounds: dict = STRICT_BOUNDS) -> DataFr
 
 
 def wide_schema_check(spark: SparkSession, wide: DataFrame) -> DataFrame:
-    return q.schema_diff(spark, wide, enriched_contract())
+    return q.schema_diff(spark, wide, enriched_schema())
 
 
 def weather_coverage_check(wide: DataFrame) -> DataFrame:

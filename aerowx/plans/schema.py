@@ -1,4 +1,4 @@
-"""Domain constants: city list, column groups and the enriched-table contract."""
+"""Domain constants: city list, column groups and the expected enriched-table schema."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,8 @@ def land_weather_hourly(weather: DataFrame, sites: DataFrame) -> tuple[DataFrame
 
 def weather_hourly_land(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     wh = _warehouse(spark, output, "weather-land")
-    sites = wh.write(tables.weather_sites(spark, folder), "raw", "weather_location_raw")
+    sites = wh.load_table(tables.weather_sites(spark, folder), "raw", "weather_location_raw",
+                          primary_key="location_id")
     landed, quarantine = land_weather_hourly(tables.weather_hourly(spark, folder), sites)
     wh.write(quarantine, "raw", "weather_hourly_quarantine")
     return wh.write(landed, "raw", "weather_hourly_raw")
@@ -130,20 +132,40 @@ def raw_table_metadata(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def table_fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and an order-independent sum of row hashes, in one pass."""
+    h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h")).first()
+    return int(row["n"]), int(row["h"])
+
+
 def export_tables(spark: SparkSession, stars: dict[str, dict[str, DataFrame]], output: str,
                   fmt: str = "parquet") -> DataFrame:
-    """Writes each star table to ``<output>/<star>/<table>`` and reports rows read back."""
+    """Writes each star table to ``<output>/<star>/<table>`` and checks what reads back.
+
+    A table counts as exported only when the files read back with the same
+    rows: same row count and same sum of row hashes (one aggregation pass on
+    each side, no join).  A mismatch raises.
+    """
     rows = []
     for star, tabs in stars.items():
         for name, df in tabs.items():
             path = f"{output.rstrip('/')}/{star}/{name}"
+            # Cached so the fingerprint reuses the rows just written instead of
+            # recomputing the table; released once the check is done.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
             writer = df.write.mode("overwrite").format(fmt)
             reader = spark.read.format(fmt)
             if fmt == "csv":
                 writer = writer.option("header", True)
                 reader = reader.option("header", True).schema(df.schema)
             writer.save(path)
-            rows.append((star, name, reader.load(path).count()))
+            back = reader.load(path).select(*df.columns)
+            written, read = table_fingerprint(df), table_fingerprint(back)
+            df.unpersist()
+            if written != read:
+                raise IOError(f"{star}.{name} does not read back as written: {written} vs {read}")
+            rows.append((star, name, read[0]))
     return spark.createDataFrame(rows, "star string, table_name string, row_count bigint")
 
 

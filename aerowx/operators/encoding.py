@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.keys import consecutive_key
 
 
 def label_dictionary(df: DataFrame, cols: Sequence[str], include_null: bool = False) -> DataFrame:
@@ -22,19 +23,24 @@ def label_dictionary(df: DataFrame, cols: Sequence[str], include_null: bool = Fa
     All columns are unpivoted into one stream and de-duplicated in one
     shuffle with map-side combining; a label repeated in a third of the rows
     collapses before the shuffle.  Codes are dense and 0-based per column
-    over the non-null labels.  With ``include_null`` a column that holds
+    over the non-null labels, in binary label order.  With ``include_null`` a column that holds
     NULL also gets a row with a NULL label and a NULL code, so one small
     table answers both "what codes" and "which values occur".
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label"))
         for c in cols])).alias("s")).select("s.*")
-    if not include_null:
-        stacked = stacked.where(F.col("label").isNotNull())
     distinct = stacked.distinct()
-    w = Window.partitionBy("column_name", F.col("label").isNull()).orderBy("label")
-    return distinct.withColumn(
-        "code", F.when(F.col("label").isNotNull(), F.dense_rank().over(w) - 1).cast("long"))
+    # Codes are positions in (column, label) order, numbered without
+    # gathering a column's labels into one task (see consecutive_key).
+    coded = consecutive_key(distinct.where(F.col("label").isNotNull()), "code",
+                            order=["label"], group=["column_name"], start=0)
+    coded = coded.select("column_name", "label", "code")
+    if not include_null:
+        return coded
+    nulls = (distinct.where(F.col("label").isNull())
+             .select("column_name", "label", F.lit(None).cast("long").alias("code")))
+    return coded.unionByName(nulls)
 
 
 def label_encode(df: DataFrame, cols: Mapping[str, str], dictionary: DataFrame | None = None,

@@ -7,41 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.session import reliable_checkpoint
 
 
 def consecutive_key(df: DataFrame, name: str, order: Sequence[str | Column] | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = 1, 2, 3, ... over all rows, in ``order`` when given.
+                    partitions: int | None = None, group: Sequence[str] | None = None,
+                    start: int = 1) -> DataFrame:
+    """Adds ``name`` = start, start + 1, ... over all rows, in ``order`` when given.
+
+    With ``group`` the numbering restarts in every group (a dense rank per
+    group when the ordered values are distinct).
 
     A global ``row_number()`` would pull every row into one task.  Instead
-    rows are range-partitioned on ``order`` (or left where they are), each
-    row takes its position inside its partition, and a partition's offset is
-    the number of rows in the partitions before it.  The per-partition count
-    table has one row per partition, a fixed bound, so it is broadcast.
+    rows are range-partitioned on ``group`` and ``order`` (or left where they
+    are), each row takes its position inside its partition, and a
+    partition's offset is the number of rows of the same group in the
+    partitions before it.  The offset table has one row per partition (and
+    group present in it), so it stays small.
 
     The positions are taken once and written to the shared checkpoint folder,
     so a task re-run after a lost executor cannot renumber rows.  Ties in
     ``order`` are numbered in an unspecified but fixed way.
     """
+    group = list(group or [])
+    sort_cols = [*group, *(order or [])]
     staged = df
-    if order:
+    if sort_cols:
         if partitions:
-            staged = staged.repartitionByRange(partitions, *order)
+            staged = staged.repartitionByRange(partitions, *sort_cols)
         else:
-            staged = staged.repartitionByRange(*order)
-        staged = staged.sortWithinPartitions(*order)
+            staged = staged.repartitionByRange(*sort_cols)
+        staged = staged.sortWithinPartitions(*sort_cols)
     tagged = staged.select("*", F.spark_partition_id().alias("__pid"),
                            F.monotonically_increasing_id().alias("__mid"))
     tagged = reliable_checkpoint(tagged)
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
-                                         F.min("__mid").alias("__base"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", "__base",
+    counts = tagged.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"),
+                                                 F.min("__mid").alias("__base"))
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", *group, "__base",
                             F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    keyed = tagged.join(F.broadcast(offsets), on="__pid", how="inner")
+    offsets = broadcast_if_small(offsets) if group else F.broadcast(offsets)
+    keyed = tagged.join(offsets, on=["__pid", *group], how="inner")
     return keyed.select(
-        (F.col("__off") + (F.col("__mid") - F.col("__base")) + 1).cast("long").alias(name),
+        (F.col("__off") + (F.col("__mid") - F.col("__base")) + start).cast("long").alias(name),
         *[F.col(c) for c in df.columns])
 
 

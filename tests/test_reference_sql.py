@@ -14,7 +14,8 @@ from aerowx.plans.reference_sql import reference_queries
 from compare import duckdb_rows, rows_equal
 from conftest import data_dir
 
-JOB_MODULES = ["etl_jobs", "elt_jobs", "profile_jobs", "quality_jobs", "load_jobs"]
+JOB_MODULES = ["aerowx.plans.etl_jobs", "aerowx.plans.elt_jobs", "aerowx.plans.profile_jobs",
+               "aerowx.plans.quality_jobs", "aerowx.plans.load_jobs", "aerowx.streaming.jobs"]
 
 # Query name -> job function name where the two differ.
 JOB_NAMES = {
@@ -29,7 +30,7 @@ JOB_NAMES = {
 def job(name: str):
     fn = JOB_NAMES.get(name, name)
     for m in JOB_MODULES:
-        mod = importlib.import_module(f"aerowx.plans.{m}")
+        mod = importlib.import_module(m)
         if hasattr(mod, fn):
             return getattr(mod, fn)
     raise KeyError(name)

@@ -127,3 +127,22 @@ def incomplete_flights_audit(spark: SparkSession, folder: str) -> DataFrame:
 def weather_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return key_duplicates(tables.weather_hourly(spark, folder), ["location_id", "time"], "copies")
 
+
+
+def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weather site: first and last observed hour, hours expected between them, present and missing.
+
+    A missing hour leaves every flight scheduled in it without weather, so
+    this sizes how much of the enrichment can miss.  One aggregation per
+    site; distinct hours are counted exactly.
+    """
+    w = tables.weather_hourly(spark, folder)
+    per_site = w.groupBy("location_id").agg(
+        F.min("time").alias("first_hour"), F.max("time").alias("last_hour"),
+        F.count_distinct("time").alias("hours_present"))
+    # Wall-clock hours between the two stamps (no time zone, so no DST jumps).
+    expected = (F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1).cast("long")
+    return per_site.select(
+        "location_id", "first_hour", "last_hour", expected.alias("hours_expected"),
+        F.col("hours_present").cast("long").alias("hours_present"),
+        (expected - F.col("hours_present")).cast("long").alias("hours_missing"))

@@ -8,22 +8,41 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling on rows of a side that may be copied to every executor.
-# A dimension or dictionary above it is joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Default ceilings on a side that may be copied to every executor: rows, and
+# bytes estimated from the row count and the schema's per-type widths.  A
+# dimension, dictionary or weather table above either is joined with a
+# shuffle instead.
+DEFAULT_BROADCAST_ROWS = 5_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
+# Bytes per value by type name, as Spark's planner estimates them.
+TYPE_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
+              "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 100}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Per-row width from the schema; nested and unknown types count 100 bytes."""
+    def size(t: str) -> int:
+        if t.startswith("decimal"):
+            return 16
+        return TYPE_BYTES.get(t, 100)
+    return sum(size(f.dataType.simpleString()) for f in df.schema.fields) + 8
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Marks ``df`` for broadcast only when its counted size is under both bounds.
 
     The frame is persisted first, so counting it and joining it read the same
     materialised rows (and a lost block is recomputed from deterministic
-    lineage).  Above the bound the frame is returned as is and the join
+    lineage).  Above a bound the frame is returned as is and the join
     shuffles both sides; adaptive execution can still pick a broadcast from
     run-time sizes and split skewed partitions.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    rows = df.count()
+    if rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

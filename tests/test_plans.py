@@ -44,3 +44,22 @@ def test_flights_are_not_shuffled_on_the_enrichment_path(spark):
     text = plan_text(etl_jobs.flights_weather_enrich(spark, data_dir("sf0.001")))
     joins = re.findall(r"(\w+HashJoin|SortMergeJoin) (LeftOuter|LeftSemi|Inner)", text)
     assert joins and all(kind == "BroadcastHashJoin" for kind, _ in joins)
+
+
+def test_broadcast_only_under_the_counted_bounds(spark):
+    from aerowx.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 50).withColumnRenamed("id", "k")
+        hinted = plan_text(big.join(broadcast_if_small(small, max_rows=100), "k"))
+        assert "BroadcastHashJoin" in hinted
+        too_many = plan_text(big.join(broadcast_if_small(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in too_many
+        too_wide = plan_text(big.join(broadcast_if_small(small, max_rows=100, max_bytes=100), "k"))
+        assert "BroadcastHashJoin" not in too_wide
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

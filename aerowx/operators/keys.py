@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.operators.joins import broadcast_if_small
 from aerowx.session import reliable_checkpoint
 
 
@@ -47,7 +46,12 @@ def consecutive_key(df: DataFrame, name: str, order: Sequence[str | Column] | No
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", *group, "__base",
                             F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    offsets = broadcast_if_small(offsets) if group else F.broadcast(offsets)
+    if not group:
+        # One row per partition: a bound fixed by the partition count.
+        offsets = F.broadcast(offsets)
+    # With groups the table has one row per partition and group present in
+    # it; it comes out of a shuffle, so adaptive execution sizes it at run
+    # time and broadcasts it when small.
     keyed = tagged.join(offsets, on=["__pid", *group], how="inner")
     return keyed.select(
         (F.col("__off") + (F.col("__mid") - F.col("__base")) + start).cast("long").alias(name),

@@ -51,9 +51,10 @@ def etl_city_star_load(spark: SparkSession, flights: DataFrame, feed_lines: Data
     the star's own key constraints do.
     """
     std = etl.standardize_etl(etl.clean(etl.top_city_filter(flights)))
-    weather = wh.write(parse_weather_feed(feed_lines), "stage", "weather_feed")
-    after_origin = etl.join_origin_weather(std, weather)
-    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather), etl.ETL_DIFFERENCES)
+    weather = etl.checked_weather(wh.write(parse_weather_feed(feed_lines), "stage", "weather_feed"))
+    after_origin = etl.join_origin_weather(std, weather, None)
+    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None),
+                               etl.ETL_DIFFERENCES)
     wide = wh.write(wide, "stage", "enriched_flights")
     wh.write(qc.validation_report(spark, std, after_origin, wide, weather), "stage", "validation_report")
     star = city_star.city_star(wide)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerowx.functions.scalar import numeric_like
 from aerowx.operators import quality as q
 from aerowx.plans.schema import ETL_DIFFERENCES
 from aerowx.sources.feed import FEED_FIELDS, FEED_MEASURES
@@ -63,11 +64,16 @@ def weather_columns() -> list[str]:
 
 
 def join_row_conservation(standardized: DataFrame, after_origin: DataFrame,
-                          after_dest: DataFrame) -> DataFrame:
-    """Row counts before and after each weather join: more rows WARNING, fewer ERROR."""
+                          after_dest: DataFrame, counted: bool = False) -> DataFrame:
+    """Row counts before and after each weather join: more rows WARNING, fewer ERROR.
+
+    With ``counted`` the last frame is already a one-row count (column ``n2``).
+    """
+    last = (after_dest.select(F.col("n2").alias("n")) if counted
+            else after_dest.agg(F.count(F.lit(1)).alias("n")))
     counts = (standardized.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(0))
               .union(after_origin.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(1)))
-              .union(after_dest.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(2))))
+              .union(last.withColumn("stage", F.lit(2))))
     one = counts.agg(*[F.max(F.when(F.col("stage") == i, F.col("n"))).alias(f"n{i}") for i in range(3)])
     out = q.unpivot_row(one, [
         ("origin_weather", {"rows_before": F.col("n0"), "rows_after": F.col("n1")}),
@@ -118,20 +124,53 @@ def weather_key_duplicates(weather: DataFrame, keys=("location_id", "time")) ->
 
 def validation_report(spark: SparkSession, standardized: DataFrame, after_origin: DataFrame,
                       wide: DataFrame, weather: DataFrame) -> DataFrame:
-    """All checks as ``check, column, status, observed``; it never blocks a load."""
-    def rows(df, check, observed):
-        return df.select(F.lit(check).alias("check"), F.col("column"), F.col("status"),
-                         observed.cast("string").alias("observed"))
-
+    """All checks as ``check, column, status, observed``; it never blocks a load.
+
+    Every check over the enriched table (null rates, ranges, coverage,
+    mixed text and its row count) is one fused aggregation, so the table is
+    read once however many checks there are; the row counts before and
+    after the origin join and the repeated-key count are three more small
+    aggregations.  The schema check reads metadata only.
+    """
+    wcols = weather_columns()
+    bounds = {side + m: b for m, b in REPORT_BOUNDS.items() for side in ("origin_", "dest_")}
+    texts = [f.name for f in wide.schema.fields if f.dataType.simpleString() == "string"]
+    exprs = [F.count(F.lit(1)).alias("n2")]
+    exprs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null{i}") for i, c in enumerate(wcols)]
+    exprs += [F.count(F.when((F.col(c) < lo) | (F.col(c) > hi), 1)).alias(f"oor{i}")
+              for i, (c, (lo, hi)) in enumerate(bounds.items())]
+    exprs += [F.count(F.when(numeric_like(c), 1)).alias(f"num{i}") for i, c in enumerate(texts)]
+    exprs += [F.count(F.when(~numeric_like(c), 1)).alias(f"oth{i}") for i, c in enumerate(texts)]
+    one = wide.agg(*exprs)
+
+    def row(check, column, status, observed):
+        return F.struct(F.lit(check).alias("check"), F.lit(column).cast("string").alias("column"),
+                        status.alias("status"), observed.cast("string").alias("observed"))
+
+    items = []
+    for i, c in enumerate(wcols):
+        pct = F.col(f"null{i}") * 100.0 / F.col("n2")
+        ok = F.coalesce(pct, F.lit(0.0)) <= NULL_RATE_LIMIT_PCT
+        items.append(row("weather_null_rate_check", c, F.when(ok, "PASS").otherwise("WARNING"), F.col(f"null{i}")))
+    for i, c in enumerate(bounds):
+        items.append(row("weather_range_check", c,
+                         F.when(F.col(f"oor{i}") == 0, "PASS").otherwise("WARNING"), F.col(f"oor{i}")))
+    for side in ("origin", "dest"):
+        n = F.col(f"null{wcols.index(side + '_time')}")
+        items.append(row("weather_coverage_check", side, F.when(n > 0, "FAIL").otherwise("PASS"), n))
+    for i, c in enumerate(texts):
+        mixed = (F.col(f"num{i}") > 0) & (F.col(f"oth{i}") > 0)
+        items.append(row("mixed_type_check", c, F.when(mixed, "WARNING").otherwise("PASS"), F.col(f"num{i}")))
+    fused = one.select(F.inline(F.array(*items)))
+
+    conservation = join_row_conservation(standardized, after_origin, one.select(F.col("n2")), counted=True)
     parts = [
-        rows(join_row_conservation(standardized, after_origin, wide), "join_row_conservation",
-             F.col("rows_after")),
-        rows(weather_null_rate_check(wide), "weather_null_rate_check", F.col("null_count")),
-        rows(weather_range_check(wide, REPORT_BOUNDS), "weather_range_check", F.col("out_of_range")),
-        rows(wide_schema_check(spark, wide), "wide_schema_check",
-             F.coalesce(F.col("actual_type"), F.lit("absent"))),
-        rows(weather_coverage_check(wide), "weather_coverage_check", F.col("missing")),
-        rows(mixed_type_check(wide), "mixed_type_check", F.col("numeric_like")),
+        fused,
+        conservation.select(F.lit("join_row_conservation").alias("check"), "column", "status",
+                            F.col("rows_after").cast("string").alias("observed")),
+        wide_schema_check(spark, wide).select(
+            F.lit("wide_schema_check").alias("check"), "column", "status",
+            F.coalesce(F.col("actual_type"), F.lit("absent")).alias("observed")),
     ]
     dup = weather_key_duplicates(weather, ("location_id", "time")).agg(F.count(F.lit(1)).alias("keys"))
     parts.append(dup.select(

@@ -13,9 +13,9 @@ from aerowx.sources import tables
 
 def join_row_conservation(spark: SparkSession, folder: str) -> DataFrame:
     std = standardized_flights_etl(spark, folder)
-    weather = weather_feed(spark, folder)
-    after_origin = etl.join_origin_weather(std, weather)
-    after_dest = etl.join_dest_weather(after_origin, weather)
+    weather = etl.checked_weather(weather_feed(spark, folder))
+    after_origin = etl.join_origin_weather(std, weather, None)
+    after_dest = etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None)
     return qc.join_row_conservation(std, after_origin, after_dest)
 
 
@@ -41,9 +41,10 @@ def mixed_type_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     std = standardized_flights_etl(spark, folder)
-    weather = weather_feed(spark, folder)
-    after_origin = etl.join_origin_weather(std, weather)
-    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather), etl.ETL_DIFFERENCES)
+    weather = etl.checked_weather(weather_feed(spark, folder))
+    after_origin = etl.join_origin_weather(std, weather, None)
+    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None),
+                               etl.ETL_DIFFERENCES)
     return qc.validation_report(spark, std, after_origin, wide, weather)
 
 

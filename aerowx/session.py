@@ -7,19 +7,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "aerowx", checkpoint: str | None = None) -> SparkSession:
     """Session with adaptive execution on and the web UI off.
 
-    On a cluster, pass the cluster master and size ``shuffle_partitions`` so a
-    shuffle partition stays near 128-256 MB; adaptive execution then coalesces
-    small partitions and splits skewed join partitions at run time.
+    ``master`` is left to ``spark-submit`` (or PySpark's local default) when
+    not given.  On a cluster, size ``shuffle_partitions`` so a shuffle
+    partition stays near 128-256 MB of input (``recommended_partitions``);
+    adaptive execution then coalesces small partitions and splits skewed
+    join partitions at run time.
     """
     builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -33,6 +37,12 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     )
 
 
+def recommended_partitions(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``partition_bytes`` of input."""
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

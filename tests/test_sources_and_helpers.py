@@ -99,3 +99,16 @@ def test_first_per_key_and_small_helpers(spark):
     assert counts == {"a": 3, "b": 2}
     top = sort_limit(df, [F.desc_nulls_last("t"), F.asc("v")], 2).collect()
     assert [r["v"] for r in top] == ["x", "w"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
+    from aerowx.__main__ import available_jobs, main
+    from aerowx.session import recommended_partitions
+
+    jobs = available_jobs()
+    assert {"storm_survival_rate", "gold_final_merged", "weather_stream_upsert"} <= set(jobs)
+    assert main(["list"]) == 0 and "delay_by_rain" in capsys.readouterr().out
+    out = os.path.join(scratch, "rain")
+    assert main(["run", "delay_by_rain", "--data", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() >= 1
+    assert recommended_partitions(100 * 2**40) == 409600 and recommended_partitions(10) == 8

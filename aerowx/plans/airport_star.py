@@ -151,3 +151,46 @@ def airport_star(gold: DataFrame, weather_std: DataFrame) -> dict[str, DataFrame
     }
     dims["fact_flight"] = fact_flight(gold, dims)
     return dims
+
+
+# DuckDB SQL for every fact column except the consecutive flight_key (whose
+# assignment to rows is free): the dimension keys follow from the ordered
+# natural keys, so they can be stated exactly.  Used by the tests.
+FACT_FLIGHT_WITHOUT_FLIGHT_KEY_SQL = """-- include: _clean_chain, _elt_standardize, _gold
+airline_keys AS (
+    SELECT airline_code, row_number() OVER (ORDER BY airline_code) AS airline_key
+    FROM (SELECT DISTINCT airline_code FROM gold WHERE airline_code IS NOT NULL)
+),
+airport_keys AS (
+    SELECT a AS airport_code, row_number() OVER (ORDER BY a) AS airport_key
+    FROM (SELECT origin AS a FROM gold UNION SELECT dest FROM gold) WHERE a IS NOT NULL
+),
+hour_keys AS (
+    SELECT t FROM (SELECT crs_dep_time_rounded AS t FROM gold UNION SELECT crs_arr_time_rounded FROM gold)
+    WHERE t IS NOT NULL
+),
+weather_keys AS (
+    SELECT location_id, date, time_hour_minute,
+        row_number() OVER (ORDER BY location_id, date, time_hour_minute) AS weather_key
+    FROM (SELECT DISTINCT location_id, date, time_hour_minute FROM weather_std)
+)
+SELECT g.fl_date AS date_key, CAST(al.airline_key AS BIGINT) AS airline_key,
+    CAST(oa.airport_key AS BIGINT) AS origin_airport_key, CAST(da.airport_key AS BIGINT) AS dest_airport_key,
+    CAST(dh.t AS INTEGER) AS dep_time_key, CAST(ah.t AS INTEGER) AS arr_time_key,
+    CAST(ow.weather_key AS BIGINT) AS origin_weather_key, CAST(dw.weather_key AS BIGINT) AS dest_weather_key,
+    g.fl_number, g.dot_code, g.crs_dep_time, g.crs_arr_time, g.dep_time, g.dep_delay, g.taxi_out,
+    g.wheels_off, g.wheels_on, g.taxi_in, g.arr_time, g.arr_delay, g.cancelled, g.diverted,
+    g.crs_elapsed_time, g.elapsed_time, g.air_time, g.distance, g.delay_due_carrier, g.delay_due_weather,
+    g.delay_due_nas, g.delay_due_security, g.delay_due_late_aircraft, g.temp_2m_diff,
+    g.surface_pressure_diff, g.wind_speed_10m_diff, g.wind_speed_100m_diff, g.dest_cloud_cover_diff
+FROM gold g
+LEFT JOIN airline_keys al ON al.airline_code = g.airline_code
+LEFT JOIN airport_keys oa ON oa.airport_code = g.origin
+LEFT JOIN airport_keys da ON da.airport_code = g.dest
+LEFT JOIN hour_keys dh ON dh.t = g.crs_dep_time_rounded
+LEFT JOIN hour_keys ah ON ah.t = g.crs_arr_time_rounded
+LEFT JOIN weather_keys ow ON ow.location_id = g.origin_cities_encode AND ow.date = g.fl_date
+    AND ow.time_hour_minute = g.crs_dep_time_rounded
+LEFT JOIN weather_keys dw ON dw.location_id = g.dest_cities_encode AND dw.date = g.fl_date
+    AND dw.time_hour_minute = g.crs_arr_time_rounded
+"""

@@ -17,7 +17,11 @@ def _text(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    body = _text(name)
+    return expand_includes(_text(name))
+
+
+def expand_includes(body: str) -> str:
+    """Splices the shared ``WITH`` clauses named on a leading ``-- include:`` line."""
     first, _, rest = body.partition("\n")
     if first.startswith("-- include:"):
         parts = [p.strip() for p in first.split(":", 1)[1].split(",")]

@@ -119,9 +119,15 @@ def elt_airport_star_load(spark: SparkSession, flights: DataFrame, sites: DataFr
     run_id = uuid.uuid4().hex
     start = 0
     if resume:
-        for i, layer in enumerate(ELT_LAYERS[:-1]):
-            if wh.is_complete(layer):
-                start = i + 1
+        # Resume after the longest run of complete layers from the start;
+        # a complete layer after an incomplete one belongs to an older run.
+        for layer in ELT_LAYERS[:-1]:
+            if not wh.is_complete(layer):
+                break
+            start += 1
+    else:
+        for layer in ELT_LAYERS[:-1]:
+            wh.clear_mark(layer)
     raw = stg = gold = None
     if start <= 0:
         wh.clear_mark("raw")

@@ -138,3 +138,14 @@ def test_reports_over_the_stored_star_match_the_raw_jobs(spark, scratch):
     stored = city_star_reports(spark, scratch)
     for name in ("storm_survival_rate", "hub_resilience", "delay_by_rain", "airline_monthly_punctuality"):
         assert rows_of(stored[name]) == rows_of(getattr(etl_jobs, name)(spark, folder)), name
+
+
+def test_fresh_run_forgets_layers_of_an_older_run(spark, scratch):
+    folder = data_dir("sf0.001")
+    inputs = (tables.flights(spark, folder), tables.weather_sites(spark, folder),
+              tables.weather_hourly(spark, folder))
+    wh = Warehouse(spark, scratch)
+    loads.elt_airport_star_load(spark, *inputs, wh, stop_after="gold")
+    assert all(wh.is_complete(layer) for layer in ("raw", "stg", "gold"))
+    loads.elt_airport_star_load(spark, *inputs, wh, stop_after="raw")
+    assert wh.is_complete("raw") and not wh.is_complete("stg") and not wh.is_complete("gold")

@@ -166,3 +166,8 @@ def weather_delayed_flights(spark: SparkSession, folder: str) -> DataFrame:
             "arr_time", "arr_delay", "air_time", "cancelled", "delay_due_carrier",
             "delay_due_weather", "delay_due_nas", "delay_due_security", "delay_due_late_aircraft"]
     return top_city_flights(spark, folder).where(F.col("delay_due_weather") > 0).select(*cols)
+
+
+def weather_delay_share_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    fact, std = _fact_and_dims(spark, folder)
+    return reports.weather_delay_share_by_airline(fact, cs.dim_airline(std))

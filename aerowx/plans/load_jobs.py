@@ -217,4 +217,5 @@ def city_star_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "route_storm_delay_summary": reports.route_storm_delay_summary(fact, origin, dest),
         "airline_monthly_punctuality": reports.airline_monthly_punctuality(fact, airline),
         "daily_city_disruption": reports.daily_city_disruption(fact, origin),
+        "weather_delay_share_by_airline": reports.weather_delay_share_by_airline(fact, airline),
     }

@@ -331,3 +331,28 @@ def weather_delta_risk_bands(wide: DataFrame) -> DataFrame:
         bands.append(label_ranges([("safe", d < lo), ("caution", d.between(lo, hi)),
                                    ("danger", d > hi)]).alias(f"{name}_band"))
     return wide.select("fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time", *bands)
+
+
+def weather_delay_share_by_airline(fact: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """Per airline: delay minutes by cause and the rounded percent that weather caused.
+
+    Cause minutes are set only on flights that arrived 15 or more minutes
+    late (zero-filled otherwise), so the share compares weather with the
+    carrier, airspace, security and late-aircraft causes on the same flights.
+    """
+    causes = ["delay_due_carrier", "delay_due_weather", "delay_due_nas", "delay_due_security",
+              "delay_due_late_aircraft"]
+    per_key = fact.groupBy("airline_key").agg(
+        F.count(F.lit(1)).alias("flights"),
+        _count_if(F.col("delay_due_weather") > 0).alias("weather_delayed_flights"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in causes])
+    g = (_names(per_key, dim_airline, "airline_key", ["airline"])
+         .groupBy("airline").agg(*[F.sum(c).alias(c) for c in ["flights", "weather_delayed_flights", *causes]]))
+    total = sum((F.col(c) for c in causes[1:]), F.col(causes[0]))
+    return g.select(
+        "airline",
+        F.col("flights").cast("long").alias("flights"),
+        F.col("weather_delayed_flights").cast("long").alias("weather_delayed_flights"),
+        total.cast("long").alias("cause_delay_minutes"),
+        F.col("delay_due_weather").cast("long").alias("weather_delay_minutes"),
+        round_ratio(F.col("delay_due_weather") * 100, total).alias("weather_share_pct"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ def label_dictionary(df: DataFrame, cols: Sequence[str], include_null: bool = Fa
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label"))
         for c in cols])).alias("s")).select("s.*")
-    distinct = stacked.distinct()
+    # Kept once: numbering samples, counts and writes these rows, and each
+    # of those reads the same small set instead of re-deriving it.
+    distinct = stacked.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # Codes are positions in (column, label) order, numbered without
     # gathering a column's labels into one task (see consecutive_key).
     coded = consecutive_key(distinct.where(F.col("label").isNotNull()), "code",

@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 WORD = re.compile(r"\w+")
 #: Postings of a term that share one upper bound.
@@ -209,8 +211,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     The index of up to ``INDEXED`` items goes to every executor.  Larger test
     sets are dealt out over several indexes, each with a pass of its own.
     """
-    kinds = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
-    schema = f"key {kinds[0]}, item {kinds[1]}, score double, question_overlap double, answer_overlap double"
+    schema = StructType().add("key", docs.schema[key].dataType).add("item", items.schema[item_key].dataType).add(
+        "score", "double").add("question_overlap", "double").add("answer_overlap", "double")
+    item_type = to_arrow_type(items.schema[item_key].dataType)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     slices = max(-(-items.count() // INDEXED), 1)
     found = None
@@ -226,7 +229,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
                     hits = list(index.value.leaks(piece.column(1).to_pylist()))
                     columns = list(zip(*hits)) or [[]] * 5
                     yield pa.RecordBatch.from_arrays(
-                        [piece.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()),
+                        [piece.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], item_type),
                          *(pa.array(c, pa.float64()) for c in columns[2:])],
                         names=["key", "item", "score", "question_overlap", "answer_overlap"])
 

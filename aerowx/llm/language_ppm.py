@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ORDER = 3
 #: Put before every text, so that its first bytes have contexts too.
@@ -199,9 +200,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
                 [batch.column(0), pa.array(names[best], pa.string()), pa.array(1 / odds), batch.column(2)],
                 names=["key", "lang_pred", "score", "lettered"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType().add("key", docs.schema[key].dataType).add("lang_pred", "string").add("score", "double").add(
+        "lettered", "boolean")
     found = docs.select(F.col(key).alias("key"), F.lower(text).cast("binary").alias("text"), lettered.alias("lettered"))
-    return found.mapInArrow(predict, f"key {kind}, lang_pred string, score double, lettered boolean").select(
+    return found.mapInArrow(predict, schema).select(
         F.col("key").alias(key),
         F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -288,6 +289,6 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", key: str
                      pa.array([encoder.library.decode(ids[a:b].tolist()) for a, b in zip(starts, ends)], pa.string())],
                     names=["key", "ids", "decoded"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType().add("key", docs.schema[key].dataType).add("ids", ArrayType(IntegerType())).add("decoded", "string")
     return docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
-        run, f"key {kind}, ids array<int>, decoded string").withColumnRenamed("key", key)
+        run, schema).withColumnRenamed("key", key)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import cap_filters, item_leaks, language_ppm, piece_encoding, quality_rules, shards, simhash
+from aerowx.llm import cap_filters, item_leaks, language_ppm, piece_encoding, quality_rules, repeated_lines, shards, simhash
 from aerowx.llm.common import held_out, stored
 from aerowx.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, one row for each document and item."""
     items = item_leaks.split_items(read_table(spark, folder, "benchmark"))
     return item_leaks.leaked_items(read_table(spark, folder, "documents"), items)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has, and where those stood."""
+    return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

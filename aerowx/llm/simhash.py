@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from aerowx.llm.common import stored
@@ -61,9 +62,9 @@ def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id", shing
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
                                              names=["key", "fingerprint"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType().add("key", docs.schema[key].dataType).add("fingerprint", "long")
     return docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).mapInArrow(
-        run, f"key {kind}, fingerprint long").withColumnRenamed("key", key)
+        run, schema).withColumnRenamed("key", key)
 
 
 def _mask(bits: Iterable[int]) -> int:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import cap_filters, item_leaks, language_ppm, piece_encoding, quality_rules, repeated_lines, shards, simhash
+from aerowx.llm import cap_filters, item_leaks, language_ppm, piece_encoding, quality_rules, repeated_bytes, repeated_lines, shards, simhash
 from aerowx.llm.common import held_out, stored
 from aerowx.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one has, and where those stood."""
     return repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that also start elsewhere."""
+    cut = repeated_bytes.repeated_strings(read_table(spark, folder, "documents"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

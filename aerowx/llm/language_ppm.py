@@ -23,6 +23,8 @@ ORDER = 3
 #: Put before every text, so that its first bytes have contexts too.
 START = b"\n" * ORDER
 UNDETERMINED = "und"
+#: Texts priced together.
+TEXTS = 500
 #: Bytes priced at once; bounds memory for very long texts.
 BLOCK = 1 << 20
 
@@ -191,7 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array(known.languages, dtype=object)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             texts = [t or b"" for t in batch.column(1).to_pylist()]
             bits = known.bits(texts)
             best = bits.argmin(axis=1)

@@ -118,6 +118,7 @@ def shared_blocks(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
     worded = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)
     held = parts.select("part", F.explode(F.array_distinct(worded["lines"])).alias("line"))
     holders = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("first")).where("n > 1")
+    holders = stored(holders, "holders")  # so that the join is free to split a very common line
     shared = stored(held.join(holders, "line"), "shared-lines")
     rare = shared.where(F.col("n") <= RARE).select("line", "part")
     pairs = shared.where(F.col("n") > RARE).select("part", F.col("first").alias("earlier")).union(

@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments remembered by a worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Characters of the longest segments in the agenda matrices, narrowest matrix first.
 WIDTHS = (8, 12, 20, 32)
 NO_PAIR = -np.inf
@@ -206,8 +206,8 @@ class PieceEncoder:
         for width in WIDTHS:
             at = [i for i, s in enumerate(new) if narrower < len(s) <= width]
             narrower = width
-            for start in range(0, len(at), 50_000):
-                some = at[start:start + 50_000]
+            for start in range(0, len(at), 20_000):
+                some = at[start:start + 20_000]
                 for i, ids in zip(some, self.merge_all([new[i] for i in some], width)):
                     found[i] = ids
         for i, segment in enumerate(new):

@@ -26,12 +26,14 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language (NULL, or without a letter) and names the language where it is missing."""
+    """Drops documents in no language: those whose text is NULL or has no letter."""
     model = language_ppm.fit_languages(docs)
-    found = language_ppm.identify(_named(docs), model, key="row")
-    kept = found if model is None else found.where(F.col("lang_pred") != language_ppm.UNDETERMINED)
-    return kept.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c)
-                         for c in docs.columns])
+    if model is None:  # no document names its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = _named(docs)
+    found = language_ppm.identify(rows, model, key="identity")
+    rejected = found.where(F.col("lang_pred") == language_ppm.UNDETERMINED).select("identity").distinct()
+    return rows.join(stored(rejected, "rejected"), "identity", "left_anti").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

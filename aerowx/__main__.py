@@ -22,6 +22,7 @@ JOB_MODULES = [
     "aerowx.plans.profile_jobs",
     "aerowx.plans.quality_jobs",
     "aerowx.plans.load_jobs",
+    "aerowx.plans.star_jobs",
     "aerowx.streaming.jobs",
 ]
 

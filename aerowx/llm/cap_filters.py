@@ -20,7 +20,7 @@ from aerowx.llm.common import stored
 from aerowx.llm.components import connected_components
 
 #: Independent turns of the space, each with code words for both halves of the coordinates.  With these
-#: settings no pair of random 64-dimensional vectors at cosine 0.93 was missed in 1,500.
+#: settings 3 of 10,000 pairs of random 64-dimensional vectors at cosine 0.93 shared no filter.
 TURNS = 6
 WORDS = 64
 #: How far into a filter's direction a vector must point, in standard deviations of a random vector.

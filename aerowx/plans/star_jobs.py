@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.plans import city_star
+from aerowx.plans import city_star, reports
 from aerowx.plans.elt_jobs import airport_fact_flight
 from aerowx.plans.etl_jobs import enriched_flights
+from aerowx.plans.load_jobs import etl_city_star_load
+from aerowx.plans.loads import CITY_STAR_ORDER
+from aerowx.session import scratch_path
+from aerowx.sources.warehouse import Warehouse
 
 WEATHER = ["temperature_2m_c", "precipitation_mm", "rain_mm", "snowfall_cm", "surface_pressure_hpa",
            "cloud_cover_percent", "cloud_cover_low_percent", "wind_speed_10m_kmh", "wind_speed_100m_kmh",
@@ -70,6 +76,44 @@ def reconcile(city: DataFrame, airport: DataFrame, flight: list[str]) -> DataFra
         F.count_if(F.col("airport") == 0).alias("only_city"), F.count_if(F.col("city") == 0).alias("only_airport"))
 
 
+def weather_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight weather reports over the tables of a city star, each with its own columns and order."""
+    fact, airlines = star["fact_flights"], star["dim_airline"]
+    return {
+        "storm_survival_rate": reports.storm_survival_rate(fact, airlines),
+        "hub_resilience": reports.hub_resilience(fact, star["dim_origin_city"]),
+        "clear_sky_baseline": reports.clear_sky_baseline(fact, airlines),
+        "delay_by_weather_code": reports.delay_by_weather_code(fact),
+        "arrival_delay_by_cloud": reports.arrival_delay_by_cloud(fact),
+        "delay_by_temperature": reports.delay_by_temperature(fact),
+        "snow_impact_by_airline": reports.snow_impact_by_airline(fact, airlines),
+        "delay_by_rain": reports.delay_by_rain(fact),
+    }
+
+
+def report_values(name: str, report: DataFrame) -> DataFrame:
+    """A report as one row per group and number; its first column names the group, other text is left out."""
+    label, *rest = report.dtypes
+    numbers = [column for column, kind in rest if kind != "string"]
+    return report.select(F.lit(name).alias("report"), F.col(label[0]).cast("string").alias("group_label"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers])))
+
+
+def city_star_reports_from_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The values of the eight weather reports, read from the published city star.
+
+    ``output`` is the warehouse that holds it.  Where none is published there
+    yet, the scripted load runs once first; later runs see the raw tables only
+    after another load.
+    """
+    output = output or scratch_path(spark, "city-star")
+    store = Warehouse(spark, output)
+    if not all(store.exists("city_star", table) for table in CITY_STAR_ORDER):
+        etl_city_star_load(spark, folder, output)
+    star = {table: store.read("city_star", table) for table in CITY_STAR_ORDER}
+    return reduce(DataFrame.union, [report_values(n, r) for n, r in weather_reports(star).items()])
+
+
 def weather_performance_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How weather at both ends of a flight goes along with delays, taxi-out time and cancellation."""
     return correlations(city_star.fact_flights(enriched_flights(spark, folder)), WEATHER_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from aerowx.plans import star_jobs
+from aerowx.plans import etl_jobs, star_jobs
 from conftest import data_dir
 
 
@@ -37,3 +37,14 @@ def test_jobs_over_the_stored_tables(spark):
     assert star_jobs.weather_performance_correlation(spark, data_dir("sf0.001")).count() == 100
     days = star_jobs.star_flight_reconciliation(spark, data_dir("sf0.001")).collect()
     assert days and all(d.city_flights - d.only_city == d.airport_flights - d.only_airport for d in days)
+
+
+def test_reports_from_the_store_equal_those_from_raw_tables(spark, scratch):
+    folder = data_dir("sf0.001")
+    stored = star_jobs.city_star_reports_from_store(spark, folder, scratch).collect()
+    again = star_jobs.city_star_reports_from_store(spark, "/nowhere", scratch)  # reads the store alone
+    assert sorted(map(str, again.collect())) == sorted(map(str, stored))
+    direct = star_jobs.report_values("delay_by_rain", etl_jobs.delay_by_rain(spark, folder)).union(
+        star_jobs.report_values("delay_by_weather_code", etl_jobs.delay_by_weather_code(spark, folder))).collect()
+    assert direct and sorted(map(str, direct)) == sorted(
+        str(r) for r in stored if r.report in ("delay_by_rain", "delay_by_weather_code"))

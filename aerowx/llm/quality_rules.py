@@ -89,20 +89,21 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-margin))
 
 
-def fit_rules(examples: DataFrame, label: str, trees: int = 12, depth: int = 3, lasso: float = 0.001,
+def fit_rules(examples: DataFrame, label: str, key: str = "doc_id", trees: int = 12, depth: int = 3, lasso: float = 0.001,
               max_rows: int = 20_000) -> RuleEnsemble:
     """Learns from rows with the statistics' columns and a 0/1 ``label``.
 
-    At most about ``max_rows`` labelled rows are used, chosen by hash, so the
-    cost of fitting does not grow with the corpus.  Rows with a NULL label are
+    At most about ``max_rows`` labelled rows are used, chosen by a hash of
+    ``key``, so the cost of fitting does not grow with the corpus.  Rows with a NULL label are
     ignored.  Without any labelled row every score is 0.5; where all labels
     are equal it is near that label.
     """
-    labelled = examples.where(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), *STATISTICS)
+    labelled = examples.where(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), F.col(key).alias("key"),
+                                                           *STATISTICS)
     total, ones = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if ones in (0, total):
         return RuleEnsemble(0.0 if not total else 5.0 if ones else -5.0, {})
-    sample = bounded_sample(labelled, F.struct(*STATISTICS), max_rows, total).coalesce(8).cache()
+    sample = bounded_sample(labelled, F.col("key"), max_rows, total).coalesce(8).cache()
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, subsamplingRate=0.7, seed=7).fit(
         sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString, STATISTICS)})

@@ -23,6 +23,7 @@ JOB_MODULES = [
     "aerowx.plans.quality_jobs",
     "aerowx.plans.load_jobs",
     "aerowx.plans.star_jobs",
+    "aerowx.plans.delay_risk",
     "aerowx.streaming.jobs",
 ]
 

@@ -1,8 +1,8 @@
 """Removes blocks of lines that a text shares with an earlier one.
 
-Documents that overlap are found through the hashes of their shared lines, two
-such documents are aligned by patience diff, and the common blocks go from the
-later one.
+Documents that overlap are found through hashes of shared lines (short lines
+count together with their neighbours), two such documents are aligned by
+patience diff, and the common blocks go from the later one.
 """
 
 from __future__ import annotations
@@ -19,13 +19,41 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from aerowx.llm.common import stored
 
-#: Documents that may hold a rare line.  Each of them is aligned with every earlier one that has it; of a more
-#: common line's holders each is aligned with the earliest, so pairs stay in proportion to lines.
+#: Documents that may hold a rare run of lines.  Each of them is aligned with every earlier one that has it; of a more
+#: common run's holders each is aligned with the earliest, so pairs stay in proportion to lines.
 RARE = 6
 #: Lines aligned at once; longer documents are aligned part by part.
 PART = 2000
 
 
+def least_runs(words: list[int], least: int) -> set[tuple[int, int]]:
+    """The shortest runs (start, end) with ``least`` words that begin or end at a line with words.
+
+    In a common block of at least that many words, every line with words lies
+    in such a run of the block.  So a document that is aligned with one earlier
+    holder of each of its runs meets all that it shares with any of them.
+    """
+    runs, end, total = set(), 0, 0
+    for start, n in enumerate(words):
+        while total < least and end < len(words):
+            total += words[end]
+            end += 1
+        if total < least:
+            break
+        if n:
+            runs.add((start, end))
+        total -= n
+    start = total = 0
+    for end, n in enumerate(words, 1):
+        total += n
+        while total - words[start] >= least:
+            total -= words[start]
+            start += 1
+        if n and total >= least:
+            runs.add((start, end))
+    return runs
+
+
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by their first numbers, whose second numbers rise too (patience sorting)."""
     tops, piles, back = [], [], []
@@ -115,14 +143,18 @@ def shared_blocks(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
         F.slice("words", F.col("start") + 1, PART).alias("words"))
     parts = stored(parts, "lines")
 
-    worded = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)
-    held = parts.select("part", F.explode(F.array_distinct(worded["lines"])).alias("line"))
-    holders = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("first")).where("n > 1")
-    holders = stored(holders, "holders")  # so that the join is free to split a very common line
-    shared = stored(held.join(holders, "line"), "shared-lines")
-    rare = shared.where(F.col("n") <= RARE).select("line", "part")
+    @F.pandas_udf("array<bigint>")
+    def runs_of(lines: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([list({hash(tuple(x[a:b])) for a, b in least_runs(w.tolist(), least_words)})
+                          for x, w in zip(map(list, lines), words)], dtype=object)
+
+    held = parts.select("part", F.explode(runs_of("lines", "words")).alias("run"))
+    holders = held.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("first")).where("n > 1")
+    holders = stored(holders, "holders")  # so that the join is free to split a very common run
+    shared = stored(held.join(holders, "run"), "shared-runs")
+    rare = shared.where(F.col("n") <= RARE).select("run", "part")
     pairs = shared.where(F.col("n") > RARE).select("part", F.col("first").alias("earlier")).union(
-        rare.join(rare.withColumnRenamed("part", "earlier"), "line").select("part", "earlier"))
+        rare.join(rare.withColumnRenamed("part", "earlier"), "run").select("part", "earlier"))
     pairs = pairs.where(F.col("earlier.document") < F.col("part.document")).distinct()
     texts = parts.select(F.col("part").alias("earlier"), F.col("lines").alias("earlier_lines"))
     kind = docs.schema[key].dataType.simpleString()

@@ -117,6 +117,28 @@ def test_common_blocks_go_from_the_later_document(spark):
     assert repeated_lines.drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_short_common_lines_count_with_their_neighbours(spark):
+    r = random.Random(8)
+    lines = [prose(100 + i, 1 + i % 7) for i in range(12)]
+    texts = [lines[3], lines[4]] + [f"{lines[3]}\n{lines[4]}\n{prose(200 + i, 4)}" for i in range(9)]
+    for i in range(60):
+        start = r.randrange(10)
+        texts.append("\n".join([prose(300 + i, 3), *lines[start:start + r.randint(1, 6)], prose(400 + i, 3)]))
+
+    def left(n):
+        """Lines in no run of ten or more words that an earlier text has."""
+        own, gone = texts[n].split("\n"), set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = "\n".join(own[a:b])
+                if len(run.split()) >= 10 and any(f"\n{run}\n" in f"\n{t}\n" for t in texts[:n]):
+                    gone |= set(range(a, b))
+        return "\n".join(x for i, x in enumerate(own) if i not in gone)
+
+    found = rows_of(repeated_lines.drop_repeated_lines(table(spark, texts)))
+    assert [r.text for r in found] == [left(n) for n in range(len(texts))]
+
+
 def test_blocks_in_another_order_are_found():
     assert repeated_lines.common_blocks([1, 2, 3, 9, 4, 5], [4, 5, 0, 1, 2, 3], [5] * 6, 10) == [(0, 2, 3), (4, 5, 0)]
 

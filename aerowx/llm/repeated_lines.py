@@ -1,15 +1,14 @@
 """Removes blocks of lines that a text shares with an earlier one.
 
 Documents that overlap are found through hashes of shared lines (short lines
-count together with their neighbours), two such documents are aligned by
-patience diff, and the common blocks go from the later one.
+count together with their neighbours), a suffix automaton finds all blocks that
+two such documents have in common, and these go from the later one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -55,67 +54,53 @@ def least_runs(words: list[int], least: int) -> set[tuple[int, int]]:
     return runs
 
 
-def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, sorted by their first numbers, whose second numbers rise too (patience sorting)."""
-    tops, piles, back = [], [], []
-    for n, (_, there) in enumerate(pairs):
-        pile = bisect_left(tops, there)
-        back.append(piles[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(there)
-            piles.append(n)
-        else:
-            tops[pile], piles[pile] = there, n
-    chain, n = [], piles[-1] if piles else -1
-    while n >= 0:
-        chain.append(pairs[n])
-        n = back[n]
-    return chain[::-1]
-
-
 def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[tuple[int, int, int]]:
     """Blocks (first line, last line, first line in ``earlier``) of at least ``least`` words that both have.
 
-    Lines that are unique in both, or else equally repeated ones in their
-    order, are matched; the longest chain of matches in the same order anchors
-    the alignment and grows over equal neighbours.  What is left is aligned
-    again, so blocks that stand in another order are found as well.
+    A suffix automaton of ``earlier`` gives for every line of ``later`` the
+    longest common run that ends there, wherever it stands in ``earlier``.  So
+    every common run lies in a block, and blocks may overlap.  The work grows
+    with the number of lines, however often they are repeated.
     """
-    places = defaultdict(list)
+    follow: list[dict[int, int]] = [{}]  # per state: the next line's state
+    shorter, longest, ends, state = [-1], [0], [-1], 0
     for i, line in enumerate(earlier):
-        places[line].append(i)
-    free, blocks = [line in places for line in later], []
-    anchors = free[:]  # lines that may still begin a block
-    while any(anchors):
-        seen: dict[int, int] = defaultdict(int)
-        pairs = []
-        for i, line in enumerate(later):
-            if free[i]:
-                at = places[line]
-                if anchors[i] and seen[line] < len(at):
-                    pairs.append((i, at[seen[line]]))
-                seen[line] += 1
-        found, end = [], -1
-        chain = longest_rising(pairs)
-        for i, j in chain:
-            if i <= end:
-                continue
-            first, start = i, j
-            while first > end + 1 and start and free[first - 1] and later[first - 1] == earlier[start - 1]:
-                first, start = first - 1, start - 1
-            end = i
-            while end + 1 < len(later) and j + 1 < len(earlier) and free[end + 1] and later[end + 1] == earlier[j + 1]:
-                end, j = end + 1, j + 1
-            if sum(words[first:end + 1]) >= least:
-                found.append((first, end, start))
-        if not chain:
-            break
-        for first, last, _ in found:
-            free[first:last + 1] = anchors[first:last + 1] = [False] * (last + 1 - first)
-        for i, _ in chain:
-            anchors[i] = False
-        blocks += found
-    return sorted(blocks)
+        at, state = state, len(follow)
+        follow.append({})
+        shorter.append(0)
+        longest.append(i + 1)
+        ends.append(i)
+        while at >= 0 and line not in follow[at]:
+            follow[at][line] = state
+            at = shorter[at]
+        if at >= 0:
+            known = follow[at][line]
+            if longest[known] > longest[at] + 1:  # only its shorter runs end here too, so they get a state of their own
+                whole, known = known, len(follow)
+                follow.append(follow[whole].copy())
+                shorter.append(shorter[whole])
+                longest.append(longest[at] + 1)
+                ends.append(ends[whole])
+                shorter[whole] = known
+                while at >= 0 and follow[at].get(line) == whole:
+                    follow[at][line] = known
+                    at = shorter[at]
+            shorter[state] = known
+
+    total = [0, *accumulate(words)]
+    blocks, state, size = [], 0, 0
+    for i, line in enumerate(later):
+        while state and line not in follow[state]:
+            state = shorter[state]
+            size = longest[state]
+        state = follow[state].get(line, 0)
+        size = size + 1 if state else 0
+        first = i + 1 - size
+        if total[i + 1] - total[first] >= least:
+            if blocks and blocks[-1][0] == first:  # the same run, one line longer
+                blocks.pop()
+            blocks.append((first, i, ends[state] + 1 - size))
+    return blocks
 
 
 def without_lines(text: str, blocks: list[dict]) -> tuple[str, int]:

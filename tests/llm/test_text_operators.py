@@ -153,6 +153,25 @@ def test_blocks_in_another_order_are_found():
     assert repeated_lines.common_blocks([1, 2, 3, 9, 4, 5], [4, 5, 0, 1, 2, 3], [5] * 6, 10) == [(0, 2, 3), (4, 5, 0)]
 
 
+def test_common_blocks_equal_brute_force_where_lines_are_repeated():
+    assert repeated_lines.common_blocks([1, 2], [1, 3, 1, 2], [4, 6], 10) == [(0, 1, 2)]
+    r = random.Random(6)
+    for _ in range(2000):
+        later, earlier = (r.choices(range(r.randint(1, 6)), k=r.randint(0, 14)) for _ in range(2))
+        words = [3 * line for line in later]
+        common = {(a, b) for a in range(len(later)) for b in range(a + 1, len(later) + 1) if sum(words[a:b]) >= 10
+                  and any(later[a:b] == earlier[j:j + b - a] for j in range(len(earlier)))}
+        found = repeated_lines.common_blocks(later, earlier, words, 10)
+        assert {i for a, b, _ in found for i in range(a, b + 1)} == {i for a, b in common for i in range(a, b)}
+        assert all(later[a:b + 1] == earlier[j:j + b + 1 - a] and (a, b + 1) in common for a, b, j in found)
+
+
+def test_repeated_lines_within_a_text_hide_no_block(spark):
+    short, long, other = prose(1, 4), prose(2, 6), prose(3, 3)
+    texts = [f"{short}\n{other}\n{short}\n{long}", f"{short}\n{long}\nend"]
+    assert [r.text for r in rows_of(repeated_lines.drop_repeated_lines(table(spark, texts)))] == [texts[0], "end"]
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PAIRED", 3)  # so that both ways of linking are used
     long = prose(1, 900).split()

@@ -45,9 +45,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     on that date, false: removed).  Of several entries of one list and pattern
     with the same date, a removal counts.  Entries with a NULL are ignored, and
     so are repeated ones.  Neighbouring intervals without a gap are one.
+    Slashes at the end of a pattern or next to another slash do not count.
     """
     host = F.substring_index("pattern", "/", 1)
     pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))  # paths keep their case
+    pattern = F.regexp_replace(pattern, r"/+(?=/|\z)", "")  # no empty path steps, as in url_keys
     dated = entries.select("list", pattern.alias("pattern"), "dated", "listed").dropna()
     dated = dated.groupBy("list", "pattern", "dated").agg(F.min("listed").alias("listed"))
     by = Window.partitionBy("list", "pattern").orderBy("dated")

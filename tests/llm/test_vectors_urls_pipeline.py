@@ -65,6 +65,18 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert listed_captures(captures.where("false"), entries).count() == 0
 
 
+def test_slashes_without_a_path_step_do_not_count(spark):
+    day = date(2024, 1, 1)
+    entries = spark.createDataFrame([("paths", p, day, True) for p in ("ok.net/en/853/", "ok.net//de///7", "Bad.org/", "/x/")],
+                                    "list string, pattern string, dated date, listed boolean")
+    cases = {"http://ok.net/en/853/": ["paths: ok.net/en/853"], "http://ok.net/en/853": ["paths: ok.net/en/853"],
+             "http://ok.net/en//853/4": ["paths: ok.net/en/853"], "http://ok.net/en/": [], "http://ok.net/de/7": ["paths: ok.net/de/7"],
+             "http://bad.org": ["paths: bad.org"], "http://x/": []}
+    captures = spark.createDataFrame([(i, u, day) for i, u in enumerate(cases)], "page_id long, url string, fetched date")
+    found = sorted(listed_captures(captures, entries).collect(), key=lambda r: r.page_id)
+    assert [r.matches for r in found] == list(cases.values())
+
+
 def test_pipeline_keeps_each_stage_whole(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -255,12 +255,15 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", key
 
     def open_strings(texts: pa.Table, notes: pa.Table) -> tuple[dict, np.ndarray, list]:
         """Notes by document, hashes of the open strings of a group of texts, and the starts of those in each text."""
-        by_id = {tuple(n["id"].values()): n for n in notes.select(["id", "sure", "open"]).to_pylist() if n["id"]}
+        by_id: dict[tuple, dict] = {}
+        for n in notes.select(["id", "sure", "open"]).to_pylist():
+            if n["id"] and (known := by_id.setdefault(tuple(n["id"].values()), n)) is not n:
+                known["open"] += n["open"]  # a piece that stands for equal ones is open in one copy of a row only
         keys, places = [np.empty(0, np.uint64)], []
         for i in range(texts.num_rows):
             note = by_id.get(tuple(texts["id"][i].as_py().values()))
             if note and note["open"]:
-                start = _members(note["open"])
+                start = np.sort(_members(note["open"]))
                 keys.append(string_hashes(texts["text"][i].as_py(), start, length))
                 places.append((i, start))
         return by_id, np.concatenate(keys), places

@@ -106,6 +106,15 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
     assert repeated_bytes.repeated_strings(table(spark, [])).count() == 0
 
 
+def test_a_repeated_row_counts_beside_a_text_that_overlaps_it(spark):
+    shared = prose(9, 400)
+    other = prose(2, 80) + shared[100:900] + prose(3, 80)
+    docs = spark.createDataFrame([(1, shared), (1, shared), (2, other)], "doc_id long, text string").coalesce(1)
+    found = rows_of(repeated_bytes.repeated_strings(docs))
+    start = [i for i in range(len(other) - 399) if other[i:i + 400] in shared]
+    assert [bytes(r.kept).decode() for r in found] == ["", "", other[:start[0]] + other[start[-1] + 400:]]
+
+
 def test_common_blocks_go_from_the_later_document(spark):
     block = "\n".join(prose(i, 8) for i in range(4))
     texts = [*ODD, f"first\n{block}\nlast", f"{prose(20, 9)}\n{block}\nend", block, "Word\nmore"]

@@ -21,8 +21,8 @@ from aerowx.llm.common import stored
 #: Documents that may hold a rare run of lines.  Each of them is aligned with every earlier one that has it; of a more
 #: common run's holders each is aligned with the earliest, so pairs stay in proportion to lines.
 RARE = 6
-#: Lines aligned at once; longer documents are aligned part by part.  Each part runs on into the next by two lines for
-#: every word that a block needs, so a block is found across the border too.
+#: Lines with words that are compared at once; longer documents are compared part by part.  Each part runs on into the
+#: next by two such lines for every word that a block needs, so a block is found across the border too.
 PART = 2000
 
 
@@ -123,10 +123,14 @@ def shared_blocks(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
     parts = docs.where(F.col(text).isNotNull()).select(
         _identity(key, text).alias("document"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.regexp_count(x, F.lit(r"\S+")))).alias("words"))
-    starts, length = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(PART)), PART + 2 * least_words
-    parts = parts.dropDuplicates(["document"]).withColumn("start", F.explode(starts)).select(
-        F.struct("document", "start").alias("part"), F.slice("lines", F.col("start") + 1, length).alias("lines"),
-        F.slice("words", F.col("start") + 1, length).alias("words"))
+    worded = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i) > 0)
+    parts = parts.dropDuplicates(["document"]).withColumn("worded", worded).where(F.size("worded") > 0)
+    parts = parts.withColumn("nth", F.explode(F.sequence(F.lit(0), F.size("worded") - 1, F.lit(PART))))
+    start = F.when(F.col("nth") == 0, 0).otherwise(F.get("worded", F.col("nth")))
+    end = F.coalesce(F.get("worded", F.col("nth") + PART + 2 * least_words), F.size("lines"))
+    parts = parts.withColumns({"start": start, "length": end - start}).select(
+        F.struct("document", "start").alias("part"), F.slice("lines", F.col("start") + 1, F.col("length")).alias("lines"),
+        F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
     parts = stored(parts, "lines")
 
     @F.pandas_udf("array<bigint>")

@@ -158,6 +158,15 @@ def test_blocks_across_the_parts_of_long_documents_are_found(spark, monkeypatch)
     assert not any("common" in r.text for r in found[1:])
 
 
+def test_blank_lines_do_not_hide_blocks_of_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "PART", 25)
+    block = "\n\n\n".join(f"common{i}" for i in range(12))
+    texts = ["\n".join([*(f"own{n}-{i}" for i in range(before)), block, *(f"end{n}-{i}" for i in range(40))])
+             for n, before in enumerate((18, 44, 70, 20, 0))]
+    found = rows_of(repeated_lines.drop_repeated_lines(table(spark, [*texts, "\n" * 99])))
+    assert [r.removed_lines or 0 for r in found] == [0, 34, 34, 34, 34, 0]
+
+
 def test_blocks_in_another_order_are_found():
     assert repeated_lines.common_blocks([1, 2, 3, 9, 4, 5], [4, 5, 0, 1, 2, 3], [5] * 6, 10) == [(0, 2, 3), (4, 5, 0)]
 

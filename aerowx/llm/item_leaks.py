@@ -11,17 +11,21 @@ from __future__ import annotations
 import re
 import sys
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from aerowx.llm.common import stored
+
 WORD = re.compile(r"\w+")
 #: Postings of a term that share one upper bound.
 BLOCK = 32
@@ -76,20 +80,38 @@ class Cursor:
         return self.at < len(self.items)
 
 
+class Statistics(NamedTuple):
+    """What scores depend on besides the item itself: figures of all test items that have words."""
+
+    items: int
+    words: int
+    longest: int
+    holders: dict[str, int]  # items that have a word
+
+    @classmethod
+    def of(cls, texts: list[list[str]]) -> Statistics:
+        sizes = [len(t) for t in texts]
+        return cls(len(texts), sum(sizes), max(sizes, default=0), Counter(w for t in texts for w in set(t)))
+
+
 class ItemIndex:
-    """BM25 postings of test items, as shares of each item's own score."""
+    """BM25 postings of test items, as shares of each item's own score.
+
+    An index of some of the items needs the statistics of all.
+    """
 
     def __init__(self, items: list[tuple[int, str | None, str | None]], least: float = 0.6, k1: float = 1.2,
-                 b: float = 0.75) -> None:
+                 b: float = 0.75, statistics: Statistics | None = None) -> None:
         self.least = least
         self.items = [(i, q, a) for i, question, answer in items
                       if (q := words_of(question)) + (a := words_of(answer))]
         texts = [q + a for _, q, a in self.items]
-        self.longest = max(map(len, texts), default=0)
+        known = statistics or Statistics.of(texts)
+        self.longest = known.longest
         self.terms = Vocabulary({w: n for n, w in enumerate(sorted({w for t in texts for w in t}))})
-        holders = np.bincount([self.terms[w] for t in texts for w in set(t)], minlength=len(self.terms))
-        idf = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
-        mean = sum(map(len, texts)) / max(len(texts), 1)
+        holders = np.array([known.holders[w] for w in self.terms], dtype=np.int64)
+        idf = np.log1p((known.items - holders + 0.5) / (holders + 0.5))
+        mean = known.words / max(known.items, 1)
         term, item, weight = [], [], []
         for n, words in enumerate(texts):
             found, count = np.unique([self.terms[w] for w in words], return_counts=True)
@@ -197,6 +219,24 @@ class ItemIndex:
             yield text, self.items[item][0], *found
 
 
+def part_statistics(items: DataFrame, part: Column, parts: int) -> Iterator[Statistics]:
+    """For each part of the items the statistics of all, with the holders of the part's own words."""
+    @F.pandas_udf("array<string>")
+    def words(question: pd.Series, answer: pd.Series) -> pd.Series:
+        return pd.Series([words_of(q) + words_of(a) for q, a in zip(question, answer)], dtype=object)
+
+    texts = stored(items.select(part.alias("part"), words("question", "answer").alias("words")).where(F.size("words") > 0),
+                   "item-words")
+    total = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0)),
+                      F.coalesce(F.max(F.size("words")), F.lit(0))).first()
+    held = texts.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("part", "word").count()
+    held = stored(held, "item-word-counts")
+    holders = stored(held.groupBy("word").agg(F.sum("count").alias("holders")), "item-word-holders")
+    for n in range(parts):
+        yield Statistics(*total, dict(map(tuple, held.where(F.col("part") == n).join(holders, "word").select(
+            "word", "holders").collect())))
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
                  item_key: str = "item_id") -> DataFrame:
     """Every test item that a text holds: ``key``, ``item_key``, ``score``, ``question_overlap``, ``answer_overlap``.
@@ -209,18 +249,20 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     reported; other columns are ignored.
 
     The index of up to ``INDEXED`` items goes to every executor.  Larger test
-    sets are dealt out over several indexes, each with a pass of its own.
+    sets are dealt out over several indexes, each with a pass of its own; scores
+    do not depend on that.
     """
     schema = StructType().add("key", docs.schema[key].dataType).add("item", items.schema[item_key].dataType).add(
         "score", "double").add("question_overlap", "double").add("answer_overlap", "double")
     item_type = to_arrow_type(items.schema[item_key].dataType)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     slices = max(-(-items.count() // INDEXED), 1)
+    slice_of = F.pmod(F.xxhash64(item_key, "question", "answer"), F.lit(slices))
     found = None
-    for part in range(slices):
-        some = items.where(F.pmod(F.xxhash64(item_key, "question", "answer"), F.lit(slices)) == part)
+    for part, statistics in enumerate(part_statistics(items, slice_of, slices) if slices > 1 else [None]):
+        some = items.where(slice_of == part).select(item_key, "question", "answer")
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([tuple(r) for r in some.select(item_key, "question", "answer").collect()]))
+            ItemIndex([tuple(r) for r in some.collect()], statistics=statistics))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -223,6 +223,19 @@ def test_leaks_need_question_and_answer(spark):
     assert item_leaks.leaked_items(table(spark, texts), items.where("false")).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = spark.createDataFrame([(i, prose(i, 12 + i), prose(100 + i, 4)) for i in range(30)] + [(30, None, "..."), (31, "", None)],
+                                  "item_id long, question string, answer string")
+    docs = table(spark, [f"{prose(200 + i, 50)} {prose(i, 11 + i)} {prose(100 + i, 4)} {prose(300 + i, 50)}" for i in range(30)])
+
+    def found():
+        return {(r.doc_id, r.item_id): r.score for r in item_leaks.leaked_items(docs, items).collect()}
+
+    whole = found()
+    monkeypatch.setattr(item_leaks, "INDEXED", 8)
+    assert len(whole) >= 20 and found() == pytest.approx(whole)
+
+
 def test_search_retrieves_what_direct_scoring_does():
     index = item_leaks.ItemIndex([(i, prose(i, 20), "") for i in range(120)])
     r = random.Random(8)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm import cap_filters, item_leaks, language_ppm, piece_encoding, quality_rules, repeated_bytes, repeated_lines, shards, simhash
+from aerowx.llm import (cap_filters, item_leaks, language_ppm, phrases, piece_encoding, quality_rules, repeated_bytes, repeated_lines,
+                        shards, simhash, whitening)
 from aerowx.llm.common import held_out, stored
 from aerowx.sources.tables import read_table
 
@@ -81,3 +82,14 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen most varied whitened components of every embedding."""
+    white = whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words stand together most often for their frequency."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

@@ -115,7 +115,8 @@ def near_texts(prints: DataFrame, least: float = 0.8, fingerprint: str = "finger
     is dealt out as pairs of parts, of which each fits one task.  Rows with
     equal keys all stay, and an empty table gives no rows.
     """
-    distinct = stored(prints.groupBy(F.col(fingerprint).alias("print")).agg(F.min(key).alias("id")), "walks")
+    rows = prints.select(F.col(key).alias("row"), F.col(fingerprint).alias("print"))
+    distinct = stored(rows.groupBy("print").agg(F.min("row").alias("id")), "walks")
     bands = distinct.select("id", F.posexplode(F.array(
         *[F.xxhash64(F.substring("print", at + 1, BAND)) for at in range(0, SAMPLES, BAND)])).alias("band", "part"))
     sizes = bands.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -142,7 +143,7 @@ def near_texts(prints: DataFrame, least: float = 0.8, fingerprint: str = "finger
     links = dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, f"a {kind}, b {kind}")
     roots = connected_components(links)
     found = distinct.join(roots, F.col("id") == F.col("node"), "left").select("print", F.coalesce("root", "id").alias("component_id"))
-    return prints.join(found, F.col(fingerprint) == F.col("print")).select(key, "component_id")
+    return rows.join(found, "print").select(F.col("row").alias(key), "component_id")
 
 
 def _links(prints: list[str], least: float) -> tuple[list[int], list[int]]:

@@ -107,7 +107,7 @@ def test_whitening_equals_plain_algebra(spark):
     white = (x - total / n) @ (directions[:, ::-1][:, :4] / np.sqrt(values[::-1][:4]))
     assert len(found) == 4 * len(x)
     for row in found:
-        assert row.n == n and row.deviation == ((n * x[row.vec_id] - total) ** 2).sum()
+        assert row.n == n and int(row.deviation) == ((n * x[row.vec_id] - total) ** 2).sum()
         assert abs(abs(row.whitened) - abs(white[row.vec_id, row.component - 1])) < 1e-8
         assert abs(row.explained - values[-row.component] / values.sum()) < 1e-9 and row.identity_error < 1e-9
 

@@ -132,7 +132,7 @@ def _bit_map(hashes: DataFrame) -> np.ndarray:
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, support: int = 100,
-                 covered: int = 100, top: int = 2000, shards: int = 20) -> DataFrame:
+                 covered: int = 100, top: int = 2000, shards: int = 4) -> DataFrame:
     """The phrases of each language that are most frequent for the frequency of their parts.
 
     Texts are cut into pieces at ``.,;:!?`` and line breaks, and pieces into

@@ -58,16 +58,26 @@ def clean(top: DataFrame) -> DataFrame:
     return drop_incomplete_rows(out, "cancelled", 0, ACTUALS)
 
 
-def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST) -> DataFrame:
-    """Date keys, label codes, city-list codes, zero-filled cancelled actuals, integer measures.
+def flight_labels(cleaned: DataFrame, cities: list[str] = CITY_LIST) -> DataFrame:
+    """One small dictionary of distinct values that serves the label codes and the city check.
 
     A city outside ``cities`` raises :class:`UnknownCategoryError` here,
     before any result can be written.
     """
-    # One small dictionary of distinct values serves the label codes and the city check.
     dictionary = broadcast_if_small(label_dictionary(
         cleaned, [*ETL_LABEL_CODES, "origin_city", "dest_city"], include_null=True))
     require_listed(dictionary, ["origin_city", "dest_city"], cities)
+    return dictionary
+
+
+def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST, dictionary: DataFrame | None = None) -> DataFrame:
+    """Date keys, label codes, city-list codes, zero-filled cancelled actuals, integer measures.
+
+    ``dictionary`` may be given as :func:`flight_labels` made it, for example
+    from more flights than are standardized.
+    """
+    if dictionary is None:
+        dictionary = flight_labels(cleaned, cities)
     out = cleaned.withColumn("fl_date", date_key("fl_date"))
     out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
     doubles = [f.name for f in out.schema.fields if f.dataType.simpleString() == "double"]

@@ -6,6 +6,7 @@ fresh folder inside the session's shared checkpoint location.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from aerowx.operators.joins import broadcast_if_small
 from aerowx.operators.quality import null_counts
 from aerowx.plans import airport_star, city_star, elt, etl, loads
 from aerowx.plans.etl_jobs import enriched_flights
-from aerowx.session import scratch_path
+from aerowx.session import checkpoint_dir, scratch_path
 from aerowx.sources import tables
 from aerowx.sources.tables import FLIGHTS_DDL, table_path
 from aerowx.sources.text import load_typed_csv, write_csv
@@ -30,8 +31,14 @@ def _warehouse(spark: SparkSession, output: str | None, purpose: str) -> Warehou
     return Warehouse(spark, output or scratch_path(spark, purpose))
 
 
+def city_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> Warehouse:
+    """Where the city star of the tables in ``folder`` is kept: ``output``, or one place for each such folder."""
+    place = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse(spark, output or f"{checkpoint_dir(spark).rstrip('/')}/city-star-{place}")
+
+
 def etl_city_star_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    wh = _warehouse(spark, output, "city-star")
+    wh = city_warehouse(spark, folder, output)
     return loads.etl_city_star_load(spark, tables.flights(spark, folder),
                                     tables.weather_feed_lines(spark, folder), wh)
 
@@ -190,31 +197,21 @@ def weather_hourly_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_star_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The delay and cancellation reports over a city star already stored under ``root``.
+    """The delay and cancellation reports over a city star already published under ``root``.
 
     This is how the reports run in production: the load writes the star
-    once, and every report reads only the fact columns it needs (and only
-    the date folders a filter selects) plus the small dimensions.
+    once, the weather reports share one pass over the fact, and each other
+    report reads only the columns it needs plus the small dimensions.
     """
     from aerowx.plans import reports
 
     wh = Warehouse(spark, root)
-    fact = wh.read("city_star", "fact_flights")
-    airline = wh.read("city_star", "dim_airline")
-    origin = wh.read("city_star", "dim_origin_city")
-    dest = wh.read("city_star", "dim_dest_city")
-    return {
-        "storm_survival_rate": reports.storm_survival_rate(fact, airline),
+    star = {table: wh.read_star("city_star", table) for table in loads.CITY_STAR_ORDER}
+    fact, airline, origin = star["fact_flights"], star["dim_airline"], star["dim_origin_city"]
+    return reports.weather_reports(star) | {
         "storm_survival_rate_flown": reports.storm_survival_rate(fact, airline, flown_only=True),
-        "hub_resilience": reports.hub_resilience(fact, origin),
         "hub_city_classification": reports.hub_city_classification(fact, origin),
-        "clear_sky_baseline": reports.clear_sky_baseline(fact, airline),
-        "delay_by_weather_code": reports.delay_by_weather_code(fact),
-        "arrival_delay_by_cloud": reports.arrival_delay_by_cloud(fact),
-        "delay_by_temperature": reports.delay_by_temperature(fact),
-        "snow_impact_by_airline": reports.snow_impact_by_airline(fact, airline),
-        "delay_by_rain": reports.delay_by_rain(fact),
-        "route_storm_delay_summary": reports.route_storm_delay_summary(fact, origin, dest),
+        "route_storm_delay_summary": reports.route_storm_delay_summary(fact, origin, star["dim_dest_city"]),
         "airline_monthly_punctuality": reports.airline_monthly_punctuality(fact, airline),
         "daily_city_disruption": reports.daily_city_disruption(fact, origin),
         "weather_delay_share_by_airline": reports.weather_delay_share_by_airline(fact, airline),

@@ -7,17 +7,20 @@ read them.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aerowx.operators.cleaning import top_k_values
 from aerowx.operators.quality import foreign_key_violations, primary_key_violations
 from aerowx.plans import airport_star, city_star, elt, etl
 from aerowx.plans import quality as qc
+from aerowx.plans.schema import ETL_LABEL_CODES
 from aerowx.sources.feed import parse_weather_feed
-from aerowx.sources.warehouse import Warehouse, summary
+from aerowx.sources.warehouse import NULL_FOLDER, Warehouse, summary
 
 CITY_STAR_ORDER = ["dim_airline", "dim_origin_city", "dim_dest_city", "dim_date", "fact_flights"]
 AIRPORT_STAR_ORDER = ["dim_date", "dim_time", "dim_airline", "dim_airport", "dim_weather", "fact_flight"]
@@ -25,7 +28,7 @@ ELT_LAYERS = ["raw", "stg", "gold", "gold_star"]
 
 # Fact tables are stored one folder per flight date, so date-bounded reports
 # read only their dates.
-FACT_PARTITIONS = {"fact_flights": ["date_key"], "fact_flight": ["date_key"]}
+FACT_PARTITIONS = {"fact_flight": ["date_key"]}
 
 
 class ConstraintViolation(RuntimeError):
@@ -42,28 +45,132 @@ def _city_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _digest(rows: DataFrame) -> Column:
+    """Tells apart any two sets of rows: their number and two sums of independent row hashes.
+
+    Hashes skip NULLs, so which columns are NULL goes into them as a number.
+    """
+    nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(rows.columns)), F.lit(0).cast("long"))
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *rows.columns).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums)
+
+
+def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """What a city star depends on, as small comparable rows ``kind, name, value``.
+
+    ``day`` rows hold a digest of each day's flights; ``weather`` one of all
+    weather lines; ``city`` rows the busiest cities; ``label`` rows the codes.
+    """
+    days = flights.groupBy("fl_date").agg(_digest(flights).alias("value")).select(
+        F.lit("day").alias("kind"), F.coalesce(F.col("fl_date").cast("string"), F.lit("")).alias("name"), "value")
+    weather = feed_lines.agg(_digest(feed_lines).alias("value")).select(F.lit("weather").alias("kind"), F.lit("").alias("name"), "value")
+    cities = [top_k_values(flights, c, 10).select(F.lit("city").alias("kind"), F.concat(F.lit(f"{c}/"), c).alias("name"), F.lit("").alias("value"))
+              for c in ("origin_city", "dest_city")]
+    codes = labels.where(F.col("label").isNotNull() & F.col("column_name").isin([*ETL_LABEL_CODES])).select(
+        F.lit("label").alias("kind"), F.concat("column_name", F.lit("/"), "label").alias("name"), F.col("code").cast("string").alias("value"))
+    return reduce(DataFrame.unionByName, [days, weather, *cities, codes])
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> list[str] | None:
+    """Days (``yyyy-MM-dd``, empty for none) whose flights differ; None if every day has to be written anew.
+
+    That is so when the weather or a list of busiest cities differs, or when a
+    label has another code than before.
+    """
+    old = old.withColumnRenamed("value", "before")
+    differing = old.join(new, ["kind", "name"], "full").where(~F.col("before").eqNullSafe(F.col("value"))).collect()
+    if any(r.kind in ("weather", "city") or (r.kind == "label" and r.before is not None and r.value is not None) for r in differing):
+        return None
+    return [r["name"] for r in differing if r.kind == "day"]
+
+
+def _on_days(flights: DataFrame, days: list[str] | None) -> DataFrame:
+    if days is None:
+        return flights
+    dated = F.col("fl_date").isin([datetime.date.fromisoformat(d) for d in days if d])
+    return flights.where(dated | F.col("fl_date").isNull() if "" in days else dated)
+
+
 def etl_city_star_load(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame,
                        wh: Warehouse) -> DataFrame:
-    """Filter, clean, standardize, join weather, validate and write the city star.
+    """Filter, clean, standardize, join weather, validate and publish the city star.
 
     A city outside the city list fails the run before any table is written.
     The validation report is stored next to the star and never blocks it;
-    the star's own key constraints do.
+    the star's own key constraints do.  The five tables become visible
+    together, with the load's ledger (:func:`_ledger`) and what the load
+    depended on (:func:`load_input`).
+    """
+    _load_days(spark, flights, feed_lines, wh, None)
+    return summary(spark, {name: wh.read_star("city_star", name) for name in CITY_STAR_ORDER})
+
+
+def reload_city_star(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Brings the published city star up to date with ``flights``, writing only the days that changed.
+
+    Returns the days of the fact: ``date_key``, ``row_count`` and whether the
+    day was ``reloaded``.  The star then equals that of a full load.  Days that
+    stay the same keep their files.  A star that was never published is loaded in
+    full.
     """
-    std = etl.standardize_etl(etl.clean(etl.top_city_filter(flights)))
-    weather = etl.checked_weather(wh.write(parse_weather_feed(feed_lines), "stage", "weather_feed"))
-    after_origin = etl.join_origin_weather(std, weather, None)
+    kept = wh.current_days("city_star", "fact_flights")
+    before = wh.read_star("city_star", "load_input") if wh.current_version("city_star") else None
+    now = _load_days(spark, flights, feed_lines, wh, before)
+    fresh = [day for day, version in now.items() if kept.get(day) != version]
+    days = wh.read_star("city_star", "fact_flights").groupBy("date_key").agg(F.count(F.lit(1)).alias("row_count"))
+    return days.withColumn("reloaded", F.coalesce(F.col("date_key").cast("string"), F.lit(NULL_FOLDER)).isin(fresh))
+
+
+def _load_days(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame, wh: Warehouse,
+               before: DataFrame | None) -> dict[str, str]:
+    """Publishes the city star of ``flights``, keeping the stored days that equal those of the load ``before``."""
+    top = etl.top_city_filter(flights)
+    labels = etl.flight_labels(etl.clean(top))
+    inputs = wh.write(load_input(flights, feed_lines, labels), "stage", "load_input")
+    days = None if before is None else changed_days(before, inputs)
+    kept = {} if days is None else wh.current_days("city_star", "fact_flights")
+    if before is not None and days == []:
+        return kept
+
+    # Counted while the enriched flights are written, so no step is run again to count it.
+    steps = {step: Observation(step) for step in ("top", "clean", "standard", "origin", "wide")}
+    rows = F.count(F.lit(1))
+    part = _on_days(top, days).observe(steps["top"], rows.alias("top"))
+    part = etl.clean(part).observe(steps["clean"], rows.alias("clean"))
+    std = etl.standardize_etl(part, dictionary=labels).observe(steps["standard"], rows.alias("n0"))
+    feed = wh.write(parse_weather_feed(feed_lines), "stage", "weather_feed")
+    weather = etl.checked_weather(feed)
+    after_origin = etl.join_origin_weather(std, weather, None).observe(steps["origin"], rows.alias("n1"))
     wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None),
                                etl.ETL_DIFFERENCES)
-    wide = wh.write(wide, "stage", "enriched_flights")
-    wh.write(qc.validation_report(spark, std, after_origin, wide, weather), "stage", "validation_report")
-    star = city_star.city_star(wide)
+    wide = wh.write(wide.observe(steps["wide"], *qc.enriched_measures(wide)), "stage", "enriched_flights")
+    counts = {name: n for step in steps.values() for name, n in step.get.items()}
+    wh.write(qc.observed_report(spark, counts, wide, feed), "stage", "validation_report")
+
+    # Dimensions hold labels of all days, which the standardized flights have without any weather.
+    labelled = wide if days is None else etl.standardize_etl(etl.clean(top), dictionary=labels)
+    star = city_star.city_star(labelled) | {"fact_flights": city_star.fact_flights(wide)}
     checks = _city_key_checks(star).where(F.col("violations") > 0).collect()
     if checks:
         raise ConstraintViolation(f"city star key violations: {[tuple(r) for r in checks]}")
-    stored = {name: wh.write(star[name], "city_star", name, FACT_PARTITIONS.get(name))
-              for name in CITY_STAR_ORDER}
-    return summary(spark, stored)
+    fact = star.pop("fact_flights")
+    counts |= {"lines": max(feed_lines.count() - 1, 0), "feed": feed.count(), "flights": _on_days(flights, days).count()}
+    version, _ = wh.stage_star("city_star", star | {"load_input": inputs, "load_ledger": _ledger(spark, counts)})
+    written = wh.stage_days("city_star", version, "fact_flights", fact, "date_key")
+    changed = {NULL_FOLDER if d == "" else d.replace("-", "") for d in days or []}
+    present = {day: v for day, v in kept.items() if day not in changed} | written
+    wh.publish_star("city_star", version, {"fact_flights": {"day": "date_key", "schema": fact.schema, "days": present}})
+    return present
+
+
+def _ledger(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """What each step of a load took in and passed on, and missing and implausible weather: ``step, measure, column_name, value``."""
+    passed = {"weather_feed": ("lines", "feed"), "top_city_filter": ("flights", "top"), "clean": ("top", "clean"),
+              "standardize": ("clean", "n0"), "origin_weather": ("n0", "n1"), "dest_weather": ("n1", "n2"), "fact": ("n2", "n2")}
+    rows = [(step, measure, None, counts[name]) for step, names in passed.items() for measure, name in zip(("rows_in", "rows_out"), names)]
+    rows += [("dest_weather", "null_cells", c, counts[f"null{i}"]) for i, c in enumerate(qc.weather_columns())]
+    rows += [("dest_weather", "out_of_range", c, counts[f"oor{i}"]) for i, c in enumerate(qc.report_bounds())]
+    return spark.createDataFrame(rows, "step string, measure string, column_name string, value bigint")
 
 
 def _raw_layer(spark: SparkSession, wh: Warehouse, flights, sites, weather) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import numeric_like
@@ -74,8 +74,12 @@ def join_row_conservation(standardized: DataFrame, after_origin: DataFrame,
     counts = (standardized.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(0))
               .union(after_origin.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit(1)))
               .union(last.withColumn("stage", F.lit(2))))
-    one = counts.agg(*[F.max(F.when(F.col("stage") == i, F.col("n"))).alias(f"n{i}") for i in range(3)])
-    out = q.unpivot_row(one, [
+    return _conserved(counts.agg(*[F.max(F.when(F.col("stage") == i, F.col("n"))).alias(f"n{i}") for i in range(3)]))
+
+
+def _conserved(counts: DataFrame) -> DataFrame:
+    """The row conservation check of one row of counts: before the joins, between them and after."""
+    out = q.unpivot_row(counts, [
         ("origin_weather", {"rows_before": F.col("n0"), "rows_after": F.col("n1")}),
         ("dest_weather", {"rows_before": F.col("n1"), "rows_after": F.col("n2")}),
     ], ["rows_before", "rows_after"])
@@ -122,6 +126,27 @@ def weather_key_duplicates(weather: DataFrame, keys=("location_id", "time")) ->
     return q.key_duplicates(weather, list(keys), "copies")
 
 
+def report_bounds() -> dict[str, tuple[float, float]]:
+    return {side + m: b for m, b in REPORT_BOUNDS.items() for side in ("origin_", "dest_")}
+
+
+def _texts(wide: DataFrame) -> list[str]:
+    return [f.name for f in wide.schema.fields if f.dataType.simpleString() == "string"]
+
+
+def enriched_measures(wide: DataFrame) -> list[Column]:
+    """All counts over the enriched flights that the validation report needs, as aggregates of one pass.
+
+    They can also be observed while the table is written, which saves the pass.
+    """
+    exprs = [F.count(F.lit(1)).alias("n2")]
+    exprs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null{i}") for i, c in enumerate(weather_columns())]
+    exprs += [F.count(F.when((F.col(c) < lo) | (F.col(c) > hi), 1)).alias(f"oor{i}")
+              for i, (c, (lo, hi)) in enumerate(report_bounds().items())]
+    exprs += [F.count(F.when(numeric_like(c), 1)).alias(f"num{i}") for i, c in enumerate(_texts(wide))]
+    return exprs + [F.count(F.when(~numeric_like(c), 1)).alias(f"oth{i}") for i, c in enumerate(_texts(wide))]
+
+
 def validation_report(spark: SparkSession, standardized: DataFrame, after_origin: DataFrame,
                       wide: DataFrame, weather: DataFrame) -> DataFrame:
     """All checks as ``check, column, status, observed``; it never blocks a load.
@@ -132,16 +157,23 @@ def validation_report(spark: SparkSession, standardized: DataFrame, after_origin
     after the origin join and the repeated-key count are three more small
     aggregations.  The schema check reads metadata only.
     """
-    wcols = weather_columns()
-    bounds = {side + m: b for m, b in REPORT_BOUNDS.items() for side in ("origin_", "dest_")}
-    texts = [f.name for f in wide.schema.fields if f.dataType.simpleString() == "string"]
-    exprs = [F.count(F.lit(1)).alias("n2")]
-    exprs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null{i}") for i, c in enumerate(wcols)]
-    exprs += [F.count(F.when((F.col(c) < lo) | (F.col(c) > hi), 1)).alias(f"oor{i}")
-              for i, (c, (lo, hi)) in enumerate(bounds.items())]
-    exprs += [F.count(F.when(numeric_like(c), 1)).alias(f"num{i}") for i, c in enumerate(texts)]
-    exprs += [F.count(F.when(~numeric_like(c), 1)).alias(f"oth{i}") for i, c in enumerate(texts)]
-    one = wide.agg(*exprs)
+    one = wide.agg(*enriched_measures(wide))
+    conservation = join_row_conservation(standardized, after_origin, one.select("n2"), counted=True)
+    return _report(spark, one, conservation, wide, weather)
+
+
+def observed_report(spark: SparkSession, counts: dict[str, int], wide: DataFrame, weather: DataFrame) -> DataFrame:
+    """The validation report from counts that were observed while the enriched flights were written.
+
+    ``counts`` holds :func:`enriched_measures` and the rows before the weather
+    joins and between them (``n0``, ``n1``), so the flights are not read again.
+    """
+    one = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts))
+    return _report(spark, one, _conserved(one), wide, weather)
+
+
+def _report(spark: SparkSession, one: DataFrame, conservation: DataFrame, wide: DataFrame, weather: DataFrame) -> DataFrame:
+    wcols, bounds, texts = weather_columns(), report_bounds(), _texts(wide)
 
     def row(check, column, status, observed):
         return F.struct(F.lit(check).alias("check"), F.lit(column).cast("string").alias("column"),
@@ -163,7 +195,6 @@ def validation_report(spark: SparkSession, standardized: DataFrame, after_origin
         items.append(row("mixed_type_check", c, F.when(mixed, "WARNING").otherwise("PASS"), F.col(f"num{i}")))
     fused = one.select(F.inline(F.array(*items)))
 
-    conservation = join_row_conservation(standardized, after_origin, one.select(F.col("n2")), counted=True)
     parts = [
         fused,
         conservation.select(F.lit("join_row_conservation").alias("check"), "column", "status",

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import label_ranges, round_ratio
+from aerowx.operators.metrics import counted, grouped_metrics, metrics_by
+from aerowx.session import reliable_checkpoint
 
 
 def storm(fact_prefix: str = "origin_") -> Column:
@@ -46,6 +48,44 @@ def _names(agg: DataFrame, dim: DataFrame, key: str, name_cols: list[str]) -> Da
     return agg.join(dim.select(key, *name_cols), on=key, how="inner")
 
 
+def _clear() -> Column:
+    """Clear, calm and dry at departure."""
+    return ((F.col("origin_precipitation_mm") == 0) & (F.col("origin_wind_speed_10m_kmh") < 10)
+            & (F.col("origin_cloud_cover_percent") < 20) & (F.col("origin_snowfall_cm") == 0))
+
+
+def _measures() -> dict[str, Column]:
+    """What the weather reports count and add up, as one value per flight.
+
+    A mean is kept as its exact sum and, under the same name with ``_n``, its
+    count.  The prefixes ``wet``, ``clear`` and ``snow`` concern departures in
+    such weather only.
+    """
+    minutes = {"delay": "dep_delay", "arrival": "arr_delay", "taxi": "taxi_out", "weather_delay": "delay_due_weather"}
+    weather = {"": F.lit(True), "wet_": F.col("origin_precipitation_mm") > 0, "clear_": _clear(),
+               "snow_": F.col("origin_snowfall_cm") > 0}
+    found = {"storm_flights": counted(storm()), "storm_on_time": counted(storm() & (F.col("dep_delay") <= 0))}
+    for prefix, holds in weather.items():
+        found[f"{prefix}flights"] = counted(holds)
+        for name, column in [*minutes.items(), ("cancelled", "cancelled")]:
+            found[f"{prefix}{name}"] = F.when(holds, F.col(column))
+            found[f"{prefix}{name}_n"] = counted(holds & F.col(column).isNotNull())
+    return found
+
+
+def _measured(rows: DataFrame, key: str, *names: str) -> DataFrame:
+    measures = _measures()
+    return metrics_by(rows, [key], {name: measures[name] for name in names})
+
+
+def _by_name(per_key: DataFrame, dim: DataFrame, key: str, label: str, names: list[str]) -> DataFrame:
+    """Sums per label of a dimension, since several keys may share one."""
+    return _names(per_key, dim, key, [label]).groupBy(label).agg(*[F.sum(c).alias(c) for c in names])
+
+
+STORM = ["storm_flights", "storm_on_time"]
+
+
 def storm_survival_rate(fact: DataFrame, dim_airline: DataFrame, flown_only: bool = False,
                         min_flights: int = 50) -> DataFrame:
     """Per airline: storm departures, how many left on time, and the rounded on-time percent.
@@ -56,36 +96,28 @@ def storm_survival_rate(fact: DataFrame, dim_airline: DataFrame, flown_only: boo
     rows = fact.where(storm())
     if flown_only:
         rows = rows.where(F.col("cancelled") == 0)
-    per_key = rows.groupBy("airline_key").agg(
-        F.count(F.lit(1)).alias("n"), _count_if(F.col("dep_delay") <= 0).alias("ok"))
-    per_name = (_names(per_key, dim_airline, "airline_key", ["airline"])
-                .groupBy("airline").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
-                .where(F.col("n") > min_flights))
+    return _storm_survival(_measured(rows, "airline_key", *STORM), dim_airline, min_flights)
+
+
+def _storm_survival(per_airline: DataFrame, dim_airline: DataFrame, min_flights: int = 50) -> DataFrame:
+    per_name = _by_name(per_airline, dim_airline, "airline_key", "airline", STORM).where(F.col("storm_flights") > min_flights)
     return (per_name.select(
         "airline",
-        F.col("n").cast("long").alias("total_flights_saat_badai"),
-        F.col("ok").cast("long").alias("on_time_flights"),
-        round_ratio(F.col("ok") * 100, F.col("n")).alias("survival_rate_persen"))
+        F.col("storm_flights").alias("total_flights_saat_badai"),
+        F.col("storm_on_time").alias("on_time_flights"),
+        round_ratio(F.col("storm_on_time") * 100, F.col("storm_flights")).alias("survival_rate_persen"))
         .orderBy(F.desc("survival_rate_persen"), F.asc("airline")))
 
 
-def _city_counts(fact: DataFrame, dim_origin_city: DataFrame) -> DataFrame:
-    per_key = fact.groupBy("origin_city_key").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.sum("dep_delay").alias("sum_all"), F.count("dep_delay").alias("cnt_all"),
-        _sum_if(F.col("origin_precipitation_mm") > 0, F.col("dep_delay")).alias("sum_wet"),
-        _count_if((F.col("origin_precipitation_mm") > 0) & F.col("dep_delay").isNotNull())
-        .alias("cnt_wet"))
-    return (_names(per_key, dim_origin_city, "origin_city_key", ["origin_city"])
-            .groupBy("origin_city").agg(*[F.sum(c).alias(c) for c in
-                                          ("flights", "sum_all", "cnt_all", "sum_wet", "cnt_wet")]))
+CITY = ["flights", "delay", "delay_n", "wet_delay", "wet_delay_n"]
 
 
 HUB = "Major Hub (Top 10%)"
 NOT_HUB = "Small/Medium Airport"
 
 
-def _classified(cities: DataFrame, p: float = 0.9) -> DataFrame:
+def _classified(per_city: DataFrame, dim_origin_city: DataFrame, p: float = 0.9) -> DataFrame:
+    cities = _by_name(per_city, dim_origin_city, "origin_city_key", "origin_city", CITY)
     # one row per city: the window spans the city table only, never the fact
     everyone = Window.partitionBy()
     threshold = F.percentile(F.col("flights"), F.lit(p)).over(everyone)
@@ -96,39 +128,39 @@ def _classified(cities: DataFrame, p: float = 0.9) -> DataFrame:
 
 def hub_city_classification(fact: DataFrame, dim_origin_city: DataFrame) -> DataFrame:
     """Each origin city, its flight count, the exact 90th percentile of counts and its class."""
-    c = _classified(_city_counts(fact, dim_origin_city))
-    return c.select("origin_city", F.col("flights").cast("long").alias("flights"),
-                    "threshold", "tipe_bandara")
+    c = _classified(_measured(fact, "origin_city_key", *CITY), dim_origin_city)
+    return c.select("origin_city", "flights", "threshold", "tipe_bandara")
 
 
 def hub_resilience(fact: DataFrame, dim_origin_city: DataFrame) -> DataFrame:
     """Mean departure delay overall and in wet hours, hub cities versus the rest."""
-    c = _classified(_city_counts(fact, dim_origin_city))
-    g = c.groupBy("tipe_bandara").agg(*[F.sum(x).alias(x) for x in
-                                        ("sum_all", "cnt_all", "sum_wet", "cnt_wet")])
+    return _hub_resilience(_measured(fact, "origin_city_key", *CITY), dim_origin_city)
+
+
+def _hub_resilience(per_city: DataFrame, dim_origin_city: DataFrame) -> DataFrame:
+    g = _classified(per_city, dim_origin_city).groupBy("tipe_bandara").agg(*[F.sum(x).alias(x) for x in CITY])
     return g.select(
         "tipe_bandara",
-        _mean("sum_all", "cnt_all").alias("avg_delay_all"),
-        _mean("sum_wet", "cnt_wet").alias("avg_delay_hujan"),
-        (_mean("sum_wet", "cnt_wet") - _mean("sum_all", "cnt_all")).alias("gap_dampak_cuaca"))
+        _mean("delay", "delay_n").alias("avg_delay_all"),
+        _mean("wet_delay", "wet_delay_n").alias("avg_delay_hujan"),
+        (_mean("wet_delay", "wet_delay_n") - _mean("delay", "delay_n")).alias("gap_dampak_cuaca"))
+
+
+CLEAR = ["clear_flights", "clear_delay", "clear_delay_n", "clear_taxi", "clear_taxi_n"]
 
 
 def clear_sky_baseline(fact: DataFrame, dim_airline: DataFrame, min_flights: int = 100) -> DataFrame:
     """Per airline: mean departure delay and taxi-out in clear, calm, dry hours."""
-    clear = ((F.col("origin_precipitation_mm") == 0) & (F.col("origin_wind_speed_10m_kmh") < 10)
-             & (F.col("origin_cloud_cover_percent") < 20) & (F.col("origin_snowfall_cm") == 0))
-    per_key = fact.where(clear).groupBy("airline_key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("dep_delay").alias("sd"), F.count("dep_delay").alias("cd"),
-        F.sum("taxi_out").alias("st"), F.count("taxi_out").alias("ct"))
-    per_name = (_names(per_key, dim_airline, "airline_key", ["airline"])
-                .groupBy("airline").agg(*[F.sum(x).alias(x) for x in ("n", "sd", "cd", "st", "ct")])
-                .where(F.col("n") > min_flights))
+    return _clear_sky(_measured(fact.where(_clear()), "airline_key", *CLEAR), dim_airline, min_flights)
+
+
+def _clear_sky(per_airline: DataFrame, dim_airline: DataFrame, min_flights: int = 100) -> DataFrame:
+    per_name = _by_name(per_airline, dim_airline, "airline_key", "airline", CLEAR).where(F.col("clear_flights") > min_flights)
     return (per_name.select(
         "airline",
-        _mean("sd", "cd").alias("baseline_delay_cerah"),
-        _mean("st", "ct").alias("baseline_taxi_cerah"),
-        F.col("n").cast("long").alias("total_flight_sample"))
+        _mean("clear_delay", "clear_delay_n").alias("baseline_delay_cerah"),
+        _mean("clear_taxi", "clear_taxi_n").alias("baseline_taxi_cerah"),
+        F.col("clear_flights").alias("total_flight_sample"))
         .orderBy(F.asc("baseline_delay_cerah"), F.asc("airline")))
 
 
@@ -144,14 +176,18 @@ def weather_code_label(c: Column) -> Column:
     ], default="Lainnya")
 
 
+CODE = "origin_weather_code_wmo_code"
+
+
 def delay_by_weather_code(fact: DataFrame) -> DataFrame:
     """Mean departure delay and cancellations per origin weather code."""
-    code = "origin_weather_code_wmo_code"
-    g = fact.groupBy(code).agg(F.avg("dep_delay").alias("avg_delay"),
-                               F.sum("cancelled").cast("long").alias("total_batal"))
-    return (g.select(code, weather_code_label(F.col(code)).alias("deskripsi_cuaca"),
-                     "avg_delay", "total_batal")
-            .orderBy(F.desc_nulls_first("avg_delay"), F.asc_nulls_last(code)))
+    return _weather_codes(_measured(fact, CODE, "delay", "delay_n", "cancelled"))
+
+
+def _weather_codes(per_code: DataFrame) -> DataFrame:
+    return (per_code.select(CODE, weather_code_label(F.col(CODE)).alias("deskripsi_cuaca"),
+                            _mean("delay", "delay_n").alias("avg_delay"), F.col("cancelled").cast("long").alias("total_batal"))
+            .orderBy(F.desc_nulls_first("avg_delay"), F.asc_nulls_last(CODE)))
 
 
 def cloud_label(c: Column) -> Column:
@@ -162,14 +198,22 @@ def cloud_label(c: Column) -> Column:
     ])
 
 
+def _banded(fact: DataFrame) -> DataFrame:
+    """The fact with its cloud, temperature and rain bands."""
+    return fact.withColumns({
+        "kondisi_langit_tujuan": cloud_label(F.col("dest_cloud_cover_percent")),
+        "kategori_suhu": temperature_label(F.col("origin_temperature_2m_c")),
+        "kondisi_hujan": rain_label(F.col("origin_precipitation_mm"))})
+
+
 def arrival_delay_by_cloud(fact: DataFrame) -> DataFrame:
     """Mean arrival delay by destination cloud-cover band (NULL cover is its own group)."""
-    g = (fact.select(cloud_label(F.col("dest_cloud_cover_percent")).alias("kondisi_langit_tujuan"),
-                     "arr_delay")
-         .groupBy("kondisi_langit_tujuan")
-         .agg(F.avg("arr_delay").alias("rata_rata_delay_kedatangan")))
-    return g.orderBy(F.desc_nulls_first("rata_rata_delay_kedatangan"),
-                     F.asc_nulls_last("kondisi_langit_tujuan"))
+    return _clouds(_measured(_banded(fact), "kondisi_langit_tujuan", "arrival", "arrival_n"))
+
+
+def _clouds(per_band: DataFrame) -> DataFrame:
+    return per_band.select("kondisi_langit_tujuan", _mean("arrival", "arrival_n").alias("rata_rata_delay_kedatangan")).orderBy(
+        F.desc_nulls_first("rata_rata_delay_kedatangan"), F.asc_nulls_last("kondisi_langit_tujuan"))
 
 
 def temperature_label(c: Column) -> Column:
@@ -182,31 +226,33 @@ def temperature_label(c: Column) -> Column:
 
 def delay_by_temperature(fact: DataFrame) -> DataFrame:
     """Mean departure and arrival delay by origin temperature band."""
-    g = (fact.select(temperature_label(F.col("origin_temperature_2m_c")).alias("kategori_suhu"),
-                     "dep_delay", "arr_delay")
-         .groupBy("kategori_suhu")
-         .agg(F.avg("dep_delay").alias("avg_departure_delay"),
-              F.avg("arr_delay").alias("avg_arrival_delay")))
-    return g.orderBy(F.desc_nulls_first("avg_departure_delay"), F.asc_nulls_last("kategori_suhu"))
+    return _temperatures(_measured(_banded(fact), "kategori_suhu", "delay", "delay_n", "arrival", "arrival_n"))
+
+
+def _temperatures(per_band: DataFrame) -> DataFrame:
+    return per_band.select(
+        "kategori_suhu", _mean("delay", "delay_n").alias("avg_departure_delay"),
+        _mean("arrival", "arrival_n").alias("avg_arrival_delay")).orderBy(
+        F.desc_nulls_first("avg_departure_delay"), F.asc_nulls_last("kategori_suhu"))
+
+
+SNOW = ["snow_flights", "snow_delay", "snow_delay_n", "snow_taxi", "snow_taxi_n", "snow_cancelled"]
 
 
 def snow_impact_by_airline(fact: DataFrame, dim_airline: DataFrame, min_flights: int = 50) -> DataFrame:
     """Per airline, departures in snowfall: delays, taxi-out and cancellations, rounded."""
-    per_key = fact.where(F.col("origin_snowfall_cm") > 0).groupBy("airline_key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("dep_delay").alias("sd"), F.count("dep_delay").alias("cd"),
-        F.sum("taxi_out").alias("st"), F.count("taxi_out").alias("ct"),
-        F.sum("cancelled").alias("sc"))
-    per_name = (_names(per_key, dim_airline, "airline_key", ["airline"])
-                .groupBy("airline").agg(*[F.sum(x).alias(x) for x in ("n", "sd", "cd", "st", "ct", "sc")])
-                .where(F.col("n") > min_flights))
+    return _snow_impact(_measured(fact.where(F.col("origin_snowfall_cm") > 0), "airline_key", *SNOW), dim_airline, min_flights)
+
+
+def _snow_impact(per_airline: DataFrame, dim_airline: DataFrame, min_flights: int = 50) -> DataFrame:
+    per_name = _by_name(per_airline, dim_airline, "airline_key", "airline", SNOW).where(F.col("snow_flights") > min_flights)
     return (per_name.select(
         "airline",
-        F.col("n").cast("long").alias("jumlah_penerbangan_salju"),
-        round_ratio("sd", "cd").alias("rata_rata_delay_menit"),
-        round_ratio("st", "ct").alias("rata_rata_waktu_taxi_menit"),
-        F.col("sc").cast("long").alias("jumlah_batal"),
-        round_ratio(F.col("sc") * 100, F.col("n")).alias("persentase_pembatalan"))
+        F.col("snow_flights").alias("jumlah_penerbangan_salju"),
+        round_ratio("snow_delay", "snow_delay_n").alias("rata_rata_delay_menit"),
+        round_ratio("snow_taxi", "snow_taxi_n").alias("rata_rata_waktu_taxi_menit"),
+        F.col("snow_cancelled").cast("long").alias("jumlah_batal"),
+        round_ratio(F.col("snow_cancelled") * 100, F.col("snow_flights")).alias("persentase_pembatalan"))
         .orderBy(F.desc_nulls_first("rata_rata_delay_menit"), F.asc("airline")))
 
 
@@ -219,26 +265,74 @@ def rain_label(c: Column) -> Column:
     ])
 
 
+RAIN = ["flights", "delay", "delay_n", "weather_delay", "weather_delay_n", "taxi", "taxi_n", "cancelled", "cancelled_n"]
+
+
 def delay_by_rain(fact: DataFrame) -> DataFrame:
     """Flights, rounded mean delays, taxi-out and cancellation percent by rain band."""
-    g = (fact.select(rain_label(F.col("origin_precipitation_mm")).alias("kondisi_hujan"),
-                     "dep_delay", "delay_due_weather", "taxi_out", "cancelled")
-         .groupBy("kondisi_hujan")
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.sum("dep_delay").alias("sd"), F.count("dep_delay").alias("cd"),
-              F.sum("delay_due_weather").alias("sw"), F.count("delay_due_weather").alias("cw"),
-              F.sum("taxi_out").alias("st"), F.count("taxi_out").alias("ct"),
-              F.sum("cancelled").alias("sc"), F.count("cancelled").alias("cc")))
-    return (g.select(
+    return _rain(_measured(_banded(fact), "kondisi_hujan", *RAIN))
+
+
+def _rain(per_band: DataFrame) -> DataFrame:
+    return (per_band.select(
         "kondisi_hujan",
-        F.col("n").cast("long").alias("total_penerbangan"),
-        round_ratio("sd", "cd").alias("rata_rata_total_delay"),
-        round_ratio("sw", "cw").alias("rata_rata_delay_karena_cuaca"),
-        round_ratio("st", "ct").alias("rata_rata_waktu_taxi"),
-        round_ratio(F.col("sc") * 100, F.col("cc")).alias("persentase_pembatalan"))
+        F.col("flights").alias("total_penerbangan"),
+        round_ratio("delay", "delay_n").alias("rata_rata_total_delay"),
+        round_ratio("weather_delay", "weather_delay_n").alias("rata_rata_delay_karena_cuaca"),
+        round_ratio("taxi", "taxi_n").alias("rata_rata_waktu_taxi"),
+        round_ratio(F.col("cancelled") * 100, F.col("cancelled_n")).alias("persentase_pembatalan"))
         .orderBy(F.asc_nulls_last("kondisi_hujan")))
 
 
+def weather_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The eight weather reports over the tables of a city star, each with its own columns and order.
+
+    The fact is read once: one aggregation gives the sums of all six groupings,
+    and the reports only put them into shape.  Those sums are a few thousand
+    rows however large the fact is; they are kept in the checkpoint folder.
+    """
+    groupings = {"airline": ["airline_key"], "city": ["origin_city_key"], "code": [CODE], "cloud": ["kondisi_langit_tujuan"],
+                 "temperature": ["kategori_suhu"], "rain": ["kondisi_hujan"]}
+    sums = reliable_checkpoint(grouped_metrics(_banded(star["fact_flights"]), groupings, _measures()))
+    by = {name: sums.where(F.col("grouped_by") == name) for name in groupings}
+    airlines = star["dim_airline"]
+    return {
+        "storm_survival_rate": _storm_survival(by["airline"], airlines),
+        "hub_resilience": _hub_resilience(by["city"], star["dim_origin_city"]),
+        "clear_sky_baseline": _clear_sky(by["airline"], airlines),
+        "delay_by_weather_code": _weather_codes(by["code"]),
+        "arrival_delay_by_cloud": _clouds(by["cloud"]),
+        "delay_by_temperature": _temperatures(by["temperature"]),
+        "snow_impact_by_airline": _snow_impact(by["airline"], airlines),
+        "delay_by_rain": _rain(by["rain"]),
+    }
+
+
+def delay_dashboard_cube(star: dict[str, DataFrame]) -> DataFrame:
+    """Punctuality and cancellations for all combinations of airline, origin city, month and rain, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is grouped by; the others are NULL.
+    """
+    keys = ["airline", "origin_city", "month", "kondisi_hujan"]
+    fact = _banded(star["fact_flights"]).withColumn("month", F.call_function("div", F.col("date_key"), F.lit(100)))
+    operated = F.col("cancelled") == 0
+    measures = {"flights": F.lit(1), "cancelled": counted(F.col("cancelled") == 1), "operated": counted(operated),
+                "on_time": counted(operated & (F.col("dep_delay") <= 0))}
+    for name in ("dep_delay", "arr_delay"):
+        measures |= {name: F.when(operated, F.col(name)), f"{name}_n": counted(operated & F.col(name).isNotNull())}
+    # Names join the sums per key, not the flights; several keys of one name are added up by the cube.
+    by_key = metrics_by(fact, ["airline_key", "origin_city_key", *keys[2:]], measures)
+    named = by_key.join(star["dim_airline"].select("airline_key", "airline"), "airline_key", "left").join(
+        star["dim_origin_city"].select("origin_city_key", "origin_city"), "origin_city_key", "left")
+    subsets = [[k for i, k in enumerate(keys) if chosen >> i & 1] for chosen in range(1 << len(keys))]
+    cube = grouped_metrics(named, {",".join(s): s for s in subsets}, {name: F.col(name) for name in measures})
+    return cube.select(
+        "grouped_by", *keys, "flights", "cancelled", "operated",
+        round_ratio(F.col("cancelled") * 100, F.col("flights")).alias("cancelled_pct"),
+        round_ratio(F.col("on_time") * 100, F.col("operated")).alias("on_time_pct"),
+        _mean("dep_delay", "dep_delay_n").alias("avg_dep_delay"), _mean("arr_delay", "arr_delay_n").alias("avg_arr_delay"))
+
+
 def route_storm_delay_summary(fact: DataFrame, dim_origin_city: DataFrame,
                               dim_dest_city: DataFrame) -> DataFrame:
     """Per city pair: flights, storm departures, storm versus calm mean delay, storm cancel rate."""

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from aerowx.plans import city_star, reports
 from aerowx.plans.elt_jobs import airport_fact_flight
 from aerowx.plans.etl_jobs import enriched_flights
-from aerowx.plans.load_jobs import etl_city_star_load
+from aerowx.plans.load_jobs import city_warehouse, etl_city_star_load
 from aerowx.plans.loads import CITY_STAR_ORDER
-from aerowx.session import scratch_path
-from aerowx.sources.warehouse import Warehouse
 
 WEATHER = ["temperature_2m_c", "precipitation_mm", "rain_mm", "snowfall_cm", "surface_pressure_hpa",
            "cloud_cover_percent", "cloud_cover_low_percent", "wind_speed_10m_kmh", "wind_speed_100m_kmh",
@@ -76,21 +74,6 @@ def reconcile(city: DataFrame, airport: DataFrame, flight: list[str]) -> DataFra
         F.count_if(F.col("airport") == 0).alias("only_city"), F.count_if(F.col("city") == 0).alias("only_airport"))
 
 
-def weather_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight weather reports over the tables of a city star, each with its own columns and order."""
-    fact, airlines = star["fact_flights"], star["dim_airline"]
-    return {
-        "storm_survival_rate": reports.storm_survival_rate(fact, airlines),
-        "hub_resilience": reports.hub_resilience(fact, star["dim_origin_city"]),
-        "clear_sky_baseline": reports.clear_sky_baseline(fact, airlines),
-        "delay_by_weather_code": reports.delay_by_weather_code(fact),
-        "arrival_delay_by_cloud": reports.arrival_delay_by_cloud(fact),
-        "delay_by_temperature": reports.delay_by_temperature(fact),
-        "snow_impact_by_airline": reports.snow_impact_by_airline(fact, airlines),
-        "delay_by_rain": reports.delay_by_rain(fact),
-    }
-
-
 def report_values(name: str, report: DataFrame) -> DataFrame:
     """A report as one row per group and number; its first column names the group, other text is left out."""
     label, *rest = report.dtypes
@@ -99,19 +82,32 @@ def report_values(name: str, report: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers])))
 
 
-def city_star_reports_from_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The values of the eight weather reports, read from the published city star.
+def published_city_star(spark: SparkSession, folder: str, output: str | None = None) -> dict[str, DataFrame]:
+    """The tables of the city star as last published for ``folder``; the scripted load runs once if there is none.
 
-    ``output`` is the warehouse that holds it.  Where none is published there
-    yet, the scripted load runs once first; later runs see the raw tables only
-    after another load.
+    Later loads alone change it: a raw table that has changed since has no effect.
     """
-    output = output or scratch_path(spark, "city-star")
-    store = Warehouse(spark, output)
-    if not all(store.exists("city_star", table) for table in CITY_STAR_ORDER):
+    store = city_warehouse(spark, folder, output)
+    if store.current_version("city_star") is None:
         etl_city_star_load(spark, folder, output)
-    star = {table: store.read("city_star", table) for table in CITY_STAR_ORDER}
-    return reduce(DataFrame.union, [report_values(n, r) for n, r in weather_reports(star).items()])
+    return {table: store.read_star("city_star", table) for table in [*CITY_STAR_ORDER, "load_ledger"]}
+
+
+def city_star_reports_from_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The values of the eight weather reports, read from the published city star in ``output``."""
+    star = published_city_star(spark, folder, output)
+    return reduce(DataFrame.union, [report_values(n, r) for n, r in reports.weather_reports(star).items()])
+
+
+def delay_dashboard_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Punctuality for every combination of airline, origin city, month and rain, from the published city star."""
+    return reports.delay_dashboard_cube(published_city_star(spark, folder, output))
+
+
+def etl_load_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Loads the city star and returns the ledger stored with it."""
+    etl_city_star_load(spark, folder, output)
+    return city_warehouse(spark, folder, output).read_star("city_star", "load_ledger")
 
 
 def weather_performance_correlation(spark: SparkSession, folder: str) -> DataFrame:

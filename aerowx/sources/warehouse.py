@@ -5,6 +5,8 @@ Layout under ``root``::
     <layer>/<table>/            one Parquet dataset per stored table
     _layers/<layer>/            marker written after every table of a layer
     <star>/v=<version>/<table>/ one folder per published version of a star
+    <star>/days/<table>/v=<version>/<column>=<day>/
+                                days of a table that later versions may go on using
     <star>/_current/            one-row pointer to the version readers use
 
 Every write replaces the table's previous version.  A star is written in
@@ -16,11 +18,16 @@ never starts from a partly written layer.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+#: What Spark calls the folder of rows without a value in the column that a table is laid out by.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -126,23 +133,55 @@ class Warehouse:
             stored[name] = self.spark.read.format(self.fmt).load(p)
         return version, stored
 
-    def publish_star(self, star: str, version: str) -> None:
-        """Makes ``version`` the star readers see (one pointer replaced)."""
-        pointer = self.spark.createDataFrame([(version,)], "version string")
+    def stage_days(self, star: str, version: str, table: str, rows: DataFrame, day: str) -> dict[str, str]:
+        """Writes rows of a daily table under a new version; returns the days written, each with its version.
+
+        Days are named as their folders are.  A later version lists the days
+        that it keeps beside those that it wrote, so they are not copied.
+        """
+        path = f"{self.root}/{star}/days/{table}/v={version}"
+        _writer(rows, [day]).mode("overwrite").format(self.fmt).save(path)
+        days = self.spark.read.schema(rows.schema).format(self.fmt).load(path).select(day).distinct().collect()
+        return {NULL_FOLDER if d[0] is None else str(d[0]): version for d in days}
+
+    def publish_star(self, star: str, version: str, daily: dict[str, dict] | None = None) -> None:
+        """Makes ``version`` the star readers see (one pointer replaced).
+
+        ``daily`` describes the tables kept by day: for each, its ``day``
+        column, its ``schema`` and the version that holds each day (``days``).
+        """
+        listed = json.dumps({t: {**d, "schema": d["schema"].jsonValue()} for t, d in (daily or {}).items()})
+        pointer = self.spark.createDataFrame([(version, listed)], "version string, daily string")
         pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{star}/_current")
 
-    def current_version(self, star: str) -> str | None:
+    def _pointer(self, star: str) -> Row | None:
         try:
-            row = self.spark.read.parquet(f"{self.root}/{star}/_current").first()
+            return self.spark.read.parquet(f"{self.root}/{star}/_current").first()
         except AnalysisException:
             return None
+
+    def current_version(self, star: str) -> str | None:
+        row = self._pointer(star)
         return None if row is None else row["version"]
 
+    def current_days(self, star: str, table: str) -> dict[str, str]:
+        """The days of a table kept by day, each with the version that wrote it."""
+        row = self._pointer(star)
+        return {} if row is None else json.loads(row["daily"])[table]["days"]
+
     def read_star(self, star: str, table: str) -> DataFrame:
-        version = self.current_version(star)
-        if version is None:
+        row = self._pointer(star)
+        if row is None:
             raise ValueError(f"star {star!r} has not been published under {self.root}")
-        return self.spark.read.format(self.fmt).load(f"{self.root}/{star}/v={version}/{table}")
+        daily = json.loads(row["daily"]).get(table)
+        if daily is None:
+            return self.spark.read.format(self.fmt).load(f"{self.root}/{star}/v={row['version']}/{table}")
+        schema, base = StructType.fromJson(daily["schema"]), f"{self.root}/{star}/days/{table}"
+        folders = [f"{base}/v={version}/{daily['day']}={day}" for day, version in daily["days"].items()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).option("basePath", base).format(self.fmt).load(folders)
+        return stored.select(*schema.fieldNames())
 
 
 def _writer(df: DataFrame, partition_by: list[str] | None):

@@ -33,11 +33,11 @@ def test_city_star_load_is_repeatable(spark, scratch):
     wh = Warehouse(spark, scratch)
     args = (spark, tables.flights(spark, folder), tables.weather_feed_lines(spark, folder), wh)
     first = {r["table_name"]: (r["row_count"], r["column_count"]) for r in loads.etl_city_star_load(*args).collect()}
-    fact1 = rows_of(wh.read("city_star", "fact_flights"))
+    fact1 = rows_of(wh.read_star("city_star", "fact_flights"))
     second = {r["table_name"]: (r["row_count"], r["column_count"]) for r in loads.etl_city_star_load(*args).collect()}
     assert first == second
     assert [first[t][1] for t in loads.CITY_STAR_ORDER] == [3, 3, 3, 7, 61]
-    assert fact1 == rows_of(wh.read("city_star", "fact_flights"))
+    assert fact1 == rows_of(wh.read_star("city_star", "fact_flights"))
 
 
 @pytest.mark.parametrize("stopped_after", ["raw", "stg", "gold"])

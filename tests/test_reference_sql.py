@@ -15,7 +15,7 @@ from compare import duckdb_rows, rows_equal
 from conftest import data_dir
 
 JOB_MODULES = ["aerowx.plans.etl_jobs", "aerowx.plans.elt_jobs", "aerowx.plans.profile_jobs",
-               "aerowx.plans.quality_jobs", "aerowx.plans.load_jobs", "aerowx.streaming.jobs"]
+               "aerowx.plans.quality_jobs", "aerowx.plans.load_jobs", "aerowx.plans.star_jobs", "aerowx.streaming.jobs"]
 
 # Query name -> job function name where the two differ.
 JOB_NAMES = {

@@ -37,8 +37,8 @@ def grouped_metrics(rows: DataFrame, groupings: Mapping[str, Sequence[str]], sum
              for name, columns in groupings.items()}
     if len(names) < len(groupings):
         raise ValueError("two groupings have the same columns")
-    detail = metrics_by(rows, keys, sums)
+    detail = metrics_by(rows, keys, {**sums, "__rows": F.lit(1)})
     found = detail.groupingSets([list(columns) for columns in groupings.values()], *keys).agg(
-        F.grouping_id().alias("__grouping"), *[F.sum(name).alias(name) for name in sums])
+        F.grouping_id().alias("__grouping"), *[F.sum(name).alias(name) for name in [*sums, "__rows"]]).where("__rows > 0")
     name = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.col("__grouping").cast("int"))
     return found.select(name.alias("grouped_by"), *keys, *sums)

@@ -304,3 +304,21 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> Dat
     full = spark.createDataFrame([(c, p, x) for c, p, x, _ in grid], "column_name string, point int, x double")
     return (full.join(dens.drop("x"), ["column_name", "point"], "left")
             .select("column_name", "point", "x", F.coalesce("density", F.lit(0.0)).alias("density")))
+
+
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Texts of each column that differ only in case or white space, with the most frequent spelling of each label.
+
+    Returns ``column_name``, ``spelling``, its ``row_count``, the label's
+    ``main_spelling`` (ties go to the smallest) and ``label_rows``, for labels
+    with more than one spelling.  NULL is no label.  Spellings are counted
+    before anything is compared, so a label in a third of the rows is one row.
+    """
+    texts = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns])).alias("s"))
+    counts = texts.select("s.*").where(F.col("spelling").isNotNull()).groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("row_count"))
+    label = F.trim(F.regexp_replace(F.lower("spelling"), r"(?U)\s+", " "))
+    counts = counts.withColumn("label", label)
+    labels = counts.groupBy("column_name", "label").agg(
+        F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("main_spelling"), F.sum("row_count").alias("label_rows"),
+        F.count(F.lit(1)).alias("spellings")).where("spellings > 1")
+    return counts.join(labels, ["column_name", "label"]).select("column_name", "spelling", "row_count", "main_spelling", "label_rows")

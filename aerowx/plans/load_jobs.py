@@ -98,16 +98,19 @@ def weather_hourly_land(spark: SparkSession, folder: str, output: str | None = N
 
 
 def source_ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, columns and stored bytes of each source table, from one pass per table."""
+    """Rows, columns and stored bytes of each source table.
+
+    Sizes come from the list of files, so a file without rows counts too; the
+    rows are counted from the files' footers.
+    """
     parts = []
     for name in SOURCE_TABLES:
-        df = spark.read.parquet(table_path(folder, name))
-        per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("bytes"))
-        parts.append(per_file.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
-                                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("file_bytes"))
-                     .select(F.lit(name).alias("table_name"), "row_count",
-                             F.lit(len(df.columns)).cast("int").alias("column_count"), "file_bytes"))
+        path = table_path(folder, name)
+        df = spark.read.parquet(path)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).agg(
+            F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("file_bytes"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).join(files).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"), "file_bytes"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerowx.operators import profiling as prof
 from aerowx.operators.quality import key_duplicates
+from aerowx.operators.series import complete_hours
 from aerowx.plans.etl_jobs import clean_flights, standardized_flights_etl, top_city_flights
 from aerowx.plans.schema import (
     ACTUALS,
@@ -146,3 +147,19 @@ def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
         "location_id", "first_hour", "last_hour", expected.alias("hours_expected"),
         F.col("hours_present").cast("long").alias("hours_present"),
         (expected - F.col("hours_present")).cast("long").alias("hours_missing"))
+
+
+def weather_series_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather of every site without gaps: missing and implausible values are filled from the hours around."""
+    chosen = ["weather_code", "wind_direction_10m", "wind_direction_100m"]
+    bounds = {"temperature_2m": (-35, 60), "precipitation": (0, 500), "wind_speed_10m": (0, 200), "cloud_cover": (0, 100),
+              "surface_pressure": (800, 1050)}
+    weather = tables.weather_hourly(spark, folder)
+    whole = complete_hours(weather, "location_id", "time", [m for m in WEATHER_MEASURES if m not in chosen], chosen, bounds)
+    return whole.select(*weather.columns, "filled")
+
+
+def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline, airport and city texts that differ only in case or white space."""
+    columns = ["airline", "airline_code", "origin", "origin_city", "dest", "dest_city"]
+    return prof.spelling_variants(tables.flights(spark, folder), columns)

@@ -450,3 +450,56 @@ def weather_delay_share_by_airline(fact: DataFrame, dim_airline: DataFrame) -> D
         total.cast("long").alias("cause_delay_minutes"),
         F.col("delay_due_weather").cast("long").alias("weather_delay_minutes"),
         round_ratio(F.col("delay_due_weather") * 100, total).alias("weather_share_pct"))
+
+
+def _epoch_hour(day: Column, hour: Column) -> Column:
+    """Hours since 1970 of an hour on a ``yyyymmdd`` day; hour 24 is the next day's first."""
+    date = F.try_to_timestamp(day.cast("string"), F.lit("yyyyMMdd")).cast("date")
+    return F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.call_function("div", hour, F.lit(100))
+
+
+def storm_recovery_curve(fact: DataFrame, dim_origin_city: DataFrame, weather: DataFrame) -> DataFrame:
+    """Departures by hours since the last storm hour at their city: delays, taxi-out and cancellations.
+
+    0 is during a storm; NULL stands for no storm before, or no known hour.
+    Flights are added up per city and hour first, so what is matched with the
+    storms grows with cities and hours, not with flights.
+    """
+    operated = F.col("cancelled") == 0
+    hourly = metrics_by(fact.withColumn("hour", _epoch_hour(F.col("date_key"), F.col("crs_dep_time"))), ["origin_city_key", "hour"], {
+        "flights": F.lit(1), "cancelled": counted(F.col("cancelled") == 1),
+        "delay": F.when(operated, F.col("dep_delay")), "delay_n": counted(operated & F.col("dep_delay").isNotNull()),
+        "taxi": F.when(operated, F.col("taxi_out")), "taxi_n": counted(operated & F.col("taxi_out").isNotNull())})
+    stormy = (F.col("precipitation_mm") > 3) | (F.col("wind_speed_10m_kmh") > 35)
+    storms = weather.where(stormy).select(F.col("location_id").alias("origin_city_key"), _epoch_hour(F.col("date"), F.col("time_hour_minute")).alias("hour"))
+    storms = storms.where(F.col("hour").isNotNull()).distinct().withColumn("storm", F.col("hour"))
+    # A storm in the same hour comes before the flights of that hour.
+    until = Window.partitionBy("origin_city_key").orderBy("hour", F.col("storm").isNull())
+    matched = hourly.unionByName(storms, allowMissingColumns=True).withColumn(
+        "last_storm", F.last("storm", ignorenulls=True).over(until.rowsBetween(Window.unboundedPreceding, 0)))
+    since = F.when(F.col("hour").isNotNull(), F.col("hour") - F.col("last_storm"))
+    sums = ["flights", "cancelled", "delay", "delay_n", "taxi", "taxi_n"]
+    named = matched.where(F.col("flights").isNotNull()).withColumn("hours_since_storm", since).join(
+        dim_origin_city.select("origin_city_key", "origin_city"), "origin_city_key", "left")
+    return metrics_by(named, ["origin_city", "hours_since_storm"], {s: F.col(s) for s in sums}).select(
+        "origin_city", "hours_since_storm", "flights", "cancelled",
+        _mean("delay", "delay_n").alias("avg_dep_delay"), _mean("taxi", "taxi_n").alias("avg_taxi_out"))
+
+
+def airline_weather_adjusted_delay(fact: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """Per airline and kind of weather, the mean departure delay beside what all airlines had in the same circumstances.
+
+    Circumstances are the origin city, the scheduled hour and the weather.  An
+    airline did better than they would have it where its own mean is the lower.
+    """
+    flown = fact.where((F.col("cancelled") == 0) & F.col("dep_delay").isNotNull()).withColumns({
+        "hour": F.call_function("div", F.col("crs_dep_time"), F.lit(100)), "deskripsi_cuaca": weather_code_label(F.col(CODE))})
+    circumstances = ["origin_city_key", "hour", "deskripsi_cuaca"]
+    own = metrics_by(flown, ["airline_key", *circumstances], {"flights": F.lit(1), "delay": F.col("dep_delay")})
+    # One row per airline and circumstance; a window counts NULLs as equal.
+    alike = Window.partitionBy(*circumstances)
+    expected = F.col("flights") * F.sum("delay").over(alike) / F.sum("flights").over(alike)
+    named = own.withColumn("expected", expected).join(dim_airline.select("airline_key", "airline"), "airline_key", "left")
+    return metrics_by(named, ["airline", "deskripsi_cuaca"], {c: F.col(c) for c in ("flights", "delay", "expected")}).select(
+        "airline", "deskripsi_cuaca", "flights", (F.col("delay") / F.col("flights")).alias("avg_dep_delay"),
+        (F.col("expected") / F.col("flights")).alias("expected_dep_delay"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerowx.plans import city_star, reports
 from aerowx.plans.elt_jobs import airport_fact_flight
-from aerowx.plans.etl_jobs import enriched_flights
+from aerowx.plans.etl_jobs import enriched_flights, weather_feed
 from aerowx.plans.load_jobs import city_warehouse, etl_city_star_load
 from aerowx.plans.loads import CITY_STAR_ORDER
 
@@ -104,6 +104,18 @@ def delay_dashboard_cube(spark: SparkSession, folder: str, output: str | None =
     return reports.delay_dashboard_cube(published_city_star(spark, folder, output))
 
 
+def storm_recovery_curve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How long storms keep disturbing departures, from the published city star and the weather export."""
+    star = published_city_star(spark, folder, output)
+    return reports.storm_recovery_curve(star["fact_flights"], star["dim_origin_city"], weather_feed(spark, folder))
+
+
+def airline_weather_adjusted_delay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Airlines compared under the same circumstances, from the published city star."""
+    star = published_city_star(spark, folder, output)
+    return reports.airline_weather_adjusted_delay(star["fact_flights"], star["dim_airline"])
+
+
 def etl_load_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Loads the city star and returns the ledger stored with it."""
     etl_city_star_load(spark, folder, output)

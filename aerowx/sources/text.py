@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.sources.tables import schema_of
 
 
+FILE_ROWS = 1_000_000
+#: Stands for a quoted empty field while reading, since an unquoted one is NULL; a private-use character.
+QUOTED_EMPTY = "\ue000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Header line, fields quoted where they hold a comma or quote, dates ``yyyy-MM-dd``,
-    NULL as an empty field and an empty text as ``""``; blanks around text are kept."""
-    (df.write.mode("overwrite")
+    NULL as an empty field and an empty text as ``""``; blanks around text are kept.
+
+    Texts may hold line breaks, so a file is read by one task; rows are spread
+    over files of at most ``FILE_ROWS``."""
+    (df.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS)
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -21,15 +30,17 @@ def load_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Reads comma-separated files into the declared types; a value that does not fit fails the load.
 
     ``FAILFAST`` turns any malformed line or unparsable value into an error
-    of the whole load instead of a silent NULL.  Files are split across
-    tasks, so a large file is read in parallel.
+    of the whole load instead of a silent NULL.  Quoted texts may hold line
+    breaks; a file is therefore read by one task, and many files in parallel.
     """
-    return (spark.read.schema(schema_of(ddl))
+    rows = (spark.read.schema(schema_of(ddl))
             .option("header", True).option("quote", '"').option("escape", '"')
-            .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", "")
+            .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST").option("multiLine", False)
+            .option("mode", "FAILFAST").option("multiLine", True)
             .csv(path))
+    return rows.select(*[F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)).alias(c) if kind == "string" else c
+                         for c, kind in rows.dtypes])
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -10,6 +10,8 @@ what makes ``foreachBatch`` plus the stream checkpoint exactly-once here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,13 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in rest]))
 
 
+def _matching(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which NULL equals NULL: rows without a date have a partition of their own."""
+    others = others.select(*[F.col(c).alias(f"__{c}") for c in on])
+    equal = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in on])
+    return rows.join(others, equal, how)
+
+
 def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Merges ``batch`` into the table at ``path``: batch rows win over stored rows of the same key."""
     spark = batch.sparkSession
@@ -46,9 +55,8 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_col
     if stored is None:
         merged = incoming
     else:
-        touched = incoming.select(partition_col).distinct()
-        old = stored.join(touched, partition_col, "left_semi")
-        kept = old.join(incoming.select(*keys), list(keys), "left_anti")
+        old = _matching(stored, incoming.select(partition_col).distinct(), [partition_col], "left_semi")
+        kept = _matching(old, incoming.select(*keys), keys, "left_anti")
         merged = incoming.unionByName(kept.select(*incoming.columns))
         # Materialise before overwriting the partitions the merge has just read.
         merged = reliable_checkpoint(merged)

@@ -14,12 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerowx.plans import loads
-from aerowx.plans.load_jobs import flights_typed_load
+from aerowx.plans.load_jobs import SOURCE_TABLES, flights_typed_load, source_ingest_stats
 from aerowx.sources import tables
 from aerowx.sources.tables import FLIGHTS_DDL, WEATHER_HOURLY_DDL, schema_of
-from aerowx.sources.text import load_typed_csv
+from aerowx.sources.text import load_typed_csv, write_csv
 from aerowx.sources.warehouse import Warehouse
 from aerowx.streaming import jobs as streams
+from aerowx.streaming.upsert import upsert_batch
 from conftest import data_dir
 
 
@@ -149,3 +150,26 @@ def test_fresh_run_forgets_layers_of_an_older_run(spark, scratch):
     assert all(wh.is_complete(layer) for layer in ("raw", "stg", "gold"))
     loads.elt_airport_star_load(spark, *inputs, wh, stop_after="raw")
     assert wh.is_complete("raw") and not wh.is_complete("stg") and not wh.is_complete("gold")
+
+
+def test_upserts_keep_rows_without_a_date(spark, scratch):
+    schema = "city string, day date, n int"
+    for batch in ([("a", None, 1), ("b", None, 1)], [("b", None, 2), ("c", None, 3)]):
+        upsert_batch(spark.createDataFrame(batch, schema), scratch + "/t", ["city", "day"], "day")
+    assert sorted((r.city, r.n) for r in spark.read.parquet(scratch + "/t").collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_typed_load_keeps_line_breaks(spark, scratch):
+    texts = ["two\nlines", "cr\r\nlf", 'a "quote", comma', " blanks ", "", None]
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "n long, text string"), scratch + "/csv")
+    assert dict(map(tuple, load_typed_csv(spark, scratch + "/csv", "n long, text string").collect())) == dict(enumerate(texts))
+
+
+def test_files_without_rows_count_as_stored_bytes(spark, scratch):
+    for name in SOURCE_TABLES:
+        rows = spark.createDataFrame([(1,)], "x int").repartition(1)
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+        rows.where("false").write.mode("append").parquet(f"{scratch}/{name}.parquet")
+    for row in source_ingest_stats(spark, scratch).collect():
+        files = glob.glob(f"{scratch}/{row.table_name}.parquet/part-*.parquet")
+        assert len(files) == 2 and row.file_bytes == sum(map(os.path.getsize, files)) and row.row_count == 1

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from aerowx.llm.common import stored
+from aerowx.llm.common import returning_memory, stored
 
 WORD = re.compile(r"\w+")
 #: Postings of a term that share one upper bound.
@@ -33,6 +33,8 @@ BLOCK = 32
 FREQUENT = 0.7
 #: Items in one index; more are searched for in several passes over the texts.
 INDEXED = 20_000
+#: Characters of items in one index, so that it stays small whatever the length of the items.
+INDEXED_CHARS = 20_000_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -85,13 +87,11 @@ class Statistics(NamedTuple):
 
     items: int
     words: int
-    longest: int
     holders: dict[str, int]  # items that have a word
 
     @classmethod
     def of(cls, texts: list[list[str]]) -> Statistics:
-        sizes = [len(t) for t in texts]
-        return cls(len(texts), sum(sizes), max(sizes, default=0), Counter(w for t in texts for w in set(t)))
+        return cls(len(texts), sum(map(len, texts)), Counter(w for t in texts for w in set(t)))
 
 
 class ItemIndex:
@@ -107,7 +107,8 @@ class ItemIndex:
                       if (q := words_of(question)) + (a := words_of(answer))]
         texts = [q + a for _, q, a in self.items]
         known = statistics or Statistics.of(texts)
-        self.longest = known.longest
+        # A passage is cut for the item it is compared with, so that no other item has a say in it.
+        self.span = np.array([1 << (len(t) - 1).bit_length() for t in texts], dtype=np.int64)
         self.terms = Vocabulary({w: n for n, w in enumerate(sorted({w for t in texts for w in t}))})
         holders = np.array([known.holders[w] for w in self.terms], dtype=np.int64)
         idf = np.log1p((known.items - holders + 0.5) / (holders + 0.5))
@@ -173,11 +174,12 @@ class ItemIndex:
             cursors = [c for c in cursors if c.advance(target)]
         return found
 
-    def promising(self, numbers: np.ndarray, text_of: np.ndarray, place: np.ndarray) -> list[tuple[int, int]]:
-        """Passages (text, window) whose decisive terms can lift some item over the threshold.
+    def promising(self, numbers: np.ndarray, text_of: np.ndarray, place: np.ndarray) -> list[tuple[int, int, int]]:
+        """Passages (text, window, span) whose decisive terms can lift some item of that span over the threshold.
 
-        A window spans twice the longest item and begins every such length, so
-        that every item fits into one.
+        An item's span is its length, rounded up to a power of two.  Passages
+        are two spans long and one begins at every span, so that every item fits
+        into one.
         """
         term, item, weight = self.decisive
         at = np.flatnonzero((numbers >= 0) & (self.held[numbers] > 0))
@@ -185,8 +187,8 @@ class ItemIndex:
             return []
         n = self.held[numbers[at]]
         posting = np.repeat(self.first[numbers[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        text, window = np.repeat(text_of[at], n), np.repeat(place[at] // self.longest, n)
-        windows = place.max() // self.longest + 1
+        text, window = np.repeat(text_of[at], n), np.repeat(place[at], n) // self.span[item[posting]]
+        windows = place.max() + 1
         passage = np.concatenate([text * windows + window, (text * windows + window - 1)[window > 0]])
         posting = np.concatenate([posting, posting[window > 0]])
         # Each term counts once for a passage and item.
@@ -194,8 +196,9 @@ class ItemIndex:
         passage, posting = hit // len(term), hit % len(term)
         group, back = np.unique(passage * len(self.items) + item[posting], return_inverse=True)
         reach = np.bincount(back, weights=weight[posting]) + self.rest[group % len(self.items)]
-        good = np.unique(group[reach >= self.least - 1e-9] // len(self.items))
-        return list(zip((good // windows).tolist(), (good % windows).tolist()))
+        good = group[reach >= self.least - 1e-9]
+        passage, span = good // len(self.items), self.span[good % len(self.items)]
+        return sorted(set(zip((passage // windows).tolist(), (passage % windows).tolist(), span.tolist())))
 
     def leaks(self, texts: list[str | None], agreed: float = 0.8) -> Iterator[tuple[int, int, float, float, float]]:
         """Text number, item id, score and overlap of question and answer, once for each text and item."""
@@ -208,9 +211,11 @@ class ItemIndex:
         place = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         best: dict[tuple[int, int], tuple[float, float, float]] = defaultdict(lambda: (0.0, 0.0, 0.0))
         self.follow(np.bincount(numbers[numbers >= 0], minlength=len(self.terms)))
-        for text, window in self.promising(numbers, text_of, place):
-            passage = words[text][window * self.longest:(window + 2) * self.longest]
+        for text, window, span in self.promising(numbers, text_of, place):
+            passage = words[text][window * span:(window + 2) * span]
             for item, score in self.retrieve({self.terms[w] for w in passage} - {-1}):
+                if self.span[item] != span:
+                    continue
                 _, question, answer = self.items[item]
                 shares = overlap(question, passage), overlap(answer, passage)
                 if min(shares) >= agreed:
@@ -227,8 +232,7 @@ def part_statistics(items: DataFrame, part: Column, parts: int) -> Iterator[Stat
 
     texts = stored(items.select(part.alias("part"), words("question", "answer").alias("words")).where(F.size("words") > 0),
                    "item-words")
-    total = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0)),
-                      F.coalesce(F.max(F.size("words")), F.lit(0))).first()
+    total = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
     held = texts.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("part", "word").count()
     held = stored(held, "item-word-counts")
     holders = stored(held.groupBy("word").agg(F.sum("count").alias("holders")), "item-word-holders")
@@ -248,6 +252,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     leaks, and neither does a NULL or empty text.  Repeated rows are each
     reported; other columns are ignored.
 
+    A passage is as long as the item asks for: two to four times its words.  So
+    an item is judged the same whatever else is in the test set, but for scores
+    close to the threshold, since the weight of a word follows from how many
+    items have it.
+
     The index of up to ``INDEXED`` items goes to every executor.  Larger test
     sets are dealt out over several indexes, each with a pass of its own; scores
     do not depend on that.
@@ -256,7 +265,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
         "score", "double").add("question_overlap", "double").add("answer_overlap", "double")
     item_type = to_arrow_type(items.schema[item_key].dataType)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    slices = max(-(-items.count() // INDEXED), 1)
+    size = items.agg(F.count(F.lit(1)).alias("items"), F.sum(F.coalesce(F.length("question"), F.lit(0)) + F.coalesce(
+        F.length("answer"), F.lit(0))).alias("chars")).first()
+    slices = max(-(-size.items // INDEXED), -(-(size.chars or 0) // INDEXED_CHARS), 1)
     slice_of = F.pmod(F.xxhash64(item_key, "question", "answer"), F.lit(slices))
     found = None
     for part, statistics in enumerate(part_statistics(items, slice_of, slices) if slices > 1 else [None]):
@@ -275,7 +286,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, text: str = "text", key: str
                          *(pa.array(c, pa.float64()) for c in columns[2:])],
                         names=["key", "item", "score", "question_overlap", "answer_overlap"])
 
-        hits = rows.mapInArrow(search, schema)
+        hits = rows.mapInArrow(returning_memory(search), schema)
         found = hits if found is None else found.union(hits)
     return found.withColumnsRenamed({"key": key, "item": item_key})
 

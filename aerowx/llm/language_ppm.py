@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerowx.llm.common import returning_memory
+
 ORDER = 3
 #: Put before every text, so that its first bytes have contexts too.
 START = b"\n" * ORDER
@@ -171,7 +173,7 @@ def fit_languages(examples: DataFrame, text: str = "text", lang: str = "lang", k
     shares = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, rows_per_language / n)])
     chance = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     sample = rows.where(chance < shares[F.col("lang")])
-    found = (sample.select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
+    found = (sample.select("text", "lang").mapInArrow(returning_memory(_count_grams), "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     counts = {str(name): (g["gram"].to_numpy(), g["n"].to_numpy().astype(float)) for name, g in found.groupby("lang")}
     return LanguageModel(counts) if counts else None
@@ -205,7 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", k
     schema = StructType().add("key", docs.schema[key].dataType).add("lang_pred", "string").add("score", "double").add(
         "lettered", "boolean")
     found = docs.select(F.col(key).alias("key"), F.lower(text).cast("binary").alias("text"), lettered.alias("lettered"))
-    return found.mapInArrow(predict, schema).select(
+    return found.mapInArrow(returning_memory(predict), schema).select(
         F.col("key").alias(key),
         F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))

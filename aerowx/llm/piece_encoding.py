@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
+from aerowx.llm.common import returning_memory
+
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments remembered by a worker before it starts afresh.
@@ -291,4 +293,4 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", key: str
 
     schema = StructType().add("key", docs.schema[key].dataType).add("ids", ArrayType(IntegerType())).add("decoded", "string")
     return docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
-        run, schema).withColumnRenamed("key", key)
+        returning_memory(run), schema).withColumnRenamed("key", key)

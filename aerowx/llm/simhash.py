@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from aerowx.llm.common import stored
+from aerowx.llm.common import returning_memory, stored
 from aerowx.llm.components import connected_components
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id", shing
 
     schema = StructType().add("key", docs.schema[key].dataType).add("fingerprint", "long")
     return docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).mapInArrow(
-        run, schema).withColumnRenamed("key", key)
+        returning_memory(run), schema).withColumnRenamed("key", key)
 
 
 def _mask(bits: Iterable[int]) -> int:

@@ -24,6 +24,10 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi re tu san vel dor")
     return " ".join("".join(r.choices(syllables.split(), k=r.randint(1, 3))) for _ in range(words))
 
 
+def words_of(text):
+    return text.lower().split()
+
+
 def table(spark, texts):
     """Documents with columns whose names clash with results."""
     return spark.createDataFrame([(i, t, i % 3, "own", "own") for i, t in enumerate(texts)], SCHEMA)
@@ -236,6 +240,41 @@ def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     assert len(whole) >= 20 and found() == pytest.approx(whole)
 
 
+def test_leaks_equal_a_search_of_every_passage(spark):
+    items = [(i, prose(i, 3 + 4 * i), prose(100 + i, 1 + i % 4)) for i in range(12)]
+    r = random.Random(4)
+    texts = []
+    for i in range(60):  # items whole, with words exchanged, or with the answer far from the question
+        question, answer = (list(words_of(x)) for x in items[i % 12][1:])
+        for _ in range(i % 3):
+            question[r.randrange(len(question))] = "xx"
+        texts.append(" ".join([prose(200 + i, r.randint(0, 90)), *question, prose(300 + i, r.choice([0, 0, 5, 200])), *answer, prose(400 + i, 40)]))
+    index = item_leaks.ItemIndex(items)
+    want = set()
+    for n, text in enumerate(texts):
+        words = words_of(text)
+        for i, (item, question, answer) in enumerate(index.items):
+            span = 1 << (len(question + answer) - 1).bit_length()
+            for passage in (words[at:at + 2 * span] for at in range(0, len(words), span)):
+                score = sum(w for t, w in index.weight_in[i].items() if t in {index.terms[x] for x in passage})
+                if score >= 0.6 - 1e-9 and min(item_leaks.overlap(question, passage), item_leaks.overlap(answer, passage)) >= 0.8:
+                    want.add((n, item))
+    found = item_leaks.leaked_items(table(spark, texts), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 20
+
+
+def test_a_long_item_does_not_change_what_others_find(spark):
+    schema = "item_id long, question string, answer string"
+    items = [(1, prose(1, 12), prose(2, 2)), (2, prose(3, 20), prose(4, 3))]
+    texts = [f"{prose(1, 12)} {prose(9, 1500)} {prose(2, 2)}", f"{prose(8, 300)} {prose(3, 20)} {prose(4, 3)} {prose(7, 50)}"]
+
+    def found(items):
+        return {(r.doc_id, r.item_id) for r in item_leaks.leaked_items(table(spark, texts), spark.createDataFrame(items, schema)).collect()}
+
+    other = "ber sch ung hei ter zu ach ein"
+    assert found(items) == found([*items, (3, prose(5, 3000, other), prose(6, 5, other))]) == {(1, 2)}
+
+
 def test_search_retrieves_what_direct_scoring_does():
     index = item_leaks.ItemIndex([(i, prose(i, 20), "") for i in range(120)])
     r = random.Random(8)
@@ -257,3 +296,19 @@ def test_shards_are_contiguous_and_balanced(spark):
         assert [r.slot for r in rows] == list(range(len(rows)))
         assert abs(sum(r.size for r in rows) - total / 7) <= largest
     assert shards.contiguous_shards(table(spark, []), 7).count() == 0
+
+
+def test_repeated_passages_go_from_400_bytes_on(spark):
+    """Passages of over 50 words, of which some are shorter and some longer than the strings that are removed."""
+    passages = [prose(i, 55 + 5 * i, "a b cd ef ghi") for i in range(12)]
+    assert min(map(len, passages)) < 400 < max(map(len, passages))
+    texts = [f"{prose(100 + i, 60)} {passages[i % 12]} {prose(200 + i, 60)}" for i in range(36)]
+    raw = [t.encode() for t in texts]
+    seen = Counter(t[i:i + 400] for t in raw for i in range(len(t) - 399))
+    for row in repeated_bytes.repeated_strings(table(spark, texts), 400).collect():
+        text, gone = raw[row.doc_id], bytearray(len(raw[row.doc_id]))
+        for i in range(len(text) - 399):
+            if seen[text[i:i + 400]] > 1:
+                gone[i:i + 400] = b"\1" * 400
+        assert bytes(row.kept) == bytes(b for b, g in zip(text, gone) if not g)
+        assert sum(run["end"] - run["start"] for run in row.removed) == sum(gone)

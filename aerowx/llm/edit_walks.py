@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from aerowx.llm.common import stored
 from aerowx.llm.components import connected_components
+from aerowx.operators.joins import broadcast_if_small
 
 #: Steps in a fingerprint, each shown by one hexadecimal digit.
 SAMPLES = 128
@@ -119,7 +120,8 @@ def near_texts(prints: DataFrame, least: float = 0.8, fingerprint: str = "finger
     distinct = stored(rows.groupBy("print").agg(F.min("row").alias("id")), "walks")
     bands = distinct.select("id", F.posexplode(F.array(
         *[F.xxhash64(F.substring("print", at + 1, BAND)) for at in range(0, SAMPLES, BAND)])).alias("band", "part"))
-    sizes = bands.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Few bands are shared; as long as their list is small, the others need no shuffle to be dropped.
+    sizes = broadcast_if_small(stored(bands.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-bands"), 1_000_000)
     held = stored(bands.join(sizes, ["band", "part"]).join(distinct, "id"), "bands")
 
     parts = F.ceil(F.col("n") / (BUCKET / 2)).cast("int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,32 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+#: What a Python worker keeps from one task to the next, by name.
+_kept: dict[str, Any] = {}
+
+
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` made in this Python worker; kept until a task runs that has no use for ``name``."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
+def _forget_all_but(name: str | None) -> None:
+    for other in _kept.keys() - {name}:
+        del _kept[other]
+
+
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], keeps: str | None = None) -> Callable:
     """Has a function over Arrow batches give free memory back to the system after each batch that it makes.
 
+    ``keeps`` names what it uses of :func:`kept_by_worker`; the rest is dropped.
+
     Spark keeps Python workers for later tasks.  What Arrow and the C library
     hold on to in them would otherwise add up over the stages of a job.
     """
     def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_all_but(keeps)
         for batch in run(batches):
             yield batch
             del batch

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from aerowx.llm.common import returning_memory
+from aerowx.llm.common import kept_by_worker, returning_memory
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Segments remembered by a worker before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters of the longest segments in the agenda matrices, narrowest matrix first.
 WIDTHS = (8, 12, 20, 32)
 NO_PAIR = -np.inf
@@ -251,16 +251,6 @@ class PieceEncoder:
         return [*text.split(" "), None]
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def encoder_of(model_file: str) -> PieceEncoder:
-    """One encoder for each model and Python worker, so that segments are remembered from task to task."""
-    if model_file not in _encoders:
-        _encoders[model_file] = PieceEncoder(model_file)
-    return _encoders[model_file]
-
-
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Piece ids of every whole text and the text that the library decodes from them.
 
@@ -279,7 +269,8 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", key: str
     name = model_file.rstrip("/").rpartition("/")[2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(SparkFiles.get(name))
+        # Kept, so that segments are remembered from task to task.
+        encoder = kept_by_worker(name, lambda: PieceEncoder(SparkFiles.get(name)))
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
@@ -293,4 +284,4 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", key: str
 
     schema = StructType().add("key", docs.schema[key].dataType).add("ids", ArrayType(IntegerType())).add("decoded", "string")
     return docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(
-        returning_memory(run), schema).withColumnRenamed("key", key)
+        returning_memory(run, keeps=name), schema).withColumnRenamed("key", key)

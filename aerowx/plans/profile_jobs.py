@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators import profiling as prof
+from aerowx.operators.daily_profile import DailyProfiles
 from aerowx.operators.quality import key_duplicates
 from aerowx.operators.series import complete_hours
 from aerowx.plans.etl_jobs import clean_flights, standardized_flights_etl, top_city_flights
@@ -19,6 +20,7 @@ from aerowx.plans.schema import (
     WEATHER_MEASURES,
 )
 from aerowx.operators.cleaning import all_present, any_null, fill_nulls
+from aerowx.session import scratch_path
 from aerowx.sources import tables
 
 DELAY_COLUMNS = ["dep_delay", "arr_delay", "taxi_out", "taxi_in"]
@@ -163,3 +165,10 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Airline, airport and city texts that differ only in case or white space."""
     columns = ["airline", "airline_code", "origin", "origin_city", "dest", "dest_city"]
     return prof.spelling_variants(tables.flights(spark, folder), columns)
+
+
+def flights_profile_by_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rows, missing cells and distinct values of every flight column per day, kept so that later rows can be added."""
+    profiles = DailyProfiles(spark, output or scratch_path(spark, "daily-profiles"), "fl_date")
+    profiles.add(tables.flights(spark, folder))
+    return profiles.read()

@@ -181,7 +181,7 @@ def _report(spark: SparkSession, one: DataFrame, conservation: DataFrame, wide:
 
     items = []
     for i, c in enumerate(wcols):
-        pct = F.col(f"null{i}") * 100.0 / F.col("n2")
+        pct = F.try_divide(F.col(f"null{i}") * 100.0, F.col("n2"))  # NULL for no flights at all
         ok = F.coalesce(pct, F.lit(0.0)) <= NULL_RATE_LIMIT_PCT
         items.append(row("weather_null_rate_check", c, F.when(ok, "PASS").otherwise("WARNING"), F.col(f"null{i}")))
     for i, c in enumerate(bounds):

@@ -12,6 +12,7 @@ the driver, to map positions to names.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,24 @@ def read_weather_export(spark: SparkSession, path: str, separators=(";", ",")) -
     raise ValueError(f"unexpected weather export header: {header['value']!r}")
 
 
+def read_weather_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a folder of exports, each separated by semicolons or by commas as its own header is.
+
+    Every file starts with the header.  Lines are parsed as by
+    :func:`parse_weather_feed`; ``separator`` tells that of the row's file.  A
+    file with another header fails the read.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    is_header = F.lower(F.trim(F.split("value", "[;,]", 2)[0])) == "location_id"
+    separator = F.when(F.contains("value", F.lit(";")), ";").otherwise(",")
+    headers = text.where(is_header).select("file", "value", separator.alias("separator")).distinct()
+    for header in headers.select("value", "separator").distinct().collect():  # as many as there are kinds of header
+        _check_header([normalize_name(name) for name in header["value"].split(header["separator"])])
+    lines = text.where(~is_header).join(headers.select("file", "separator"), "file").select(F.col("value").alias("line"), "separator")
+    return reduce(DataFrame.union, [
+        parse_feed_rows(lines.where(F.col("separator") == s), s).withColumn("separator", F.lit(s)) for s in (";", ",")])
+
+
 def parse_feed_rows(data_lines: DataFrame, separator: str = ";") -> DataFrame:
     """Parses data lines (column ``line``): split without quoting, skip long, pad short."""
     width = len(FEED_FIELDS)

@@ -27,6 +27,8 @@ FOLD = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 6
 CHUNK = 8 << 20
 #: Phrases are told apart in the bit map by this many bits of their hash: 8 MB in all.
 BITS = 26
+#: Most shards that a corpus can be mined in.
+SHARDS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,10 +115,11 @@ def _mined(rows: DataFrame, shortest: int, longest: int, known: np.ndarray, supp
             for length, starts, hashes in words.phrases(longest, shared.value, shortest - 1):
                 if length >= shortest:
                     found, counts = np.unique(hashes[starts], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)),
-                                                      pa.array(counts.astype(np.int64))], names=["shard", "hash", "a"])
+                    # The bit map needs the leading bits alone, so the last ones can tell the shard.
+                    found = found & ~np.uint64(SHARDS - 1) | np.uint64(shard)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], names=["hash", "a"])
 
-    local = rows.mapInArrow(count, "shard int, hash long, a long").groupBy("shard", "hash").agg(F.sum("a").alias("a"))
+    local = rows.mapInArrow(count, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
     return local.where(F.col("a") >= -(-support // shards)).select("hash")
 
 
@@ -149,6 +152,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     language is ``und``.  Repeated rows all count.  A table without frequent
     phrases gives no rows; other columns are ignored.
     """
+    if not 0 < shards <= SHARDS:
+        raise ValueError(f"shards must be 1 to {SHARDS}")
     rows = docs.where(F.length(text) > 0).select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
     words = stored(_counted(rows, 1), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))

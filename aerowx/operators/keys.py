@@ -1,8 +1,10 @@
-"""Consecutive surrogate keys and one row per key."""
+"""Consecutive surrogate keys, keys that survive a reload, and one row per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +60,37 @@ def consecutive_key(df: DataFrame, name: str, order: Sequence[str | Column] | No
         *[F.col(c) for c in df.columns])
 
 
+class KeptKeys:
+    """Numbers rows as :func:`consecutive_key` does, except that natural keys numbered by an earlier load keep their number.
+
+    ``stored`` maps each key's name to what earlier loads assigned: the natural
+    key's columns, the key itself and ``first_load``, the load that gave it.
+    New natural keys continue from the highest key ever given, in ascending
+    order.  After use, ``assigned`` holds what to store for the next load.  It
+    also lists natural keys that this load lacks, so they get their old number
+    if they come back.
+    """
+
+    def __init__(self, stored: Mapping[str, DataFrame], load: int):
+        self.stored, self.load = stored, load
+        self.assigned: dict[str, DataFrame] = {}
+
+    def __call__(self, rows: DataFrame, name: str, natural: Sequence[str]) -> DataFrame:
+        """``rows``, one for each natural key, with ``name`` added."""
+        known = self.stored.get(name)
+        if known is None:
+            keyed = consecutive_key(rows, name, natural)
+            self.assigned[name] = keyed.select(*natural, name, F.lit(self.load).alias("first_load"))
+            return keyed
+        highest = known.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+        given = known.select(*[F.col(c).alias(f"__{c}") for c in natural], name)
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in natural])
+        matched = reliable_checkpoint(rows.join(given, same, "left").select(name, *rows.columns))
+        new = consecutive_key(matched.where(F.col(name).isNull()).drop(name), name, natural, start=highest + 1)
+        self.assigned[name] = known.unionByName(new.select(*natural, name, F.lit(self.load).alias("first_load")))
+        return matched.where(F.col(name).isNotNull()).unionByName(new)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that comes first in ascending ``order`` (then by the other columns).
 

@@ -10,6 +10,8 @@ neither add nor drop fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from aerowx.operators.keys import consecutive_key
 from aerowx.plans.schema import DELAY_CAUSES, WEATHER_MEASURES
 
+#: Adds a key of the given name to rows that are unique in the given columns.
+Numbering = Callable[[DataFrame, str, list[str]], DataFrame]
+
+#: The numbered dimensions: name of the key, and the columns it stands for.
+NATURAL_KEYS = {
+    "dim_airline": ("airline_key", ["airline_code"]),
+    "dim_airport": ("airport_key", ["airport_code"]),
+    "dim_weather": ("weather_key", ["location_id", "date_key", "time_key"]),
+}
+
 FACT_MEASURES = [
     "fl_number", "dot_code", "crs_dep_time", "crs_arr_time", "dep_time", "dep_delay",
     "taxi_out", "wheels_off", "wheels_on", "taxi_in", "arr_time", "arr_delay", "cancelled",
@@ -47,7 +59,7 @@ def dim_time(gold: DataFrame) -> DataFrame:
                           F.pmod(F.col("t"), F.lit(100)).cast("int").alias("minute"))
 
 
-def dim_airline(gold: DataFrame) -> DataFrame:
+def dim_airline(gold: DataFrame, number: Numbering = consecutive_key) -> DataFrame:
     """One row per carrier code: smallest name seen with it, its codes, key by code order.
 
     The smallest name is taken over non-null names (a NULL name is used only
@@ -58,7 +70,7 @@ def dim_airline(gold: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct(F.col("airline").isNull().alias("missing"), "airline",
                                     "airlines_encode", "airline_code_encode")).alias("m"))
                 .select("airline_code", "m.airline", "m.airlines_encode", "m.airline_code_encode"))
-    keyed = consecutive_key(per_code, "airline_key", order=["airline_code"])
+    keyed = number(per_code, *NATURAL_KEYS["dim_airline"])
     return keyed.select("airline_key", "airline_code", "airline", "airlines_encode",
                         "airline_code_encode")
 
@@ -71,7 +83,7 @@ def airline_codes_with_several_names(gold: DataFrame) -> DataFrame:
             .where(F.size("names") > 1))
 
 
-def dim_airport(gold: DataFrame) -> DataFrame:
+def dim_airport(gold: DataFrame, number: Numbering = consecutive_key) -> DataFrame:
     """Origin and destination airports merged, with the smallest city name and its site code."""
     roles = (gold.select(F.col("origin").alias("airport_code"), F.col("origin_city").alias("city_name"),
                          F.col("origin_cities_encode").alias("city_location_id"))
@@ -82,11 +94,11 @@ def dim_airport(gold: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct(F.col("city_name").isNull().alias("missing"), "city_name",
                                     "city_location_id")).alias("m"))
                 .select("airport_code", "m.city_name", "m.city_location_id"))
-    keyed = consecutive_key(per_code, "airport_key", order=["airport_code"])
+    keyed = number(per_code, *NATURAL_KEYS["dim_airport"])
     return keyed.select("airport_key", "airport_code", "city_name", "city_location_id")
 
 
-def dim_weather(weather_std: DataFrame) -> DataFrame:
+def dim_weather(weather_std: DataFrame, number: Numbering = consecutive_key) -> DataFrame:
     """One observation per (site, date, clock hour): earliest time, measures as doubles.
 
     A repeated key keeps the row with the earliest time (ties by measure
@@ -100,7 +112,7 @@ def dim_weather(weather_std: DataFrame) -> DataFrame:
         "location_id", F.col("date").alias("date_key"),
         F.col("time_hour_minute").cast("int").alias("time_key"),
         F.col("m.time").alias("obs_time"), *[F.col(f"m.{m}").alias(m) for m in WEATHER_MEASURES])
-    keyed = consecutive_key(flat, "weather_key", order=["location_id", "date_key", "time_key"])
+    keyed = number(flat, *NATURAL_KEYS["dim_weather"])
     return keyed.select("weather_key", "location_id", "date_key", "time_key", "obs_time",
                         *WEATHER_MEASURES)
 
@@ -140,14 +152,14 @@ def fact_flight(gold: DataFrame, dims: dict[str, DataFrame],
     return keyed.select("flight_key", *keys, *FACT_MEASURES)
 
 
-def airport_star(gold: DataFrame, weather_std: DataFrame) -> dict[str, DataFrame]:
-    """The six tables of the airport star, dimensions first."""
+def airport_star(gold: DataFrame, weather_std: DataFrame, number: Numbering = consecutive_key) -> dict[str, DataFrame]:
+    """The six tables of the airport star, dimensions first; ``number`` gives the dimensions their keys."""
     dims = {
         "dim_date": dim_date(gold),
         "dim_time": dim_time(gold),
-        "dim_airline": dim_airline(gold),
-        "dim_airport": dim_airport(gold),
-        "dim_weather": dim_weather(weather_std),
+        "dim_airline": dim_airline(gold, number),
+        "dim_airport": dim_airport(gold, number),
+        "dim_weather": dim_weather(weather_std, number),
     }
     dims["fact_flight"] = fact_flight(gold, dims)
     return dims

@@ -21,7 +21,7 @@ from aerowx.plans.etl_jobs import enriched_flights
 from aerowx.session import checkpoint_dir, scratch_path
 from aerowx.sources import tables
 from aerowx.sources.tables import FLIGHTS_DDL, table_path
-from aerowx.sources.text import load_typed_csv, write_csv
+from aerowx.sources.text import load_inferred_csv, load_typed_csv, write_csv
 from aerowx.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ["flights_raw", "weather_hourly", "weather_sites", "weather_feed_lines"]
@@ -67,6 +67,21 @@ def flights_typed_load(spark: SparkSession, folder: str, output: str | None = No
     return load_typed_csv(spark, path, FLIGHTS_DDL)
 
 
+def load_source_files(spark: SparkSession, paths: dict[str, str], wh: Warehouse) -> DataFrame:
+    """Lands comma-separated source files as they come, with column types found from their content.
+
+    ``paths`` maps each table to its folder of files.  The rows are stored in
+    the ``source`` layer; the result tells what was found:
+    ``table_name, column_name, inferred_type, row_count, missing_count``.
+    """
+    parts = []
+    for name, path in paths.items():
+        rows, found = load_inferred_csv(spark, path)
+        wh.write(rows, "source", name)
+        parts.append(found.select(F.lit(name).alias("table_name"), *found.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def land_weather_hourly(weather: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits hourly weather into rows that keep their key unique and a quarantine.
 

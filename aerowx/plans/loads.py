@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators.cleaning import top_k_values
+from aerowx.operators.keys import KeptKeys
 from aerowx.operators.quality import foreign_key_violations, primary_key_violations
 from aerowx.plans import airport_star, city_star, elt, etl
 from aerowx.plans import quality as qc
@@ -199,11 +200,40 @@ def _gold_layer(spark: SparkSession, wh: Warehouse, stg: dict[str, DataFrame]) -
     return {"final_merged": gold, "final_merged_star": wh.write(gold, "gold", "final_merged_star")}
 
 
+def _kept_keys(wh: Warehouse) -> KeptKeys:
+    """The keys that earlier loads gave, as published with the current star."""
+    if wh.current_version("gold_star") is None:
+        return KeptKeys({}, 1)
+    stored = {key: wh.read_star("gold_star", f"given_{key}") for key, _ in airport_star.NATURAL_KEYS.values()}
+    return KeptKeys(stored, wh.read_star("gold_star", "load_number").first()["load"] + 1)
+
+
+def given_keys(wh: Warehouse) -> DataFrame:
+    """Every numbered row of the published airport star: ``dimension, natural_key, surrogate_key, first_load``.
+
+    ``first_load`` is the load that gave the key, counted from 1.  The parts
+    of a natural key are joined by ``/``.
+    """
+    parts = []
+    for table, (key, natural) in airport_star.NATURAL_KEYS.items():
+        present = wh.read_star("gold_star", table).select(key)
+        given = wh.read_star("gold_star", f"given_{key}").join(present, key, "left_semi")
+        parts.append(given.select(F.lit(table.removeprefix("dim_")).alias("dimension"),
+                                  F.concat_ws("/", *[F.col(c).cast("string") for c in natural]).alias("natural_key"),
+                                  F.col(key).alias("surrogate_key"), "first_load"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _publish_airport_star(spark: SparkSession, wh: Warehouse, gold: DataFrame,
-                          weather_std: DataFrame) -> dict[str, DataFrame]:
-    tables = airport_star.airport_star(gold, weather_std)
-    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER},
+                          weather_std: DataFrame, keep_keys: bool) -> dict[str, DataFrame]:
+    keys = _kept_keys(wh) if keep_keys else KeptKeys({}, 1)
+    tables = airport_star.airport_star(gold, weather_std, keys)
+    # What a key stands for is published with the star that uses it, so the two never disagree.
+    given = {f"given_{key}": rows for key, rows in keys.assigned.items()}
+    given["load_number"] = spark.createDataFrame([(keys.load,)], "load int")
+    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER} | given,
                                     FACT_PARTITIONS)
+    stored = {n: stored[n] for n in AIRPORT_STAR_ORDER}
     checks = qc.star_constraints(stored)
     blocking = (checks.where((F.col("status") == "FAIL") & (F.col("table_name") != "dim_weather"))
                 .collect())
@@ -215,13 +245,15 @@ def _publish_airport_star(spark: SparkSession, wh: Warehouse, gold: DataFrame,
 
 def elt_airport_star_load(spark: SparkSession, flights: DataFrame, sites: DataFrame,
                           weather: DataFrame, wh: Warehouse, stop_after: str | None = None,
-                          resume: bool = False) -> DataFrame | None:
+                          resume: bool = False, keep_keys: bool = False) -> DataFrame | None:
     """Land raw tables, stage, publish gold and the six-table airport star.
 
     With ``resume`` the run starts from the last layer whose completion
     marker exists and skips the stages before it.  ``stop_after`` ends the
     run after storing that layer (as an interrupted run would) and returns
-    None.
+    None.  With ``keep_keys`` carriers, airports and weather hours keep the
+    surrogate keys of the star published before; otherwise all are numbered
+    anew.
     """
     run_id = uuid.uuid4().hex
     start = 0
@@ -261,5 +293,5 @@ def elt_airport_star_load(spark: SparkSession, flights: DataFrame, sites: DataFr
             return None
     gold_star_src = gold["final_merged_star"] if gold else wh.read("gold", "final_merged_star")
     weather_std = stg["weather_standardized"] if stg else wh.read("stg", "weather_standardized")
-    stored = _publish_airport_star(spark, wh, gold_star_src, weather_std)
+    stored = _publish_airport_star(spark, wh, gold_star_src, weather_std, keep_keys)
     return summary(spark, stored)

@@ -1,8 +1,8 @@
-"""Comma-separated text: writing a table out and loading it back with declared types."""
+"""Comma-separated text: writing a table out and loading it back with declared types or with types found from its content."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.sources.tables import schema_of
@@ -51,3 +51,58 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     """
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("quote", '"').option("escape", '"').option("sep", sep).csv(path))
+
+
+#: Types that a column of text can turn out to have, each with the form that its fields take; the first that fits wins.
+FIELD_FORMS = {
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$",
+}
+
+
+def _fits(field: Column, kind: str) -> Column:
+    """Whether a non-empty field is written like a value of the type and is one (2021-02-30 isn't)."""
+    return field.rlike(FIELD_FORMS[kind]) & field.try_cast(kind).isNotNull()
+
+
+def read_text_fields(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Every field as text under lower-case column names; an empty field, quoted or not, is NULL.
+
+    Quoted fields may hold separators, quotes and line breaks, so a file is
+    read by one task, and many files in parallel.  A line with another number
+    of fields than the header fails the load.
+    """
+    rows = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+    rows = rows.toDF(*[c.lower() for c in rows.columns])
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+
+
+def describe_fields(fields: DataFrame) -> DataFrame:
+    """``column_name, inferred_type, row_count, missing_count`` of a table of text fields, from one pass over all rows.
+
+    A type fits a column if it fits every field that is not empty, in whichever
+    file it stands; a column that no type fits, or that holds only empty
+    fields, is ``string``.  Texts such as ``NA`` count as text.
+    """
+    measures, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, name in enumerate(fields.columns):
+        field = F.col(f"`{name}`")
+        measures.append(F.count(field).alias(f"n{i}"))
+        measures += [F.count_if(_fits(field, kind)).alias(f"{kind}{i}") for kind in FIELD_FORMS]
+        found = F.when(F.col(f"n{i}") == 0, "string")
+        for kind in FIELD_FORMS:
+            found = found.when(F.col(f"{kind}{i}") == F.col(f"n{i}"), kind)
+        rows.append(F.struct(F.lit(name).alias("column_name"), found.otherwise("string").alias("inferred_type"),
+                             F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"n{i}")).alias("missing_count")))
+    return fields.agg(*measures).select(F.inline(F.array(*rows)))
+
+
+def load_inferred_csv(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """The rows of all files under ``path`` with the types found from their content, and :func:`describe_fields` of them."""
+    fields = read_text_fields(spark, path, sep)
+    found = describe_fields(fields).collect()  # one row for each column
+    typed = fields.select(*[F.col(f"`{r.column_name}`").cast(r.inferred_type).alias(r.column_name) for r in found])
+    return typed, spark.createDataFrame(found, "column_name string, inferred_type string, row_count bigint, missing_count bigint")

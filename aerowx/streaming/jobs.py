@@ -17,6 +17,7 @@ from aerowx.session import scratch_path
 from aerowx.sources import tables
 from aerowx.sources.feed import parse_weather_feed
 from aerowx.sources.tables import FLIGHTS_DDL, WEATHER_HOURLY_DDL, schema_of
+from aerowx.streaming.live_match import read_live_match, run_live_match
 from aerowx.streaming.upsert import upsert_batch
 
 WEATHER_KEYS = ["location_id", "time"]
@@ -120,3 +121,11 @@ def flights_stream_city_fact(spark: SparkSession, folder: str, output: str | Non
     for name, df in star.items():
         df.write.mode("overwrite").parquet(f"{base}/city_star/{name}")
     return spark.read.parquet(f"{base}/city_star/fact_flights").select(*CITY_FACT_VIEW)
+
+
+def live_flight_weather_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Flights with the weather of their departure hour, both read as streams."""
+    output = output or scratch_path(spark, "live-match")
+    run_live_match(file_stream(spark, folder, "flights_raw", FLIGHTS_DDL),
+                   file_stream(spark, folder, "weather_hourly", WEATHER_HOURLY_DDL), output)
+    return read_live_match(spark, output)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerowx.operators import profiling as prof
 from aerowx.operators.cleaning import top_k_filter
 from aerowx.operators.encoding import UnknownCategoryError, label_dictionary
-from aerowx.operators.keys import consecutive_key
+from aerowx.operators.keys import KeptKeys, consecutive_key
 from aerowx.plans import etl, reports
 from aerowx.plans.load_jobs import land_weather_hourly
 from aerowx.sources.feed import parse_weather_feed
@@ -197,3 +197,18 @@ def test_hub_threshold_and_ties(spark):
     tied = rows + [{"origin_city_key": 8, "dep_delay": 1}] * 1
     out = reports.hub_city_classification(_fact(spark, tied), dim).collect()
     assert not [r for r in out if r["tipe_bandara"].startswith("Major")]
+
+
+def test_kept_keys_continue_and_return(spark):
+    def load(codes, stored, number):
+        keys = KeptKeys(stored, number)
+        found = keys(spark.createDataFrame([(c,) for c in codes], "code string"), "key", ["code"])
+        return {r.code: r.key for r in found.collect()}, {"key": keys.assigned["key"]}
+
+    first, stored = load(["b", "d", None], {}, 1)
+    assert first == {None: 1, "b": 2, "d": 3}
+    second, stored = load(["c", "a", "d"], stored, 2)  # b is gone for now
+    assert second == {"a": 4, "c": 5, "d": 3}
+    third, stored = load(["a", "b", None, "e"], stored, 3)
+    assert third == {None: 1, "b": 2, "a": 4, "e": 6}
+    assert {r.code: r.first_load for r in stored["key"].collect()} == {None: 1, "b": 1, "d": 1, "a": 2, "c": 2, "e": 3}

@@ -15,7 +15,7 @@ from aerowx.operators.cleaning import sort_limit, value_counts
 from aerowx.operators.keys import first_per_key
 from aerowx.sources.feed import parse_weather_feed, read_weather_export
 from aerowx.sources.tables import weather_feed_lines
-from aerowx.sources.text import read_csv_inferred
+from aerowx.sources.text import load_inferred_csv, read_csv_inferred
 from aerowx.sources.warehouse import Warehouse
 from conftest import data_dir
 
@@ -112,3 +112,20 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     assert main(["run", "delay_by_rain", "--data", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() >= 1
     assert recommended_partitions(100 * 2**40) == 409600 and recommended_partitions(10) == 8
+
+
+def test_types_follow_from_every_field(spark, scratch):
+    # Made-up fields; the second file decides some of the types.
+    header = "WHOLE,REAL,DAY,MOMENT,CODE,NONE,NOTE,WRONG_DAY,HUGE\n"
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/a.csv", "w") as file:
+        file.write(header + '1,1,2021-01-01,2021-01-01,7,,"two\nlines, ""quoted""",2021-02-28,1\n' + '-2,,,2021-01-01T05:00:00,8,,"",2021-02-30,\n')
+    with open(f"{scratch}/files/b.csv", "w") as file:
+        file.write(header + "3,-2.5e3,2020-02-29,,NA,,null,,99999999999999999999\n")
+    rows, found = load_inferred_csv(spark, f"{scratch}/files")
+    assert {r.column_name: (r.inferred_type, r.missing_count) for r in found.collect()} == {
+        "whole": ("bigint", 0), "real": ("double", 1), "day": ("date", 1), "moment": ("timestamp_ntz", 1), "code": ("string", 0),
+        "none": ("string", 3), "note": ("string", 1), "wrong_day": ("string", 1), "huge": ("double", 1)}
+    assert {r.row_count for r in found.collect()} == {3}
+    assert dict(rows.dtypes) == {r.column_name: r.inferred_type for r in found.collect()}
+    assert {r.whole: (r.real, r.note) for r in rows.collect()} == {1: (1.0, 'two\nlines, "quoted"'), -2: (None, None), 3: (-2500.0, "null")}

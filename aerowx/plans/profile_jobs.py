@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerowx.operators import profiling as prof
 from aerowx.operators.daily_profile import DailyProfiles
 from aerowx.operators.quality import key_duplicates
+from aerowx.operators.ranks import exact_quantiles
 from aerowx.operators.series import complete_hours
 from aerowx.plans.etl_jobs import clean_flights, standardized_flights_etl, top_city_flights
 from aerowx.plans.schema import (
@@ -172,3 +173,9 @@ def flights_profile_by_day(spark: SparkSession, folder: str, output: str | None
     profiles = DailyProfiles(spark, output or scratch_path(spark, "daily-profiles"), "fl_date")
     profiles.add(tables.flights(spark, folder))
     return profiles.read()
+
+
+def weather_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quantiles of the continuous weather measures, from which bounds for plausible values are set."""
+    measures = ["temperature_2m", "surface_pressure", "wind_speed_10m", "wind_speed_100m", "wind_gusts_10m"]
+    return exact_quantiles(tables.weather_hourly(spark, folder), measures, [0.001, 0.01, 0.5, 0.99, 0.999])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerowx.operators import profiling as prof
 from aerowx.operators.daily_profile import DailyProfiles
+from aerowx.operators.duplicates import distinct_rows, duplicate_counts
 from aerowx.operators.quality import key_duplicates
 from aerowx.operators.ranks import exact_quantiles
 from aerowx.operators.series import complete_hours
@@ -98,20 +99,12 @@ def label_encoding_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rows present more than once, their surplus copies and all rows.
-
-    Grouping on all 32 columns treats NULL as equal to NULL.
-    """
-    f = tables.flights(spark, folder)
-    groups = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.count(F.when(F.col("n") > 1, 1)).cast("long").alias("duplicated_groups"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).cast("long").alias("surplus_rows"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"))
+    """Distinct rows present more than once, their surplus copies and all rows."""
+    return duplicate_counts(tables.flights(spark, folder))
 
 
 def flights_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.flights(spark, folder).distinct()
+    return distinct_rows(tables.flights(spark, folder))
 
 
 def incomplete_flights_audit(spark: SparkSession, folder: str) -> DataFrame:

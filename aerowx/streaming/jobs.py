@@ -25,11 +25,11 @@ WEATHER_KEYS = ["location_id", "time"]
 
 def file_stream(spark: SparkSession, folder: str, name: str, ddl: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Streams the Parquet files of table ``name`` in ``folder`` (``<name>*.parquet``)."""
-    reader = spark.readStream.schema(schema_of(ddl)).option("pathGlobFilter", f"{name}*.parquet")
+    """Streams table ``name`` in ``folder``: each ``<name>*.parquet`` is a file or a folder of files."""
+    reader = spark.readStream.schema(schema_of(ddl))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_weather_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -47,7 +47,7 @@ def weather_stream_upsert(spark: SparkSession, folder: str, output: str | None =
     base = output or scratch_path(spark, "weather-upsert")
     run_weather_upsert(file_stream(spark, folder, "weather_hourly", WEATHER_HOURLY_DDL),
                        f"{base}/weather_hourly", checkpoint or f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/weather_hourly").drop("obs_date").select(
+    return spark.read.parquet(f"{base}/weather_hourly").select(
         *schema_of(WEATHER_HOURLY_DDL).fieldNames())
 
 

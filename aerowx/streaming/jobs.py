@@ -70,7 +70,7 @@ def daily_city_aggregates(stream: DataFrame, cities: list[str] = CITY_LIST) -> D
 
 def run_daily_city_delays(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_path, ["origin_city", "fl_date"], "fl_date")
+        upsert_batch(batch.withColumn("month", F.trunc("fl_date", "month")), table_path, ["origin_city", "fl_date"], "month")
 
     q = (daily_city_aggregates(stream).writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -33,9 +33,9 @@ def file_stream(spark: SparkSession, folder: str, name: str, ddl: str,
 
 
 def run_weather_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Upserts streamed hourly weather into a table keyed by (location_id, time), by day partition."""
+    """Upserts streamed hourly weather into a table keyed by (location_id, time), by month partition."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.withColumn("obs_date", F.to_date("time")), table_path, WEATHER_KEYS, "obs_date")
+        upsert_batch(batch.withColumn("obs_month", F.trunc("time", "month")), table_path, WEATHER_KEYS, "obs_month")
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -2,7 +2,7 @@
 
 Each micro-batch replaces, key by key, the stored rows it carries.  Only the
 partitions the batch touches are read and rewritten (dynamic partition
-overwrite), so a late row costs a rewrite of its own day, not of the table.
+overwrite), so a late row costs a rewrite of its own partition, not of the table.
 Replaying a batch after a failure writes the same result again, which is
 what makes ``foreachBatch`` plus the stream checkpoint exactly-once here.
 """
@@ -60,6 +60,7 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_col
         merged = incoming.unionByName(kept.select(*incoming.columns))
         # Materialise before overwriting the partitions the merge has just read.
         merged = reliable_checkpoint(merged)
-    (merged.write.mode("overwrite")
+    # Rebalanced, so that a partition is written to few files however many tasks hold rows of it.
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))

@@ -38,14 +38,15 @@ def complete_hours(rows: DataFrame, key: str, time: str, averaged: Sequence[str]
                                  for m in averaged})
     hours = values.groupBy(key).agg(F.min("hour").alias("first"), F.max("hour").alias("last")).select(
         key, F.explode(F.sequence("first", "last")).alias("hour"))
-    series = Window.partitionBy(key).orderBy("hour")
-    before, after = series.rowsBetween(Window.unboundedPreceding, 0), series.rowsBetween(0, Window.unboundedFollowing)
+    # Both frames grow row by row.  One that ends at the last row would be read again for every hour.
+    before, after = [Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+                     for order in (F.col("hour"), F.col("hour").desc())]
     found = hours.join(values, [key, "hour"], "left")
     filled = sum((F.col(m).isNull().cast("int") for m in measures), F.lit(0))
     ends = {}
     for m in measures:
         known = F.when(F.col(m).isNotNull(), F.struct("hour", F.col(m).alias("value")))
-        ends |= {f"{m}_before": F.last(known, ignorenulls=True).over(before), f"{m}_after": F.first(known, ignorenulls=True).over(after)}
+        ends |= {f"{m}_before": F.last(known, ignorenulls=True).over(before), f"{m}_after": F.last(known, ignorenulls=True).over(after)}
     found = found.select(key, "hour", filled.alias("filled"), *[c.alias(n) for n, c in ends.items()])
 
     def repaired(m: str) -> Column:

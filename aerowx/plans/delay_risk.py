@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ LINEAR_BANDS = {"temperature_2m_c": 5, "surface_pressure_hpa": 10, "cloud_cover_
                 "wind_speed_10m_kmh": 10, "wind_speed_100m_kmh": 15, "wind_gusts_10m_kmh": 15}
 #: Measures that are mostly zero; their bands double in width.
 DOUBLING_BANDS = ["precipitation_mm", "snowfall_cm"]
+#: Flights that one task keeps in memory while the model is fitted.
+TASK_FLIGHTS = 250_000
 COPIED = ["fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time"]
 
 
@@ -41,6 +43,14 @@ def risk_factors() -> dict[str, Column]:
     return {name: F.coalesce(factor.cast("string"), F.lit("missing")) for name, factor in factors.items()}
 
 
+def _spread(flights: DataFrame, per_task: int) -> DataFrame:
+    """``flights`` in parts of about ``per_task`` rows or fewer; where one part could hold all, they stay as they are."""
+    parts = -(-flights.count() // per_task)
+    if parts <= 1:
+        return flights
+    return flights.repartition(max(parts, flights.sparkSession.sparkContext.defaultParallelism))
+
+
 def late_departure_probability(flights: DataFrame) -> DataFrame:
     """Gives every operated flight of an enriched table its probability of leaving late.
 
@@ -57,12 +67,18 @@ def late_departure_probability(flights: DataFrame) -> DataFrame:
         F.struct(*[c.alias(n) for n, c in risk_factors().items()]).alias("factors"))
     names = list(risk_factors())
     hasher = FeatureHasher(inputCols=[f"factor_{n}" for n in names], outputCol="features", numFeatures=1 << 16)
-    hashed = hasher.transform(rows.select("*", *[F.col(f"factors.{n}").alias(f"factor_{n}") for n in names]))
-    known = hashed.where(~F.col("holdout")).select("features", "late")
+
+    def hashed(of: DataFrame) -> DataFrame:
+        return hasher.transform(of.select("*", *[F.col(f"factors.{n}").alias(f"factor_{n}") for n in names]))
+
+    known = rows.where(~F.col("holdout")).select("late", "factors")
     if known.isEmpty():
         return rows.select(*COPIED, "holdout", "late", F.lit(0.5).alias("late_probability"))
-    model = LogisticRegression(labelCol="late", regParam=0.002, standardization=False, maxIter=50).fit(known)
-    return model.transform(hashed).select(
+    learner = LogisticRegression(labelCol="late", regParam=0.002, standardization=False, maxIter=50)
+    # Stored and read again: a fitted model holds on to its session, which can't always be sent to the executors.
+    path = scratch_path(flights.sparkSession, "delay-model")
+    learner.fit(hashed(_spread(known, TASK_FLIGHTS)).select("features", "late")).save(path)
+    return LogisticRegressionModel.load(path).transform(hashed(rows)).select(
         *COPIED, "holdout", "late", vector_to_array("probability")[1].alias("late_probability"))
 
 

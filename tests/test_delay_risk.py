@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from aerowx.plans import delay_risk
@@ -49,3 +50,15 @@ def test_held_out_flights_are_predicted_better_than_by_their_mean(spark):
     error = F.avg(F.pow(F.col("late_probability") - F.col("late"), F.lit(2)))
     n, share, squared = unseen.agg(F.count(F.lit(1)), F.avg("late"), error).first()
     assert n >= 1000 and squared <= 0.97 * share * (1 - share)
+
+
+def test_model_is_used_in_a_session_that_observed_counts(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert len(delay_risk.late_departure_probability(flights(spark, [(1, 8, 0.0, "AX"), (2, -1, 1.0, "BX")])).collect()) == 2
+
+
+def test_parts_of_the_training_rows_stay_small(spark):
+    rows = delay_risk._spread(spark.range(0, 40_000, 1, 1), 1000)
+    assert rows.count() == 40_000 and max(map(len, rows.rdd.glom().collect())) <= 1100

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,16 +20,17 @@ def top_k_values(df: DataFrame, col: str, k: int) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc(col)).limit(k).select(col)
 
 
-def top_k_filter(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
+def top_k_filter(df: DataFrame, cols: Sequence[str], k: int = 10, top: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Keeps rows whose value in each of ``cols`` is among that column's top ``k``.
 
     Each list is computed on the unfiltered input.  The lists hold at most
     ``k`` rows, a proven bound, so they are broadcast into left-semi joins and
-    the large side is never shuffled.  Repeated rows stay repeated.
+    the large side is never shuffled.  Repeated rows stay repeated.  ``top``
+    may give the lists, by column, where they are known already.
     """
     out = df
     for c in cols:
-        out = out.join(F.broadcast(top_k_values(df, c, k)), on=c, how="left_semi")
+        out = out.join(F.broadcast(top[c] if top else top_k_values(df, c, k)), on=c, how="left_semi")
     return out
 
 

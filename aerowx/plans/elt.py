@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerowx.functions.scalar import date_key, hhmm
 from aerowx.operators.cleaning import cast_to_long, fill_nulls_where
 from aerowx.operators.encoding import label_encode
-from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, lookup, time_bucket_join
+from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, beside_by_day, lookup, time_bucket_join
 from aerowx.plans.etl import add_differences, with_hour_buckets
 from aerowx.plans.schema import ACTUALS, CITY_LIST, ELT_DIFFERENCES, WEATHER_MEASURES
 
@@ -70,18 +70,19 @@ def standardize_weather(weather: DataFrame) -> DataFrame:
 
 
 def merge_gold(standardized: DataFrame, weather_std: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by_day: bool = False) -> DataFrame:
     """Standardized flights with origin and destination weather and five differences.
 
-    Repeated weather keys multiply rows; a NULL city code matches nothing.
+    Repeated weather keys multiply rows; a NULL city code matches nothing.  With
+    ``by_day`` the flights of a day are brought together.
     """
     keys = ["date", "location_id", "time_hour_minute"]
-    w = weather_std.select(*keys, "time", *WEATHER_MEASURES)
-    out = with_hour_buckets(standardized)
+    out, w = beside_by_day(with_hour_buckets(standardized), "fl_date", weather_std.select(*keys, "time", *WEATHER_MEASURES),
+                           "date", max_broadcast_rows, always=by_day)
     out = time_bucket_join(out, w, ["fl_date", "origin_cities_encode", "crs_dep_time_rounded"],
-                           keys, "origin_", max_rows=max_broadcast_rows)
+                           keys, "origin_", max_rows=None)
     out = time_bucket_join(out, w, ["fl_date", "dest_cities_encode", "crs_arr_time_rounded"],
-                           keys, "dest_", max_rows=max_broadcast_rows)
+                           keys, "dest_", max_rows=None)
     out = add_differences(out, ELT_DIFFERENCES)
     return out.withColumn("dest_cloud_cover_diff", F.col("dest_cloud_cover_diff").cast("double"))
 

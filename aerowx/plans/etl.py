@@ -22,9 +22,10 @@ from aerowx.operators.cleaning import (
     fill_nulls,
     fill_nulls_where,
     top_k_filter,
+    top_k_values,
 )
 from aerowx.operators.encoding import label_dictionary, label_encode, ordinal_code, require_listed
-from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, time_bucket_join
+from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, beside_by_day, broadcast_if_small, time_bucket_join
 from aerowx.plans.schema import (
     ACTUALS,
     CITY_LIST,
@@ -35,16 +36,23 @@ from aerowx.plans.schema import (
 )
 from aerowx.sources.feed import FEED_MEASURES
 
+CITY_COLUMNS = ["origin_city", "dest_city"]
 WEATHER_KEYS = ["date", "location_id", "time_hour_minute"]
 
 
-def top_city_filter(flights: DataFrame, k: int = 10) -> DataFrame:
+def top_city_filter(flights: DataFrame, k: int = 10, busiest: dict[str, DataFrame] | None = None) -> DataFrame:
     """Flights whose origin city and destination city are each in their own top ``k``.
 
     Both lists come from the unfiltered input; NULL cities never match and
-    repeated rows stay repeated.
+    repeated rows stay repeated.  ``busiest`` may give the lists (:func:`busiest_cities`).
     """
-    return top_k_filter(flights, ["origin_city", "dest_city"], k).select(*flights.columns)
+    return top_k_filter(flights, CITY_COLUMNS, k, busiest).select(*flights.columns)
+
+
+def busiest_cities(flights: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The lists of :func:`top_city_filter`, found once for all steps that filter by them."""
+    lists = {c: top_k_values(flights, c, k) for c in CITY_COLUMNS}
+    return {c: flights.sparkSession.createDataFrame(top.collect(), top.schema) for c, top in lists.items()}
 
 
 def clean(top: DataFrame) -> DataFrame:
@@ -65,8 +73,8 @@ def flight_labels(cleaned: DataFrame, cities: list[str] = CITY_LIST) -> DataFram
     before any result can be written.
     """
     dictionary = broadcast_if_small(label_dictionary(
-        cleaned, [*ETL_LABEL_CODES, "origin_city", "dest_city"], include_null=True))
-    require_listed(dictionary, ["origin_city", "dest_city"], cities)
+        cleaned, [*ETL_LABEL_CODES, *CITY_COLUMNS], include_null=True))
+    require_listed(dictionary, CITY_COLUMNS, cities)
     return dictionary
 
 
@@ -81,9 +89,12 @@ def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST, dictionar
     out = cleaned.withColumn("fl_date", date_key("fl_date"))
     out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
     doubles = [f.name for f in out.schema.fields if f.dataType.simpleString() == "double"]
-    out = cast_to_long(out, doubles, rounding="truncate")
-    out = label_encode(out, ETL_LABEL_CODES, dictionary=dictionary)
-    return out.withColumns({
+    return with_codes(cast_to_long(out, doubles, rounding="truncate"), dictionary, cities)
+
+
+def with_codes(flights: DataFrame, dictionary: DataFrame, cities: list[str] = CITY_LIST) -> DataFrame:
+    """Adds the label codes and the city-list codes."""
+    return label_encode(flights, ETL_LABEL_CODES, dictionary=dictionary).withColumns({
         "origin_cities_encode": ordinal_code("origin_city", cities),
         "dest_cities_encode": ordinal_code("dest_city", cities),
     })
@@ -104,12 +115,14 @@ def add_differences(df: DataFrame, differences) -> DataFrame:
     return df.withColumns({name: F.col(a) - F.col(b) for name, a, b in differences})
 
 
-def checked_weather(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The weather columns the joins use, marked for broadcast when small enough.
+def beside_weather(standardized: DataFrame, weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   by_day: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The flights and the weather columns the joins use, placed so that both weather joins need one shuffle at most.
 
-    Done once per load, so both weather joins share one size check.
+    With ``by_day`` the flights of a day are brought together in any case.
     """
-    return broadcast_if_small(weather.select(*WEATHER_KEYS, "time", *FEED_MEASURES), max_broadcast_rows)
+    return beside_by_day(standardized, "fl_date", weather.select(*WEATHER_KEYS, "time", *FEED_MEASURES), "date",
+                         max_broadcast_rows, always=by_day)
 
 
 def join_origin_weather(standardized: DataFrame, weather: DataFrame,
@@ -151,7 +164,7 @@ def enrich(standardized: DataFrame, weather: DataFrame, overnight_arrival: bool
 
     A weather key present k times gives k rows; no match gives NULLs.
     """
-    w = checked_weather(weather, max_broadcast_rows)
+    standardized, w = beside_weather(standardized, weather, max_broadcast_rows)
     out = join_origin_weather(standardized, w, None)
     out = join_dest_weather(out, w, overnight_arrival, None)
     return add_differences(out, ETL_DIFFERENCES)

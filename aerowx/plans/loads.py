@@ -1,8 +1,7 @@
 """End-to-end loads: the scripted city-star load and the layered airport-star load.
 
-Both materialise the enriched table once and build every star table from the
-stored copy, so the expensive joins run once per load however many tables
-read them.
+Both join flights and weather once and store the result, so the expensive
+joins run once per load however many tables read them.
 """
 
 from __future__ import annotations
@@ -11,26 +10,24 @@ import datetime
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.operators.cleaning import top_k_values
+from aerowx.functions.scalar import date_key
 from aerowx.operators.keys import KeptKeys
 from aerowx.operators.quality import foreign_key_violations, primary_key_violations
 from aerowx.plans import airport_star, city_star, elt, etl
 from aerowx.plans import quality as qc
 from aerowx.plans.schema import ETL_LABEL_CODES
+from aerowx.session import wide_row_steps
 from aerowx.sources.feed import parse_weather_feed
-from aerowx.sources.warehouse import NULL_FOLDER, Warehouse, summary
+from aerowx.sources.warehouse import NO_DAY, Warehouse, summary
 
 CITY_STAR_ORDER = ["dim_airline", "dim_origin_city", "dim_dest_city", "dim_date", "fact_flights"]
 AIRPORT_STAR_ORDER = ["dim_date", "dim_time", "dim_airline", "dim_airport", "dim_weather", "fact_flight"]
 ELT_LAYERS = ["raw", "stg", "gold", "gold_star"]
 
-# Fact tables are stored one folder per flight date, so date-bounded reports
-# read only their dates.
-FACT_PARTITIONS = {"fact_flight": ["date_key"]}
-
 
 class ConstraintViolation(RuntimeError):
     """A star failed a key constraint; nothing of it was published."""
@@ -56,7 +53,7 @@ def _digest(rows: DataFrame) -> Column:
     return F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums)
 
 
-def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame) -> DataFrame:
+def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame, busiest: dict[str, DataFrame]) -> DataFrame:
     """What a city star depends on, as small comparable rows ``kind, name, value``.
 
     ``day`` rows hold a digest of each day's flights; ``weather`` one of all
@@ -65,8 +62,8 @@ def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame) ->
     days = flights.groupBy("fl_date").agg(_digest(flights).alias("value")).select(
         F.lit("day").alias("kind"), F.coalesce(F.col("fl_date").cast("string"), F.lit("")).alias("name"), "value")
     weather = feed_lines.agg(_digest(feed_lines).alias("value")).select(F.lit("weather").alias("kind"), F.lit("").alias("name"), "value")
-    cities = [top_k_values(flights, c, 10).select(F.lit("city").alias("kind"), F.concat(F.lit(f"{c}/"), c).alias("name"), F.lit("").alias("value"))
-              for c in ("origin_city", "dest_city")]
+    cities = [top.select(F.lit("city").alias("kind"), F.concat(F.lit(f"{c}/"), c).alias("name"), F.lit("").alias("value"))
+              for c, top in busiest.items()]
     codes = labels.where(F.col("label").isNotNull() & F.col("column_name").isin([*ETL_LABEL_CODES])).select(
         F.lit("label").alias("kind"), F.concat("column_name", F.lit("/"), "label").alias("name"), F.col("code").cast("string").alias("value"))
     return reduce(DataFrame.unionByName, [days, weather, *cities, codes])
@@ -102,7 +99,8 @@ def etl_city_star_load(spark: SparkSession, flights: DataFrame, feed_lines: Data
     together, with the load's ledger (:func:`_ledger`) and what the load
     depended on (:func:`load_input`).
     """
-    _load_days(spark, flights, feed_lines, wh, None)
+    with wide_row_steps(spark):
+        _load_days(spark, flights, feed_lines, wh, None)
     return summary(spark, {name: wh.read_star("city_star", name) for name in CITY_STAR_ORDER})
 
 
@@ -116,51 +114,60 @@ def reload_city_star(spark: SparkSession, flights: DataFrame, feed_lines: DataFr
     """
     kept = wh.current_days("city_star", "fact_flights")
     before = wh.read_star("city_star", "load_input") if wh.current_version("city_star") else None
-    now = _load_days(spark, flights, feed_lines, wh, before)
-    fresh = [day for day, version in now.items() if kept.get(day) != version]
+    with wide_row_steps(spark):
+        now = _load_days(spark, flights, feed_lines, wh, before)
+    found = spark.createDataFrame([(None if day == NO_DAY else int(day), kept.get(day) != version) for day, version in now.items()],
+                                  "day bigint, reloaded boolean")
     days = wh.read_star("city_star", "fact_flights").groupBy("date_key").agg(F.count(F.lit(1)).alias("row_count"))
-    return days.withColumn("reloaded", F.coalesce(F.col("date_key").cast("string"), F.lit(NULL_FOLDER)).isin(fresh))
+    return days.join(F.broadcast(found), F.col("date_key").eqNullSafe(F.col("day")), "left").select("date_key", "row_count", "reloaded")
 
 
 def _load_days(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame, wh: Warehouse,
                before: DataFrame | None) -> dict[str, str]:
     """Publishes the city star of ``flights``, keeping the stored days that equal those of the load ``before``."""
-    top = etl.top_city_filter(flights)
-    labels = etl.flight_labels(etl.clean(top))
-    inputs = wh.write(load_input(flights, feed_lines, labels), "stage", "load_input")
+    rows = F.count(F.lit(1))
+    busiest = etl.busiest_cities(flights)
+    top = etl.top_city_filter(flights, busiest=busiest)
+    cleaned = etl.clean(top)
+    # The few combinations of labels and the flights of each day, so that no later step reads all flights for them.
+    names = cleaned.select(*ETL_LABEL_CODES, *etl.CITY_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    dates = cleaned.groupBy("fl_date").agg(rows.alias("clean")).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = etl.flight_labels(names)
+    inputs = wh.write(load_input(flights, feed_lines, labels, busiest), "stage", "load_input")
     days = None if before is None else changed_days(before, inputs)
     kept = {} if days is None else wh.current_days("city_star", "fact_flights")
     if before is not None and days == []:
         return kept
 
-    # Counted while the enriched flights are written, so no step is run again to count it.
-    steps = {step: Observation(step) for step in ("top", "clean", "standard", "origin", "wide")}
-    rows = F.count(F.lit(1))
-    part = _on_days(top, days).observe(steps["top"], rows.alias("top"))
-    part = etl.clean(part).observe(steps["clean"], rows.alias("clean"))
-    std = etl.standardize_etl(part, dictionary=labels).observe(steps["standard"], rows.alias("n0"))
     feed = wh.write(parse_weather_feed(feed_lines), "stage", "weather_feed")
-    weather = etl.checked_weather(feed)
+    coded = etl.with_codes(names, labels)
+    star = {"dim_airline": city_star.dim_airline(coded), "dim_origin_city": city_star.dim_origin_city(coded),
+            "dim_dest_city": city_star.dim_dest_city(coded),
+            "dim_date": city_star.dim_date(dates.withColumn("fl_date", date_key("fl_date")))}
+    version, stored = wh.stage_star("city_star", star | {"load_input": inputs})
+
+    # The flights are shuffled before they get their weather, while they are narrow.  What is counted while the fact is
+    # written comes after that shuffle: a part of it that is run again for a lost executor would count twice.
+    steps = {step: Observation(step) for step in ("standard", "origin", "wide")}
+    std, weather = etl.beside_weather(etl.standardize_etl(etl.clean(_on_days(top, days)), dictionary=labels), feed, by_day=True)
+    std = std.sortWithinPartitions("fl_date", "origin_cities_encode", "crs_dep_time").observe(steps["standard"], rows.alias("n0"))
     after_origin = etl.join_origin_weather(std, weather, None).observe(steps["origin"], rows.alias("n1"))
-    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None),
-                               etl.ETL_DIFFERENCES)
-    wide = wh.write(wide.observe(steps["wide"], *qc.enriched_measures(wide)), "stage", "enriched_flights")
+    wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None), etl.ETL_DIFFERENCES)
+    fact, written = wh.stage_days("city_star", version, "fact_flights", city_star.fact_flights(
+        wide.observe(steps["wide"], *qc.enriched_measures(wide))), "date_key")
     counts = {name: n for step in steps.values() for name, n in step.get.items()}
     wh.write(qc.observed_report(spark, counts, wide, feed), "stage", "validation_report")
-
-    # Dimensions hold labels of all days, which the standardized flights have without any weather.
-    labelled = wide if days is None else etl.standardize_etl(etl.clean(top), dictionary=labels)
-    star = city_star.city_star(labelled) | {"fact_flights": city_star.fact_flights(wide)}
-    checks = _city_key_checks(star).where(F.col("violations") > 0).collect()
+    checks = _city_key_checks(stored | {"fact_flights": fact}).where(F.col("violations") > 0).collect()
     if checks:
         raise ConstraintViolation(f"city star key violations: {[tuple(r) for r in checks]}")
-    fact = star.pop("fact_flights")
-    counts |= {"lines": max(feed_lines.count() - 1, 0), "feed": feed.count(), "flights": _on_days(flights, days).count()}
-    version, _ = wh.stage_star("city_star", star | {"load_input": inputs, "load_ledger": _ledger(spark, counts)})
-    written = wh.stage_days("city_star", version, "fact_flights", fact, "date_key")
-    changed = {NULL_FOLDER if d == "" else d.replace("-", "") for d in days or []}
+    counts |= {"lines": max(feed_lines.count() - 1, 0), "feed": feed.count(), "flights": _on_days(flights, days).count(),
+               "top": _on_days(top, days).count(), "clean": _on_days(dates, days).agg(F.coalesce(F.sum("clean"), F.lit(0))).first()[0]}
+    wh.stage_star("city_star", {"load_ledger": _ledger(spark, counts)}, version=version)
+    changed = {NO_DAY if d == "" else d.replace("-", "") for d in days or []}
     present = {day: v for day, v in kept.items() if day not in changed} | written
     wh.publish_star("city_star", version, {"fact_flights": {"day": "date_key", "schema": fact.schema, "days": present}})
+    names.unpersist()
+    dates.unpersist()
     return present
 
 
@@ -194,7 +201,8 @@ def _stg_layer(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame]) ->
 
 
 def _gold_layer(spark: SparkSession, wh: Warehouse, stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    merged = wh.write(elt.merge_gold(stg["flights_standardized"], stg["weather_standardized"]),
+    # Days are brought together here and stay so in every table made from this one, the fact included.
+    merged = wh.write(elt.merge_gold(stg["flights_standardized"], stg["weather_standardized"], by_day=True),
                       "stg", "flights_weather_merged")
     gold = wh.write(merged, "gold", "final_merged")
     return {"final_merged": gold, "final_merged_star": wh.write(gold, "gold", "final_merged_star")}
@@ -231,8 +239,7 @@ def _publish_airport_star(spark: SparkSession, wh: Warehouse, gold: DataFrame,
     # What a key stands for is published with the star that uses it, so the two never disagree.
     given = {f"given_{key}": rows for key, rows in keys.assigned.items()}
     given["load_number"] = spark.createDataFrame([(keys.load,)], "load int")
-    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER} | given,
-                                    FACT_PARTITIONS)
+    version, stored = wh.stage_star("gold_star", {n: tables[n] for n in AIRPORT_STAR_ORDER} | given)
     stored = {n: stored[n] for n in AIRPORT_STAR_ORDER}
     checks = qc.star_constraints(stored)
     blocking = (checks.where((F.col("status") == "FAIL") & (F.col("table_name") != "dim_weather"))
@@ -255,6 +262,12 @@ def elt_airport_star_load(spark: SparkSession, flights: DataFrame, sites: DataFr
     surrogate keys of the star published before; otherwise all are numbered
     anew.
     """
+    with wide_row_steps(spark):
+        return _load_layers(spark, flights, sites, weather, wh, stop_after, resume, keep_keys)
+
+
+def _load_layers(spark: SparkSession, flights: DataFrame, sites: DataFrame, weather: DataFrame, wh: Warehouse,
+                 stop_after: str | None, resume: bool, keep_keys: bool) -> DataFrame | None:
     run_id = uuid.uuid4().hex
     start = 0
     if resume:

@@ -12,8 +12,7 @@ from aerowx.sources import tables
 
 
 def join_row_conservation(spark: SparkSession, folder: str) -> DataFrame:
-    std = standardized_flights_etl(spark, folder)
-    weather = etl.checked_weather(weather_feed(spark, folder))
+    std, weather = etl.beside_weather(standardized_flights_etl(spark, folder), weather_feed(spark, folder))
     after_origin = etl.join_origin_weather(std, weather, None)
     after_dest = etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None)
     return qc.join_row_conservation(std, after_origin, after_dest)
@@ -40,8 +39,7 @@ def mixed_type_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    std = standardized_flights_etl(spark, folder)
-    weather = etl.checked_weather(weather_feed(spark, folder))
+    std, weather = etl.beside_weather(standardized_flights_etl(spark, folder), weather_feed(spark, folder))
     after_origin = etl.join_origin_weather(std, weather, None)
     wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None),
                                etl.ETL_DIFFERENCES)

@@ -5,7 +5,7 @@ Layout under ``root``::
     <layer>/<table>/            one Parquet dataset per stored table
     _layers/<layer>/            marker written after every table of a layer
     <star>/v=<version>/<table>/ one folder per published version of a star
-    <star>/days/<table>/v=<version>/<column>=<day>/
+    <star>/days/<table>/v=<version>/
                                 days of a table that later versions may go on using
     <star>/_current/            one-row pointer to the version readers use
 
@@ -24,10 +24,11 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-#: What Spark calls the folder of rows without a value in the column that a table is laid out by.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: Names the rows without a day in a table kept by day.
+NO_DAY = "none"
 
 
 class Warehouse:
@@ -122,27 +123,29 @@ class Warehouse:
             return False
 
     # star publishing ----------------------------------------------------------
-    def stage_star(self, star: str, tables: dict[str, DataFrame],
-                   partition_by: dict[str, list[str]] | None = None) -> tuple[str, dict[str, DataFrame]]:
-        """Writes every table of a star under a new version; nothing is visible yet."""
-        version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    def stage_star(self, star: str, tables: dict[str, DataFrame], version: str | None = None) -> tuple[str, dict[str, DataFrame]]:
+        """Writes every table of a star under a new version, or adds them to one; nothing is visible yet."""
+        version = version or f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         stored = {}
         for name, df in tables.items():
             p = f"{self.root}/{star}/v={version}/{name}"
-            _writer(df, (partition_by or {}).get(name)).mode("overwrite").format(self.fmt).save(p)
+            df.write.mode("overwrite").format(self.fmt).save(p)
             stored[name] = self.spark.read.format(self.fmt).load(p)
         return version, stored
 
-    def stage_days(self, star: str, version: str, table: str, rows: DataFrame, day: str) -> dict[str, str]:
-        """Writes rows of a daily table under a new version; returns the days written, each with its version.
+    def stage_days(self, star: str, version: str, table: str, rows: DataFrame, day: str) -> tuple[DataFrame, dict[str, str]]:
+        """Writes rows of a daily table under a new version; returns them and the days written, each with its version.
 
-        Days are named as their folders are.  A later version lists the days
-        that it keeps beside those that it wrote, so they are not copied.
+        A later version lists the days that it keeps beside those that it wrote,
+        so they are not copied.  Many days share a file, so the number of files
+        follows the size of the rows, not the number of days.  Rows that come
+        with their days together are also found by day without reading the rest.
         """
         path = f"{self.root}/{star}/days/{table}/v={version}"
-        _writer(rows, [day]).mode("overwrite").format(self.fmt).save(path)
-        days = self.spark.read.schema(rows.schema).format(self.fmt).load(path).select(day).distinct().collect()
-        return {NULL_FOLDER if d[0] is None else str(d[0]): version for d in days}
+        rows.write.mode("overwrite").format(self.fmt).save(path)
+        stored = self.spark.read.schema(rows.schema).format(self.fmt).load(path)
+        days = stored.select(day).distinct().collect()
+        return stored, {NO_DAY if d[0] is None else str(d[0]): version for d in days}
 
     def publish_star(self, star: str, version: str, daily: dict[str, dict] | None = None) -> None:
         """Makes ``version`` the star readers see (one pointer replaced).
@@ -177,10 +180,15 @@ class Warehouse:
         if daily is None:
             return self.spark.read.format(self.fmt).load(f"{self.root}/{star}/v={row['version']}/{table}")
         schema, base = StructType.fromJson(daily["schema"]), f"{self.root}/{star}/days/{table}"
-        folders = [f"{base}/v={version}/{daily['day']}={day}" for day, version in daily["days"].items()]
-        if not folders:
+        versions = sorted(set(daily["days"].values()))
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).option("basePath", base).format(self.fmt).load(folders)
+        typed = StructType([*schema.fields, StructField("v", StringType())])
+        stored = self.spark.read.schema(typed).option("basePath", base).format(self.fmt).load([f"{base}/v={v}" for v in versions])
+        if versions != [row["version"]]:  # an earlier version also holds days that were replaced since
+            current = self.spark.createDataFrame([(v, None if d == NO_DAY else d) for d, v in daily["days"].items()], "__version string, __day string")
+            same_day = F.col(daily["day"]).eqNullSafe(F.col("__day").cast(schema[daily["day"]].dataType))
+            stored = stored.join(F.broadcast(current), (F.col("v") == F.col("__version")) & same_day, "left_semi")
         return stored.select(*schema.fieldNames())
 
 

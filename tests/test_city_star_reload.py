@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import re
 
 from pyspark.sql import functions as F
 
+from aerowx.operators.joins import beside_by_day
 from aerowx.operators.metrics import counted, grouped_metrics
 from aerowx.plans import loads
+from aerowx.session import wide_row_steps
 from aerowx.sources import tables
 from aerowx.sources.warehouse import Warehouse
 from conftest import data_dir
+from test_plans import plan_text
 
 INPUT = "kind string, name string, value string"
 
@@ -52,6 +57,37 @@ def test_only_changed_days_are_written(spark, scratch):
         assert sorted(map(str, store.read_star("city_star", table).collect())) == sorted(map(str, full.read_star("city_star", table).collect()))
 
 
+def test_files_do_not_grow_with_the_number_of_days(spark, scratch):
+    store, schema = Warehouse(spark, scratch), "day long, n int"
+    rows = spark.createDataFrame([(day, 1) for day in range(300)] + [(None, 1)], schema).coalesce(2)
+    for version, part in (("1", rows), ("2", rows.where("day = 7 OR day IS NULL").withColumn("n", F.lit(2)))):
+        _, days = store.stage_days("s", version, "t", part, "day")
+        present = (store.current_days("s", "t") if store.current_version("s") else {}) | days
+        present.pop("8", None)  # a day that lost all its rows
+        store.publish_star("s", version, {"t": {"day": "day", "schema": rows.schema, "days": present}})
+    assert len(glob.glob(f"{scratch}/s/days/t/v=1/**/*.parquet", recursive=True)) == 2
+    found = {r.day: r.n for r in store.read_star("s", "t").collect()}
+    assert found == {day: 2 if day in (7, None) else 1 for day in [*range(300), None] if day != 8}
+
+
+def test_joins_by_day_shuffle_flights_once(spark):
+    flights = spark.createDataFrame([(1, 5, 6), (1, 6, 5), (2, 5, 5), (None, 5, 5)], "d long, a long, b long")
+    weather = spark.createDataFrame([(1, 5, "x"), (1, 6, "y"), (1, 6, "z"), (3, 5, "w")], "day long, k long, w string")
+
+    def joined(max_rows):
+        out, table = beside_by_day(flights, "d", weather, "day", max_rows)
+        for side in ("a", "b"):
+            renamed = table.select(F.col("day").alias(f"{side}_day"), F.col("k").alias(f"{side}_k"), F.col("w").alias(f"{side}_w"))
+            out = out.join(renamed, (F.col("d") == F.col(f"{side}_day")) & (F.col(side) == F.col(f"{side}_k")), "left")
+        return out.select("d", "a", "b", "a_w", "b_w")
+
+    with wide_row_steps(spark):
+        large = joined(3)
+        plan, rows = plan_text(large), sorted(map(str, large.collect()))
+    assert len(rows) == 6 and rows == sorted(map(str, joined(4).collect())) == sorted(map(str, joined(3).collect()))
+    assert "hashpartitioning(d" in plan and not re.search(r"Arguments: hashpartitioning\(\w+#\w+, \w+#", plan)
+
+
 def test_groupings_share_one_pass(spark):
     rows = spark.createDataFrame([("x", 1, 5), ("x", None, 7), (None, 1, None), ("y", 1, 1)], "a string, b int, v long")
     found = grouped_metrics(rows, {"all": [], "a": ["a"], "both": ["a", "b"]}, {"n": F.lit(1), "v": F.col("v"), "big": counted(F.col("v") > 4)})

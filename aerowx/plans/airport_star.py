@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import int_div
-from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, beside_by_day, broadcast_if_small
 from aerowx.operators.keys import consecutive_key
 from aerowx.plans.schema import DELAY_CAUSES, WEATHER_MEASURES
 
@@ -138,7 +138,8 @@ def fact_flight(gold: DataFrame, dims: dict[str, DataFrame],
     for src, dst in (("crs_dep_time_rounded", "dep_time_key"), ("crs_arr_time_rounded", "arr_time_key")):
         t = tk.select(F.col("time_key").alias(dst))
         out = out.join(t, F.col(src) == F.col(dst), "left")
-    wk = small(dims["dim_weather"].select("location_id", "date_key", "time_key", "weather_key"))
+    out, wk = beside_by_day(out, "fl_date", dims["dim_weather"].select("location_id", "date_key", "time_key", "weather_key"),
+                            "date_key", max_broadcast_rows)
     for side, clock in (("origin", "crs_dep_time_rounded"), ("dest", "crs_arr_time_rounded")):
         w = wk.select(F.col("location_id").alias(f"__{side}_l"), F.col("date_key").alias(f"__{side}_d"),
                       F.col("time_key").alias(f"__{side}_t"),

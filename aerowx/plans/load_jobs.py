@@ -18,7 +18,7 @@ from aerowx.operators.joins import broadcast_if_small
 from aerowx.operators.quality import null_counts
 from aerowx.plans import airport_star, city_star, elt, etl, loads
 from aerowx.plans.etl_jobs import enriched_flights
-from aerowx.session import checkpoint_dir, scratch_path
+from aerowx.session import checkpoint_dir, scratch_path, wide_row_steps
 from aerowx.sources import tables
 from aerowx.sources.tables import FLIGHTS_DDL, table_path
 from aerowx.sources.text import load_inferred_csv, load_typed_csv, write_csv
@@ -197,6 +197,11 @@ def export_tables(spark: SparkSession, stars: dict[str, dict[str, DataFrame]], o
 def warehouse_export(spark: SparkSession, folder: str, output: str | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Builds both stars from the sources and exports all eleven tables."""
+    with wide_row_steps(spark):
+        return _export_stars(spark, folder, output, fmt)
+
+
+def _export_stars(spark: SparkSession, folder: str, output: str | None, fmt: str) -> DataFrame:
     out = output or scratch_path(spark, "export")
     wide = Warehouse(spark, out).write(enriched_flights(spark, folder), "_work", "enriched_flights")
     city = city_star.city_star(wide)

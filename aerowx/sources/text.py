@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.sources.tables import schema_of
 
 
 FILE_ROWS = 1_000_000
+#: Rows that are looked at before all others to rule types out; what is left is tried on every row.
+FIRST_ROWS = 1_000
 #: Stands for a quoted empty field while reading, since an unquoted one is NULL; a private-use character.
 QUOTED_EMPTY = "\ue000"
 
@@ -80,24 +82,45 @@ def read_text_fields(spark: SparkSession, path: str, sep: str = ",") -> DataFram
     return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
+def _fitting_counts(fields: DataFrame, kinds: dict[str, list[str]]) -> Row:
+    """``rows``, the fields ``n<i>`` of each column that are not empty, and how many of them fit each of its ``kinds``."""
+    measures = [F.count(F.lit(1)).alias("rows")]
+    for i, (name, tried) in enumerate(kinds.items()):
+        field = F.col(f"`{name}`")
+        measures.append(F.count(field).alias(f"n{i}"))
+        measures += [F.count_if(_fits(field, kind)).alias(f"{kind}{i}") for kind in tried]
+    return fields.agg(*measures).first()
+
+
+def _possible(counts: Row, kinds: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The kinds of each column that fit all its counted fields."""
+    return {name: [kind for kind in tried if counts[f"{kind}{i}"] == counts[f"n{i}"]] for i, (name, tried) in enumerate(kinds.items())}
+
+
 def describe_fields(fields: DataFrame) -> DataFrame:
-    """``column_name, inferred_type, row_count, missing_count`` of a table of text fields, from one pass over all rows.
+    """``column_name, inferred_type, row_count, missing_count`` of a table of text fields, from all its rows.
 
     A type fits a column if it fits every field that is not empty, in whichever
     file it stands; a column that no type fits, or that holds only empty
     fields, is ``string``.  Texts such as ``NA`` count as text.
+
+    One field is enough to rule a type out, so the first rows rule out most of
+    them.  All rows are then tried with the first type left for each column;
+    columns that it does not fit after all are read once more for the others.
     """
-    measures, rows = [F.count(F.lit(1)).alias("rows")], []
+    every = {name: [*FIELD_FORMS] for name in fields.columns}
+    left = _possible(_fitting_counts(fields.limit(FIRST_ROWS), every), every)
+    first = {name: kinds[:1] for name, kinds in left.items()}
+    counts = _fitting_counts(fields, first)
+    found = _possible(counts, first)
+    others = {name: left[name][1:] for name in left if not found[name] and left[name][1:]}
+    if others:
+        found |= _possible(_fitting_counts(fields, others), others)
+    rows = []
     for i, name in enumerate(fields.columns):
-        field = F.col(f"`{name}`")
-        measures.append(F.count(field).alias(f"n{i}"))
-        measures += [F.count_if(_fits(field, kind)).alias(f"{kind}{i}") for kind in FIELD_FORMS]
-        found = F.when(F.col(f"n{i}") == 0, "string")
-        for kind in FIELD_FORMS:
-            found = found.when(F.col(f"{kind}{i}") == F.col(f"n{i}"), kind)
-        rows.append(F.struct(F.lit(name).alias("column_name"), found.otherwise("string").alias("inferred_type"),
-                             F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"n{i}")).alias("missing_count")))
-    return fields.agg(*measures).select(F.inline(F.array(*rows)))
+        filled = counts[f"n{i}"]
+        rows.append((name, found[name][0] if filled and found[name] else "string", counts["rows"], counts["rows"] - filled))
+    return fields.sparkSession.createDataFrame(rows, "column_name string, inferred_type string, row_count bigint, missing_count bigint")
 
 
 def load_inferred_csv(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,9 @@ follows the number of labels, not the number of rows, and then joined back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -63,6 +65,22 @@ def label_encode(df: DataFrame, cols: Mapping[str, str], dictionary: DataFrame |
     return out
 
 
+def encode_combinations(df: DataFrame, cols: Sequence[str], encode: Callable[[DataFrame], DataFrame],
+                        combinations: DataFrame | None = None) -> DataFrame:
+    """Appends the columns that ``encode`` adds to the distinct combinations of ``cols``, in one join.
+
+    ``encode`` must keep one row for each combination.  Its joins then run over
+    the few combinations, so a row of ``df`` is looked up once however many codes
+    it gets.  ``combinations`` may be given where they are known; it must hold all of ``df``.
+    """
+    if combinations is None:
+        combinations = df.select(*cols).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    coded = encode(combinations)
+    coded = broadcast_if_small(coded.withColumnsRenamed({c: f"__by_{c}" for c in cols}))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__by_{c}")) for c in cols])
+    return df.join(coded, same, "left").drop(*[f"__by_{c}" for c in cols])
+
+
 def ordinal_code(c: str | Column, categories: Sequence[str]) -> Column:
     """0-based position of the value in ``categories``; NULL for any other value."""
     col = F.col(c) if isinstance(c, str) else c

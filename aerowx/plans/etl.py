@@ -12,6 +12,7 @@ order of the steps is part of the result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from aerowx.operators.cleaning import (
     top_k_filter,
     top_k_values,
 )
-from aerowx.operators.encoding import label_dictionary, label_encode, ordinal_code, require_listed
+from aerowx.operators.encoding import encode_combinations, label_dictionary, label_encode, ordinal_code, require_listed
 from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, beside_by_day, broadcast_if_small, time_bucket_join
 from aerowx.plans.schema import (
     ACTUALS,
@@ -37,6 +38,8 @@ from aerowx.plans.schema import (
 from aerowx.sources.feed import FEED_MEASURES
 
 CITY_COLUMNS = ["origin_city", "dest_city"]
+#: The texts of a flight that get codes.
+NAME_COLUMNS = [*ETL_LABEL_CODES, *CITY_COLUMNS]
 WEATHER_KEYS = ["date", "location_id", "time_hour_minute"]
 
 
@@ -73,23 +76,32 @@ def flight_labels(cleaned: DataFrame, cities: list[str] = CITY_LIST) -> DataFram
     before any result can be written.
     """
     dictionary = broadcast_if_small(label_dictionary(
-        cleaned, [*ETL_LABEL_CODES, *CITY_COLUMNS], include_null=True))
+        cleaned, NAME_COLUMNS, include_null=True))
     require_listed(dictionary, CITY_COLUMNS, cities)
     return dictionary
 
 
-def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST, dictionary: DataFrame | None = None) -> DataFrame:
+def flight_names(cleaned: DataFrame) -> DataFrame:
+    """The few combinations of carrier, airport and city names; kept, so that no later step reads all flights for them."""
+    return cleaned.select(*NAME_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def standardize_etl(cleaned: DataFrame, cities: list[str] = CITY_LIST, dictionary: DataFrame | None = None,
+                    names: DataFrame | None = None) -> DataFrame:
     """Date keys, label codes, city-list codes, zero-filled cancelled actuals, integer measures.
 
-    ``dictionary`` may be given as :func:`flight_labels` made it, for example
-    from more flights than are standardized.
+    ``names`` and ``dictionary`` may be given as :func:`flight_names` and
+    :func:`flight_labels` made them, for example from more flights than are standardized.
     """
+    if names is None:
+        names = flight_names(cleaned)
     if dictionary is None:
-        dictionary = flight_labels(cleaned, cities)
+        dictionary = flight_labels(names, cities)
     out = cleaned.withColumn("fl_date", date_key("fl_date"))
     out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
     doubles = [f.name for f in out.schema.fields if f.dataType.simpleString() == "double"]
-    return with_codes(cast_to_long(out, doubles, rounding="truncate"), dictionary, cities)
+    out = cast_to_long(out, doubles, rounding="truncate")
+    return encode_combinations(out, NAME_COLUMNS, lambda found: with_codes(found, dictionary, cities), names)
 
 
 def with_codes(flights: DataFrame, dictionary: DataFrame, cities: list[str] = CITY_LIST) -> DataFrame:

@@ -43,14 +43,17 @@ def _city_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _digest(rows: DataFrame) -> Column:
-    """Tells apart any two sets of rows: their number and two sums of independent row hashes.
+def _digests(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Tells apart any two sets of rows, for each group: their number and the sums of two row hashes, as ``value``.
 
     Hashes skip NULLs, so which columns are NULL goes into them as a number.
+    Each hash is added up in halves, which stay within a long for two billion rows.
     """
     nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(rows.columns)), F.lit(0).cast("long"))
-    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *rows.columns).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
-    return F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums)
+    hashed = rows.select(*by, F.xxhash64(nulls, *rows.columns).alias("__h")).select("*", F.xxhash64(F.lit(1), "__h").alias("__g"))
+    sums = [F.sum(half).cast("string") for h in ("__h", "__g")
+            for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return hashed.groupBy(*by).agg(F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums).alias("value"))
 
 
 def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame, busiest: dict[str, DataFrame]) -> DataFrame:
@@ -59,9 +62,9 @@ def load_input(flights: DataFrame, feed_lines: DataFrame, labels: DataFrame, bus
     ``day`` rows hold a digest of each day's flights; ``weather`` one of all
     weather lines; ``city`` rows the busiest cities; ``label`` rows the codes.
     """
-    days = flights.groupBy("fl_date").agg(_digest(flights).alias("value")).select(
+    days = _digests(flights, ["fl_date"]).select(
         F.lit("day").alias("kind"), F.coalesce(F.col("fl_date").cast("string"), F.lit("")).alias("name"), "value")
-    weather = feed_lines.agg(_digest(feed_lines).alias("value")).select(F.lit("weather").alias("kind"), F.lit("").alias("name"), "value")
+    weather = _digests(feed_lines, []).select(F.lit("weather").alias("kind"), F.lit("").alias("name"), "value")
     cities = [top.select(F.lit("city").alias("kind"), F.concat(F.lit(f"{c}/"), c).alias("name"), F.lit("").alias("value"))
               for c, top in busiest.items()]
     codes = labels.where(F.col("label").isNotNull() & F.col("column_name").isin([*ETL_LABEL_CODES])).select(
@@ -129,8 +132,8 @@ def _load_days(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame, w
     busiest = etl.busiest_cities(flights)
     top = etl.top_city_filter(flights, busiest=busiest)
     cleaned = etl.clean(top)
-    # The few combinations of labels and the flights of each day, so that no later step reads all flights for them.
-    names = cleaned.select(*ETL_LABEL_CODES, *etl.CITY_COLUMNS).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept like the names: the flights of each day.
+    names = etl.flight_names(cleaned)
     dates = cleaned.groupBy("fl_date").agg(rows.alias("clean")).persist(StorageLevel.MEMORY_AND_DISK)
     labels = etl.flight_labels(names)
     inputs = wh.write(load_input(flights, feed_lines, labels, busiest), "stage", "load_input")
@@ -149,7 +152,7 @@ def _load_days(spark: SparkSession, flights: DataFrame, feed_lines: DataFrame, w
     # The flights are shuffled before they get their weather, while they are narrow.  What is counted while the fact is
     # written comes after that shuffle: a part of it that is run again for a lost executor would count twice.
     steps = {step: Observation(step) for step in ("standard", "origin", "wide")}
-    std, weather = etl.beside_weather(etl.standardize_etl(etl.clean(_on_days(top, days)), dictionary=labels), feed, by_day=True)
+    std, weather = etl.beside_weather(etl.standardize_etl(etl.clean(_on_days(top, days)), dictionary=labels, names=names), feed, by_day=True)
     std = std.sortWithinPartitions("fl_date", "origin_cities_encode", "crs_dep_time").observe(steps["standard"], rows.alias("n0"))
     after_origin = etl.join_origin_weather(std, weather, None).observe(steps["origin"], rows.alias("n1"))
     wide = etl.add_differences(etl.join_dest_weather(after_origin, weather, max_broadcast_rows=None), etl.ETL_DIFFERENCES)

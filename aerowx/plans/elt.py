@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import date_key, hhmm
 from aerowx.operators.cleaning import cast_to_long, fill_nulls_where
-from aerowx.operators.encoding import label_encode
+from aerowx.operators.encoding import encode_combinations, label_encode
 from aerowx.operators.joins import DEFAULT_BROADCAST_ROWS, beside_by_day, lookup, time_bucket_join
 from aerowx.plans.etl import add_differences, with_hour_buckets
 from aerowx.plans.schema import ACTUALS, CITY_LIST, ELT_DIFFERENCES, WEATHER_MEASURES
@@ -39,24 +39,30 @@ def city_site_map(spark: SparkSession, weather: DataFrame, cities: list[str] = C
             .select("position", "city", "location_id"))
 
 
-def standardize_elt(spark: SparkSession, cleaned: DataFrame, weather: DataFrame,
-                    cities: list[str] = CITY_LIST) -> DataFrame:
-    """Standardized flights of the layered load; unknown cities keep the row with a NULL code."""
-    out = cleaned.withColumn("fl_date", date_key("fl_date"))
-    out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
-    doubles = [f.name for f in out.schema.fields
-               if f.dataType.simpleString() == "double" and f.name not in KEPT_AS_LOADED]
-    out = cast_to_long(out, doubles, rounding="half_away")
-    out = label_encode(out, ELT_LABEL_CODES)
+def _with_codes(names: DataFrame, sites: DataFrame) -> DataFrame:
+    """Adds the label codes and the sites of both cities."""
+    out = label_encode(names, ELT_LABEL_CODES)
     # A carrier code takes the smallest name code among the rows carrying it.
     by_code = (out.where(F.col("airline_code").isNotNull())
                .groupBy("airline_code").agg(F.min("airlines_encode").alias("airline_code_encode")))
     out = lookup(out, by_code, "airline_code")
-    sites = city_site_map(spark, weather, cities)
     for side in ("origin", "dest"):
         m = sites.select(F.col("city").alias(f"{side}_city"),
                          F.col("location_id").alias(f"{side}_cities_encode"))
         out = out.join(F.broadcast(m), on=f"{side}_city", how="left")
+    return out
+
+
+def standardize_elt(spark: SparkSession, cleaned: DataFrame, weather: DataFrame,
+                    cities: list[str] = CITY_LIST) -> DataFrame:
+    """Standardized flights of the layered load; unknown cities keep the row with a NULL code."""
+    out = cleaned.withColumn("fl_date", date_key("fl_date"))
+    out = fill_nulls_where(out, ACTUALS, F.col("cancelled") == 1, 0)
+    doubles = [f.name for f in out.schema.fields
+               if f.dataType.simpleString() == "double" and f.name not in KEPT_AS_LOADED]
+    out = cast_to_long(out, doubles, rounding="half_away")
+    out = encode_combinations(out, [*ELT_LABEL_CODES, "airline_code", "origin_city", "dest_city"],
+                              lambda names: _with_codes(names, city_site_map(spark, weather, cities)))
     ordered = [c for c in cleaned.columns] + [
         "airlines_encode", "airline_code_encode", "origin_encode", "dest_encode",
         "origin_cities_encode", "dest_cities_encode"]

@@ -20,13 +20,15 @@ RAW = {"flights_raw": FLIGHTS_DDL, "weather_location_raw": WEATHER_SITES_DDL, "w
 def warehouse_tables_by_name(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Runs both loads and names their tables: ``namespace, table_name, row_count, column_count`` as read by name.
 
-    Staged and merged tables are named where they lie.  Star tables, whose
-    versions lie in several folders, get a copy, and so does the standardized
-    weather, which is laid out for joins on date, site and hour.
+    Tables are named where they lie, those of a star in the folder of its
+    version.  Only a star table whose days lie in several folders gets a copy,
+    and so does the standardized weather, which is laid out for joins on date,
+    site and hour.
     """
+    city_store = city_warehouse(spark, folder, output and f"{output}/city-star")
     output = output or scratch_path(spark, "named-tables")
     named, store = NamedTables(spark, f"{output}/named"), Warehouse(spark, f"{output}/layers")
-    etl_city_star_load(spark, folder, None)
+    etl_city_star_load(spark, folder, city_store.root)
     loads.elt_airport_star_load(spark, tables.flights(spark, folder), tables.weather_sites(spark, folder),
                                 tables.weather_hourly(spark, folder), store)
     for table, ddl in RAW.items():
@@ -36,11 +38,11 @@ def warehouse_tables_by_name(spark: SparkSession, folder: str, output: str | Non
     for layer, table in [("stg", "flights_cleaned"), ("stg", "flights_standardized"), ("stg", "flights_weather_merged"),
                          ("gold", "final_merged"), ("gold", "final_merged_star")]:
         named.register(layer, table, store.path(layer, table), store.read(layer, table).schema)
-    stars = [("public", city_warehouse(spark, folder), "city_star", loads.CITY_STAR_ORDER),
+    stars = [("public", city_store, "city_star", loads.CITY_STAR_ORDER),
              ("gold_star", store, "gold_star", loads.AIRPORT_STAR_ORDER)]
     for namespace, warehouse, star, order in stars:
         for table in order:
-            named.publish(namespace, table, warehouse.read_star(star, table))
+            named.publish(namespace, table, warehouse.read_star(star, table), folder=warehouse.star_folder(star, table))
     found = [(namespace, table, spark.table(f"`{namespace}`.`{table}`")) for namespace, table in _names()]
     return spark.createDataFrame([(n, t, rows.count(), len(rows.columns)) for n, t, rows in found],
                                  "namespace string, table_name string, row_count bigint, column_count int")

@@ -40,12 +40,19 @@ class NamedTables:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files of a table with a location stay
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
 
-    def publish(self, namespace: str, table: str, rows: DataFrame, buckets: tuple[int, Sequence[str]] | None = None) -> None:
+    def publish(self, namespace: str, table: str, rows: DataFrame, buckets: tuple[int, Sequence[str]] | None = None,
+                folder: str | None = None) -> None:
         """Stores rows and names them.
 
+        ``folder`` may tell where exactly these rows lie already, in files that
+        nobody changes.  They are then named there and not copied.
+
         With ``buckets`` they are laid out and sorted by these columns: joins on
         them then read the table as it lies, without a shuffle of it.
         """
+        if folder:
+            self.register(namespace, table, folder, rows.schema, buckets)
+            return
         path = f"{self.root}/{namespace}/{table}/{uuid.uuid4().hex[:12]}"
         if buckets:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")

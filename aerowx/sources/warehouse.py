@@ -172,6 +172,20 @@ class Warehouse:
         row = self._pointer(star)
         return {} if row is None else json.loads(row["daily"])[table]["days"]
 
+    def star_folder(self, star: str, table: str) -> str | None:
+        """The folder that holds all rows of a published table and no others; None if they lie in several.
+
+        Later versions of the star leave it as it is.
+        """
+        row = self._pointer(star)
+        if row is None:
+            raise ValueError(f"star {star!r} has not been published under {self.root}")
+        daily = json.loads(row["daily"]).get(table)
+        if daily is None:
+            return f"{self.root}/{star}/v={row['version']}/{table}"
+        whole = set(daily["days"].values()) == {row["version"]}
+        return f"{self.root}/{star}/days/{table}/v={row['version']}" if whole else None
+
     def read_star(self, star: str, table: str) -> DataFrame:
         row = self._pointer(star)
         if row is None:

warehouse_export: flights are cleaned once for both stars

Symptom: Exporting both stars read the raw flights many times over, and every exported table was cached whole to compare it with its files.
Evidence: Over 331,000 flights the job read 6.64 million rows and took 3,115 CPU seconds a GB. The top-city filter and the cleaning ran again for each star, and again within each for the label codes.
Fix: The cleaned flights are stored once and both stars start from them. Row count and hash of a table are observed while it is written, so no table is cached; what is read back is compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2381 -> 1738 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 4.92 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 9362 -> 6777 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 56.07 -> 29.07 GB, longest task 48 -> 80 s, peak JVM execution memory of a task 252 -> 235 MB; with hot keys, at 1 GB of input CPU 2211 -> 1721 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 4.92 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 252 -> 201 MB.

@@ -26,9 +26,12 @@ def clean_flights(spark: SparkSession, folder: str) -> DataFrame:
     return etl.clean(top_city_flights(spark, folder))
 
 
-def standardized_flights_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned flights with date keys, label codes, city codes and integer measures."""
-    return etl.standardize_etl(clean_flights(spark, folder))
+def standardized_flights_etl(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Cleaned flights with date keys, label codes, city codes and integer measures.
+
+    ``cleaned`` may give the flights of :func:`clean_flights` where they are stored already.
+    """
+    return etl.standardize_etl(clean_flights(spark, folder) if cleaned is None else cleaned)
 
 
 def weather_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +39,10 @@ def weather_feed(spark: SparkSession, folder: str) -> DataFrame:
     return parse_weather_feed(tables.weather_feed_lines(spark, folder))
 
 
-def enriched_flights(spark: SparkSession, folder: str, overnight_arrival: bool = False) -> DataFrame:
-    """All 71 columns of the enriched flight table."""
-    return etl.enrich(standardized_flights_etl(spark, folder), weather_feed(spark, folder),
+def enriched_flights(spark: SparkSession, folder: str, overnight_arrival: bool = False,
+                     cleaned: DataFrame | None = None) -> DataFrame:
+    """All 71 columns of the enriched flight table; ``cleaned`` as in :func:`standardized_flights_etl`."""
+    return etl.enrich(standardized_flights_etl(spark, folder, cleaned), weather_feed(spark, folder),
                       overnight_arrival=overnight_arrival)
 
 

@@ -9,16 +9,15 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.scalar import round_ratio
 from aerowx.operators.joins import broadcast_if_small
 from aerowx.operators.quality import null_counts
 from aerowx.plans import airport_star, city_star, elt, etl, loads
-from aerowx.plans.etl_jobs import enriched_flights
-from aerowx.session import checkpoint_dir, scratch_path, wide_row_steps
+from aerowx.plans.etl_jobs import clean_flights, enriched_flights
+from aerowx.session import checkpoint_dir, reliable_checkpoint, scratch_path, wide_row_steps
 from aerowx.sources import tables
 from aerowx.sources.tables import FLIGHTS_DDL, table_path
 from aerowx.sources.text import load_inferred_csv, load_typed_csv, write_csv
@@ -157,10 +156,14 @@ def raw_table_metadata(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def _fingerprint(df: DataFrame) -> list[Column]:
+    h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h")]
+
+
 def table_fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-independent sum of row hashes, in one pass."""
-    h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)]).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h")).first()
+    row = df.agg(*_fingerprint(df)).first()
     return int(row["n"]), int(row["h"])
 
 
@@ -169,25 +172,23 @@ def export_tables(spark: SparkSession, stars: dict[str, dict[str, DataFrame]], o
     """Writes each star table to ``<output>/<star>/<table>`` and checks what reads back.
 
     A table counts as exported only when the files read back with the same
-    rows: same row count and same sum of row hashes (one aggregation pass on
-    each side, no join).  A mismatch raises.
+    rows: same row count and same sum of row hashes.  Those of the table are
+    taken while it is written, so it is neither kept nor computed again.  A
+    mismatch raises.
     """
     rows = []
     for star, tabs in stars.items():
         for name, df in tabs.items():
             path = f"{output.rstrip('/')}/{star}/{name}"
-            # Cached so the fingerprint reuses the rows just written instead of
-            # recomputing the table; released once the check is done.
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            writer = df.write.mode("overwrite").format(fmt)
+            seen = Observation()
+            writer = df.observe(seen, *_fingerprint(df)).write.mode("overwrite").format(fmt)
             reader = spark.read.format(fmt)
             if fmt == "csv":
                 writer = writer.option("header", True)
                 reader = reader.option("header", True).schema(df.schema)
             writer.save(path)
             back = reader.load(path).select(*df.columns)
-            written, read = table_fingerprint(df), table_fingerprint(back)
-            df.unpersist()
+            written, read = (int(seen.get["n"]), int(seen.get["h"])), table_fingerprint(back)
             if written != read:
                 raise IOError(f"{star}.{name} does not read back as written: {written} vs {read}")
             rows.append((star, name, read[0]))
@@ -203,11 +204,12 @@ def warehouse_export(spark: SparkSession, folder: str, output: str | None = None
 
 def _export_stars(spark: SparkSession, folder: str, output: str | None, fmt: str) -> DataFrame:
     out = output or scratch_path(spark, "export")
-    wide = Warehouse(spark, out).write(enriched_flights(spark, folder), "_work", "enriched_flights")
+    # Both stars start from the same cleaned flights, so the raw ones are filtered and cleaned once.
+    cleaned = reliable_checkpoint(clean_flights(spark, folder))
+    wide = Warehouse(spark, out).write(enriched_flights(spark, folder, cleaned=cleaned), "_work", "enriched_flights")
     city = city_star.city_star(wide)
     gold = Warehouse(spark, out).write(elt.merge_gold(
-        elt.standardize_elt(spark, etl.clean(etl.top_city_filter(tables.flights(spark, folder))),
-                            tables.weather_hourly(spark, folder)),
+        elt.standardize_elt(spark, cleaned, tables.weather_hourly(spark, folder)),
         elt.standardize_weather(tables.weather_hourly(spark, folder))), "_work", "gold")
     airport = airport_star.airport_star(gold, elt.standardize_weather(tables.weather_hourly(spark, folder)))
     return export_tables(spark, {"city": city, "airport": airport}, out, fmt)

@@ -8,6 +8,7 @@ collected to the driver except schema metadata.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,3 +110,19 @@ def foreign_key_violations(child: DataFrame, col: str, parent: DataFrame, parent
     keys = parent.select(F.col(parent_col).alias("__pk")).distinct()
     orphans = child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__pk"), "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+
+
+def foreign_keys_violations(child: DataFrame, keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``column, violations`` as :func:`foreign_key_violations` counts them, for several integer columns in one pass over ``child``.
+
+    ``keys`` maps each column to its parent and the parent's column.  Equal
+    values are counted together before anything is shuffled.
+    """
+    values = (child.unpivot([], [*keys], "column", "value").where(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
+    present = reduce(DataFrame.unionByName, [parent.select(F.lit(c).alias("column"), F.col(key).alias("value"))
+                                             for c, (parent, key) in keys.items()])
+    orphans = values.join(present, ["column", "value"], "left_anti")
+    counts = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("column") == c, F.col("rows"))), F.lit(0)).alias(f"__v{i}")
+                           for i, c in enumerate(keys)])
+    return unpivot_row(counts, [(c, {"violations": F.col(f"__v{i}")}) for i, c in enumerate(keys)], ["violations"])

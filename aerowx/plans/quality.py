@@ -228,19 +228,15 @@ def star_constraints(tables: dict[str, DataFrame]) -> DataFrame:
          q.foreign_key_violations(t["dim_weather"], "time_key", t["dim_time"], "time_key")),
         ("fact_flight", "pk_flight_key", q.primary_key_violations(t["fact_flight"], "flight_key")),
     ]
-    fact_fks = [
-        ("date_key", "dim_date", "date_key"), ("airline_key", "dim_airline", "airline_key"),
-        ("origin_airport_key", "dim_airport", "airport_key"),
-        ("dest_airport_key", "dim_airport", "airport_key"),
-        ("dep_time_key", "dim_time", "time_key"), ("arr_time_key", "dim_time", "time_key"),
-        ("origin_weather_key", "dim_weather", "weather_key"),
-        ("dest_weather_key", "dim_weather", "weather_key"),
-    ]
-    for col, parent, pcol in fact_fks:
-        checks.append(("fact_flight", f"fk_{col}",
-                       q.foreign_key_violations(t["fact_flight"], col, t[parent], pcol)))
-    parts = [v.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                      "violations",
-                      F.when(F.col("violations") == 0, "PASS").otherwise("FAIL").alias("status"))
+    fact_fks = {
+        "date_key": (t["dim_date"], "date_key"), "airline_key": (t["dim_airline"], "airline_key"),
+        "origin_airport_key": (t["dim_airport"], "airport_key"), "dest_airport_key": (t["dim_airport"], "airport_key"),
+        "dep_time_key": (t["dim_time"], "time_key"), "arr_time_key": (t["dim_time"], "time_key"),
+        "origin_weather_key": (t["dim_weather"], "weather_key"), "dest_weather_key": (t["dim_weather"], "weather_key"),
+    }
+    parts = [v.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations")
              for table, name, v in checks]
-    return reduce(DataFrame.unionByName, parts)
+    parts.append(q.foreign_keys_violations(t["fact_flight"], fact_fks).select(
+        F.lit("fact_flight").alias("table_name"), F.concat(F.lit("fk_"), "column").alias("constraint_name"), "violations"))
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
